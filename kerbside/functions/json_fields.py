@@ -31,14 +31,18 @@ _RENDERED_FLOAT = r"^-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?$"
 _NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def parse_objects(text: Column) -> Column:
-    """``text`` parsed as a sequence of JSON objects: NULL when it is not valid JSON."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _OBJECT_ARRAY, JSON_OPTIONS)
+def parse_objects(text: Column, schema: str = _OBJECT_ARRAY) -> Column:
+    """``text`` parsed as a sequence of JSON objects of ``schema``; NULL when it is not valid JSON.
+
+    The text is wrapped in ``[`` and ``]``, so a single object gives one element, trailing
+    text or a stray character gives NULL, and an array or a scalar does not fit the schema.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, JSON_OPTIONS)
 
 
-def first_object_entries(doc: Column) -> Column:
-    """Key/value entries of a :func:`parse_objects` result holding exactly one object, else NULL."""
-    return F.when(F.size(doc) == 1, F.map_entries(F.try_element_at(doc, F.lit(1))))
+def single_object(doc: Column) -> Column:
+    """The one object of a :func:`parse_objects` result, or NULL unless there is exactly one."""
+    return F.when(F.size(doc) == 1, F.try_element_at(doc, F.lit(1)))
 
 
 def last_value(entries: Column, key: str | Column) -> Column:
@@ -48,11 +52,6 @@ def last_value(entries: Column, key: str | Column) -> Column:
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
-def has_key(entries: Column, key: str) -> Column:
-    """True when the object holds ``key``, whatever its value (JSON null included)."""
-    return F.exists(entries, lambda e: e["key"] == F.lit(key))
-
-
 def dedupe_entries(entries: Column) -> Column:
     """Entries with each key listed once, keeping the last value given for it."""
     indexed = F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), e["value"].alias("value"), i.alias("i")))

@@ -57,38 +57,53 @@ def value_stats(readings: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def range_aggregate(
+def range_aggregates(
     readings: DataFrame,
     start: str | _dt.date,
     end: str | _dt.date,
     parameter: str,
-    fn: str,
+    fns: tuple[str, ...] = FUNCTIONS,
     tz: str | None = "UTC",
     with_count: bool = False,
 ) -> DataFrame:
-    """One parameter's min, max or mean over all nodes strictly between two local midnights.
+    """One parameter's min, max and mean over all nodes strictly between two local midnights.
 
     Returns ``(start_date, end_date, parameter, fn, value)``, plus ``n`` with ``with_count``:
-    one row when any usable reading matches, none otherwise. The arguments are checked on
-    the driver before any data is read.
+    one row per function in ``fns`` when any usable reading matches, none otherwise. All
+    functions come from one pass over the readings. The arguments are checked on the driver
+    before any data is read.
     """
-    check_function(fn)
+    for fn in fns:
+        check_function(fn)
     start_day, end_day, zone = date_bounds(start, end, tz)
     matched = filter_parameter(readings, parameter).where(
         in_date_range(F.col("ts"), start_day, end_day, zone) & usable_value(F.col("value"))
     )
-    aggs = [_aggregate(fn, F.col("value")).alias("value")]
-    if with_count:
-        aggs.insert(0, F.count(F.lit(1)).alias("n"))
-    grouped = matched.groupBy("parameter").agg(*aggs)
+    v = F.col("value")
+    grouped = matched.groupBy("parameter").agg(
+        F.count(F.lit(1)).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("avg")
+    )
+    per_fn = F.array(*[F.struct(F.lit(fn).alias("fn"), F.col(fn).alias("value")) for fn in fns])
     return grouped.select(
         F.lit(start_day).alias("start_date"),
         F.lit(end_day).alias("end_date"),
         "parameter",
-        F.lit(fn).alias("fn"),
-        *(["n"] if with_count else []),
-        "value",
-    )
+        "n",
+        F.inline(per_fn),
+    ).select("start_date", "end_date", "parameter", "fn", *(["n"] if with_count else []), "value")
+
+
+def range_aggregate(
+    readings: DataFrame,
+    start: str | _dt.date,
+    end: str | _dt.date,
+    parameter: str,
+    fn: str,
+    tz: str | None = "UTC",
+    with_count: bool = False,
+) -> DataFrame:
+    """The date-range aggregate for a single function: one row, or none when nothing matches."""
+    return range_aggregates(readings, start, end, parameter, (fn,), tz, with_count)
 
 
 def range_summary(readings: DataFrame, start: str | _dt.date, end: str | _dt.date, tz: str | None = "UTC") -> DataFrame:

@@ -25,6 +25,7 @@ from kerbside.functions.labels import aggregate_label, location_label
 from kerbside.operators import aggregates as agg
 from kerbside.operators import filters, readings, words
 from kerbside.sources import sinks
+from kerbside.plans.partitioning import spread
 from kerbside.sources.text import read_lines
 
 
@@ -35,12 +36,15 @@ def parameter_count_rows(lines: DataFrame) -> DataFrame:
     return agg.parameter_counts(readings.typed_readings(lines.select("line"), keep=()))
 
 
-def range_aggregate_rows(lines: DataFrame, start: str, end: str, parameter: str, fn: str, tz: str | None = "UTC") -> DataFrame:
-    """The date-range aggregate over ``line`` rows; one row or none."""
-    agg.check_function(fn)
+def range_aggregate_rows(lines: DataFrame, start: str, end: str, parameter: str, fns: str | tuple[str, ...],
+                         tz: str | None = "UTC") -> DataFrame:
+    """The date-range aggregate over ``line`` rows: per function one row, or none."""
+    fns = (fns,) if isinstance(fns, str) else tuple(fns)
+    for fn in fns:
+        agg.check_function(fn)
     filters.date_bounds(start, end, tz)
     rows = readings.typed_readings(lines.select("line"), keep=())
-    return agg.range_aggregate(rows, start, end, parameter, fn, tz)
+    return agg.range_aggregates(rows, start, end, parameter, fns, tz)
 
 
 def outlier_report_rows(lines: DataFrame, parameter: str, low: float | str, high: float | str) -> DataFrame:
@@ -59,7 +63,7 @@ def word_count_rows(lines: DataFrame) -> DataFrame:
 
 def run_parameter_count(spark: SparkSession, input_path: str, output_path: str, sort: bool = True) -> None:
     """Write ``parameter<TAB>n`` in byte order of parameter, or ``(parameter,n)`` unsorted."""
-    rows = parameter_count_rows(read_lines(spark, input_path))
+    rows = parameter_count_rows(spread(read_lines(spark, input_path)))
     if sort:
         sinks.write_tab_text(rows.orderBy("parameter"), output_path, "parameter", F.col("n"))
     else:
@@ -73,7 +77,7 @@ def run_range_aggregate(spark: SparkSession, input_path: str, start: str, end: s
     """Write zero or one labelled line with the aggregate value."""
     agg.check_function(fn)
     filters.date_bounds(start, end, tz)
-    rows = range_aggregate_rows(read_lines(spark, input_path), start, end, parameter, fn, tz)
+    rows = range_aggregate_rows(spread(read_lines(spark, input_path)), start, end, parameter, fn, tz)
     label = aggregate_label(F.col("start_date"), F.col("end_date"), F.col("parameter"), F.col("fn"), tuple_style)
     labelled = rows.select(label.alias("label"), "value")
     if tuple_style:
@@ -85,7 +89,7 @@ def run_range_aggregate(spark: SparkSession, input_path: str, start: str, end: s
 def run_outlier_report(spark: SparkSession, input_path: str, parameter: str, low: str, high: str, output_path: str) -> None:
     """Write ``node,(latitude,longitude),geohash<TAB>value`` lines in byte order of the label."""
     lo, hi = filters.check_bound(low), filters.check_bound(high)
-    rows = outlier_report_rows(read_lines(spark, input_path), parameter, lo, hi)
+    rows = outlier_report_rows(spread(read_lines(spark, input_path)), parameter, lo, hi)
     labelled = rows.select(
         location_label(F.col("node_id"), F.col("latitude"), F.col("longitude"), F.col("geohash")).alias("label"), "value"
     )
@@ -94,7 +98,7 @@ def run_outlier_report(spark: SparkSession, input_path: str, parameter: str, low
 
 def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write ``word<TAB>n`` lines in byte order of word."""
-    rows = word_count_rows(read_lines(spark, input_path))
+    rows = word_count_rows(spread(read_lines(spark, input_path)))
     sinks.write_tab_text(rows.orderBy("word"), output_path, "word", F.col("n"))
 
 

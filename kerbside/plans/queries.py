@@ -20,6 +20,7 @@ from kerbside.functions.labels import location_label
 from kerbside.operators import aggregates as agg
 from kerbside.operators import approx, filters, readings, requests, rules, words
 from kerbside.plans import jobs
+from kerbside.plans.partitioning import spread
 from kerbside.sources.records import parse_records
 from kerbside.sources.tables import table
 
@@ -32,7 +33,7 @@ LOW, HIGH = -30.0, 40.0
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, line)`` of every landed sensor line."""
-    return table(spark, data_dir, "sensor_lines").select("line_id", "line")
+    return spread(table(spark, data_dir, "sensor_lines").select("line_id", "line"))
 
 
 def record_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def line_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "corpus_lines")
+    """Corpus lines, spread over the cluster's cores for tokenising."""
+    return spread(table(spark, data_dir, "corpus_lines"))
 
 
 def _records_of(spark: SparkSession, data_dir: str, parameter: str | None = None, start=None, end=None, zone="UTC") -> DataFrame:
@@ -95,11 +97,7 @@ def range_aggregate(spark: SparkSession, data_dir: str, parameter: str = PARAMET
                     end: str = END, fns: tuple[str, ...] = ("avg", "min", "max"), tz: str = ZONE) -> DataFrame:
     """The date-range aggregate for each function in ``fns``, one labelled row each (or none)."""
     rows = _records_of(spark, data_dir, parameter, start, end, tz)
-    parts = [agg.range_aggregate(rows, start, end, parameter, fn, tz) for fn in fns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return agg.range_aggregates(rows, start, end, parameter, fns, tz)
 
 
 def range_aggregate_all_parameters(spark: SparkSession, data_dir: str, start: str = START, end: str = END) -> DataFrame:
@@ -267,12 +265,7 @@ def parameter_count_tuple_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_aggregate_job(spark: SparkSession, data_dir: str, parameter: str = PARAMETER, start: str = START,
                         end: str = END, fns: tuple[str, ...] = ("avg", "min", "max"), tz: str = ZONE) -> DataFrame:
-    lines = landed_lines(spark, data_dir)
-    parts = [jobs.range_aggregate_rows(lines, start, end, parameter, fn, tz) for fn in fns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return jobs.range_aggregate_rows(landed_lines(spark, data_dir), start, end, parameter, fns, tz)
 
 
 def range_aggregate_tuple_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +304,7 @@ def ordered_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.word_counts(table(spark, data_dir, "documents"), "text")
+    return words.word_counts(spread(table(spark, data_dir, "documents").select("text")), "text")
 
 
 def file_text_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.json_fields import as_written, first_object_entries, last_value, parse_objects
+from kerbside.functions.json_fields import as_written, last_value, parse_objects, single_object
 
 TOP_LEAVES = ("timestamp", "latitude", "longitude", "geohash")
 FEATURE_LEAVES = ("parameter", "node_id", "value_hrf")
 _NUMERIC_LEAVES = ("timestamp", "latitude", "longitude", "parameter", "node_id", "value_hrf")
 
+# Sequences of objects holding the known keys, each leaf kept as text.
+TOP_SCHEMA = "array<struct<timestamp:string,latitude:string,longitude:string,geohash:string,features:string>>"
+FEATURE_SCHEMA = "array<struct<parameter:string,node_id:string,value_hrf:string>>"
+# The features object with every key, for listing its entries.
+ENTRY_SCHEMA = "array<map<string,string>>"
+
 
 def _once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
     """Project ``fields`` behind a generator so each expression is evaluated once per row.
@@ -39,26 +45,34 @@ def parse_records(
     ``node_id`` and ``value_hrf`` (NULL for malformed lines), and with ``keep_entries`` the
     raw ``feature_entries`` array of the features object. With ``exact_numbers`` numeric
     leaves keep the literal text written in the line rather than the parser's rendering.
+
+    The top level is read into a struct of the known keys, so unknown keys (such as large
+    raw payloads) are skipped by the parser rather than copied.
     """
     cols = lines.columns
     line = F.col(line_col)
-    doc = _once(lines, cols, {"_doc": parse_objects(line)})
-    top = _once(doc, cols, {"_top": first_object_entries(F.col("_doc"))})
-    features_text = last_value(F.col("_top"), "features")
-    fdoc = _once(top, cols + ["_top"], {"_features_text": features_text, "_fdoc": parse_objects(features_text)})
-    feats = _once(fdoc, cols + ["_top", "_features_text"], {"_features": first_object_entries(F.col("_fdoc"))})
-    valid_top = F.col("_top").isNotNull()
-    features_ok = F.col("_features").isNotNull() | F.col("_features_text").isNull()
-    malformed = ~valid_top | ~features_ok
-    leaves: dict[str, Column] = {"malformed": malformed}
+    doc = _once(lines, cols, {"_doc": parse_objects(line, TOP_SCHEMA)})
+    top = single_object(F.col("_doc"))
+    features_schema = ENTRY_SCHEMA if keep_entries else FEATURE_SCHEMA
+    step = _once(doc, cols, {"_top": top, "_fdoc": parse_objects(top["features"], features_schema)})
+    feats = _once(step, cols + ["_top"], {"_features": single_object(F.col("_fdoc"))})
+    features_text = F.col("_top.features")
+    malformed = F.col("_top").isNull() | (F.col("_features").isNull() & features_text.isNotNull())
     good = ~malformed
-    leaves["features_present"] = F.when(good, F.col("_features").isNotNull())
+    leaves: dict[str, Column] = {
+        "malformed": malformed,
+        "features_present": F.when(good, F.col("_features").isNotNull()),
+    }
     for name in TOP_LEAVES:
-        leaves[name] = F.when(good, last_value(F.col("_top"), name))
-    for name in FEATURE_LEAVES:
-        leaves[name] = F.when(good, last_value(F.col("_features"), name))
+        leaves[name] = F.when(good, F.col(f"_top.{name}"))
     if keep_entries:
-        leaves["feature_entries"] = F.when(good, F.col("_features"))
+        entries = F.map_entries(F.col("_features"))
+        for name in FEATURE_LEAVES:
+            leaves[name] = F.when(good, last_value(entries, name))
+        leaves["feature_entries"] = F.when(good, entries)
+    else:
+        for name in FEATURE_LEAVES:
+            leaves[name] = F.when(good, F.col(f"_features.{name}"))
     parsed = _once(feats, cols, leaves)
     if not exact_numbers:
         return parsed
