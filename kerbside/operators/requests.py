@@ -2,17 +2,22 @@
 
 Answering each request with its own filter would scan the readings once per request, and
 joining requests to readings on the parameter would pair every reading with every request
-for it. Instead the readings are summarised once into a dyadic time index: per parameter,
-second ``s`` and level ``L``, the count, min, max and sum of the readings in the block of
-``2^L`` seconds holding ``s``. Any range of whole seconds splits into at most two blocks per
-level, so each request joins at most ``2 * (LEVELS + 1)`` index rows per kind on an equality
-key. The index grows with the time span and the number of parameters, not with the number
-of readings, and the request side grows with the number of requests only.
+for it. Instead the readings are summarised once into a dyadic time index: per parameter, cell
+``k`` (a fixed width of ``c`` seconds) and level ``L``, the count, min, max and sum of the
+readings in the block of ``2^L`` cells holding ``k``. Any range of whole cells splits into at
+most two blocks per level, so each request joins at most ``2 * (levels + 1)`` index rows per
+kind on an equality key. The index grows with the time span and the number of parameters,
+not with the number of readings, and the request side grows with the number of requests.
+
+The cell width is the largest of 1 day, 1 hour, 30, 15 or 1 minute, or 1 second that
+divides every request bound (midnights in today's zones fall on quarter hours), and the
+number of levels covers the longest request; one small aggregate over the requests finds
+both before the index is built.
 
 Ranges are open at both ends, so a reading exactly at a midnight must never count. Readings
-on a whole second (``P`` cells) and readings strictly inside a second (``O`` cells) are
-indexed apart: the range ``(lo, hi)`` in seconds is ``O`` seconds ``lo .. hi-1`` plus ``P``
-seconds ``lo+1 .. hi-1``. Midnights fall on whole seconds in every zone.
+exactly on a cell boundary (``P`` cells) and readings strictly inside a cell (``O`` cells)
+are indexed apart: the range ``(lo, hi)`` in cells is ``O`` cells ``lo .. hi-1`` plus ``P``
+cells ``lo+1 .. hi-1``.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from kerbside.functions.dates import date_column, known_zones, midnight
 from kerbside.functions.numbers import usable_value
 from kerbside.operators.aggregates import FUNCTIONS
 
-LEVELS = 40  # blocks up to 2^40 seconds (about 34,800 years) cover any 4-digit-year range
+CELL_SECONDS = (86_400, 3_600, 1_800, 900, 60, 1)
 
 REQUEST_STATUSES = ("no_parameter", "bad_start", "bad_end", "bad_fn", "bad_zone", "empty_range", "ok")
 
@@ -61,33 +66,34 @@ def _block_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def time_index(readings: DataFrame) -> DataFrame:
+def time_index(readings: DataFrame, cell_seconds: int, levels: int) -> DataFrame:
     """Dyadic index ``(parameter, kind, level, block, n, lo, hi, total)`` of usable readings."""
     usable = readings.where(
         F.col("parameter").isNotNull() & F.col("ts").isNotNull() & usable_value(F.col("value"))
     )
     millis = F.unix_millis(F.col("ts"))
-    rem = F.pmod(millis, F.lit(1000))
+    width = F.lit(cell_seconds * 1000)
+    rem = F.pmod(millis, width)
     base = usable.select(
         "parameter",
         F.when(rem == 0, F.lit("P")).otherwise(F.lit("O")).alias("kind"),
-        ((millis - rem) / 1000).cast("bigint").alias("second"),
+        ((millis - rem) / width).cast("bigint").alias("cell"),
         F.lit(1).cast("bigint").alias("n"),
         F.col("value").alias("lo"),
         F.col("value").alias("hi"),
         F.col("value").alias("total"),
     )
-    seconds = _block_stats(base, ["parameter", "kind", "second"])
-    levelled = seconds.select(
+    cells = _block_stats(base, ["parameter", "kind", "cell"])
+    levelled = cells.select(
         "parameter",
         "kind",
-        F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level"),
-        "second",
+        F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"),
+        "cell",
         "n",
         "lo",
         "hi",
         "total",
-    ).withColumn("block", _shr(F.col("second"), F.col("level")))
+    ).withColumn("block", _shr(F.col("cell"), F.col("level")))
     return _block_stats(levelled, ["parameter", "kind", "level", "block"])
 
 
@@ -100,11 +106,31 @@ def _ceil_shift(x: Column, level: Column) -> Column:
     return -_shr(-x, level)
 
 
-def request_blocks(valid: DataFrame) -> DataFrame:
+def request_bounds(valid: DataFrame) -> DataFrame:
+    """Valid requests with ``lo`` and ``hi``: their start and end midnights in epoch seconds."""
+    return valid.withColumn("lo", F.unix_seconds(midnight(F.col("start_date"), F.col("zone")))).withColumn(
+        "hi", F.unix_seconds(midnight(F.col("end_date"), F.col("zone")))
+    )
+
+
+def index_shape(bounds: DataFrame) -> tuple[int, int]:
+    """Cell width dividing every request bound, and levels covering the longest request."""
+    checks = [
+        F.coalesce(F.bool_and((F.pmod("lo", F.lit(c)) == 0) & (F.pmod("hi", F.lit(c)) == 0)), F.lit(True)).alias(f"c{c}")
+        for c in CELL_SECONDS
+    ]
+    row = bounds.agg(*checks, F.coalesce(F.max(F.col("hi") - F.col("lo")), F.lit(0)).alias("span")).first()
+    cell = next(c for c in CELL_SECONDS if row[f"c{c}"])
+    levels = max(1, (int(row["span"]) // cell).bit_length() + 1)
+    return cell, levels
+
+
+def request_blocks(bounds: DataFrame, cell_seconds: int, levels: int) -> DataFrame:
     """The index blocks that exactly cover each request's open range, per kind."""
-    lo = F.unix_seconds(midnight(F.col("start_date"), F.col("zone")))
-    hi = F.unix_seconds(midnight(F.col("end_date"), F.col("zone")))
-    spans = valid.select(
+    lo = F.col("lo") / F.lit(cell_seconds)
+    hi = F.col("hi") / F.lit(cell_seconds)
+    lo, hi = lo.cast("bigint"), hi.cast("bigint")
+    spans = bounds.select(
         "request_id",
         "parameter",
         F.inline(
@@ -117,7 +143,7 @@ def request_blocks(valid: DataFrame) -> DataFrame:
     level = F.col("level")
     a, b = F.col("a"), F.col("b")
     per_level = spans.select(
-        "request_id", "parameter", "kind", "a", "b", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level")
+        "request_id", "parameter", "kind", "a", "b", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
     ).select(
         "request_id",
         "parameter",
@@ -138,15 +164,20 @@ def request_blocks(valid: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.array("k_lo", "k_hi"))).alias("block"),
     )
     parent = F.shiftright(F.col("block"), 1)
-    covered_by_parent = (F.col("level") < LEVELS) & (parent >= F.col("p_lo")) & (parent <= F.col("p_hi"))
+    covered_by_parent = (F.col("level") < levels) & (parent >= F.col("p_lo")) & (parent <= F.col("p_hi"))
     return blocks.where(~covered_by_parent).select("request_id", "parameter", "kind", "level", "block")
 
 
 def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """``(request_id, parameter, fn, start_date, end_date, n, value)`` for each ok request with data."""
+    """``(request_id, parameter, fn, start_date, end_date, n, value)`` for each ok request with data.
+
+    Runs one small aggregate over the requests first, to size the index.
+    """
     checked = validate_requests(requests).where(F.col("status") == "ok")
-    pieces = request_blocks(checked)
-    index = time_index(readings)
+    bounds = request_bounds(checked)
+    cell_seconds, levels = index_shape(bounds)
+    pieces = request_blocks(bounds, cell_seconds, levels)
+    index = time_index(readings, cell_seconds, levels)
     matched = pieces.join(index, ["parameter", "kind", "level", "block"])
     per_request = _block_stats(matched, ["request_id"])
     answered = checked.join(per_request, "request_id")
