@@ -39,7 +39,6 @@ def close_day(key, chunks, state):
         closes_after = int(pdf["closes_at_ms"].iloc[0])
     state.update((n, lo, hi, total))
     state.setTimeoutTimestamp(closes_after)
-    yield pd.DataFrame({c: [] for c in OUTPUT_COLUMNS})
 
 
 def closing_millis(day: _dt.date, lateness_days: int) -> int:

@@ -173,7 +173,9 @@ def daily_parameter_summary(lines: DataFrame, path: str, checkpoint: str, latene
     A reading counts only if it arrived before 00:00 UTC ``lateness_days + 1`` days after its
     own day. The arrival-time watermark closes each day, which is then appended once.
     """
-    rows = readings.typed_readings(lines.select("received_at", "line"), keep=("received_at",))
+    # Every landed line moves arrival time forward, including late and unusable ones.
+    arrivals = lines.select("received_at", "line").withWatermark("received_at", "0 seconds")
+    rows = readings.typed_readings(arrivals, keep=("received_at",))
     usable = rows.where(F.col("parameter").isNotNull() & F.col("ts").isNotNull() & usable_value(F.col("value")))
     dated = usable.withColumn("day", utc_day(F.col("ts")))
     closes = F.timestamp_micros(
@@ -183,8 +185,7 @@ def daily_parameter_summary(lines: DataFrame, path: str, checkpoint: str, latene
         "received_at", "parameter", "day", "value", F.unix_millis(closes).alias("closes_at_ms")
     )
     summary = (
-        on_time.withWatermark("received_at", "0 seconds")
-        .groupBy("parameter", "day")
+        on_time.groupBy("parameter", "day")
         .applyInPandasWithState(day_state.close_day, DAILY_SCHEMA, _DAILY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
     return _start(summary, checkpoint, "append", path=path, available_now=available_now)
