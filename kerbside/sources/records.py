@@ -15,7 +15,10 @@ from kerbside.functions.json_fields import as_written, last_value, parse_objects
 
 TOP_LEAVES = ("timestamp", "latitude", "longitude", "geohash")
 FEATURE_LEAVES = ("parameter", "node_id", "value_hrf")
-_NUMERIC_LEAVES = ("timestamp", "latitude", "longitude", "parameter", "node_id", "value_hrf")
+# Leaves that stay text in typed readings: a number given there keeps its written form.
+_TEXT_LEAVES = ("geohash", "parameter", "node_id")
+# Leaves typed as numbers later; their written form matters only for the text output.
+_NUMBER_LEAVES = ("timestamp", "latitude", "longitude", "value_hrf")
 
 # Sequences of objects holding the known keys, each leaf kept as text.
 TOP_SCHEMA = "array<struct<timestamp:string,latitude:string,longitude:string,geohash:string,features:string>>"
@@ -74,10 +77,6 @@ def parse_records(
         for name in FEATURE_LEAVES:
             leaves[name] = F.when(good, F.col(f"_features.{name}"))
     parsed = _once(feats, cols, leaves)
-    if not exact_numbers:
-        return parsed
-    fixed = [
-        as_written(F.col(n), line, n).alias(n) if n in _NUMERIC_LEAVES else F.col(n)
-        for n in leaves
-    ]
+    written = _TEXT_LEAVES + (_NUMBER_LEAVES if exact_numbers else ())
+    fixed = [as_written(F.col(n), line, n).alias(n) if n in written else F.col(n) for n in leaves]
     return parsed.select(*cols, *fixed)
