@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.labels import location_label
 from kerbside.operators import aggregates as agg
-from kerbside.operators import approx, filters, readings, requests, rules, words
+from kerbside.operators import approx, arrivals, filters, readings, requests, rules, words
 from kerbside.plans import jobs
 from kerbside.plans.partitioning import spread
 from kerbside.sources.records import parse_records
@@ -36,6 +36,11 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "sensor_lines").select("line_id", "line"))
 
 
+def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed sensor line with its arrival: ``(line_id, file, received_at, line)``."""
+    return spread(table(spark, data_dir, "sensor_lines").select("line_id", "file", "received_at", "line"))
+
+
 def record_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings of the exported nested records."""
     return readings.records_to_readings(table(spark, data_dir, "sensor_records"))
@@ -276,6 +281,20 @@ def outlier_report_job(spark: SparkSession, data_dir: str, parameter: str = PARA
     return jobs.outlier_report_rows(landed_lines(spark, data_dir), parameter, low, high)
 
 
+# --- arrivals ---------------------------------------------------------------------------
+
+def arrival_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.arrival_lag_summary(landed_rows(spark, data_dir))
+
+
+def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.redelivered_lines(table(spark, data_dir, "sensor_lines"))
+
+
+def node_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.node_clock_faults(landed_rows(spark, data_dir))
+
+
 # --- corpus ---------------------------------------------------------------------------
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Each constant is a self-contained query over the tables registered as views under their
 names. The test suite runs them in DuckDB and compares the results with the Spark queries
-of :mod:`kerbside.plans.queries`. The landed-line queries are checked against a plain
-Python JSON reader instead, since SQL JSON functions follow other rules for repeated keys,
-byte-order marks and trailing text.
+of :mod:`kerbside.plans.queries`. The landed-line queries that parse JSON are checked
+against a plain Python JSON reader instead, since SQL JSON functions follow other rules for
+repeated keys, byte-order marks and trailing text.
 """
 
 # Typed readings of sensor_records: epoch ms to instant, strict numeric text to double.
@@ -235,6 +235,23 @@ SELECT word, count(*) AS n FROM (
 ) GROUP BY word
 """
 
+# Line texts landed more than once, with the first and last copy by arrival, then landing id.
+REDELIVERED_LINES_SQL = """
+WITH ranked AS (
+  SELECT line, line_id, timezone('UTC', received_at) AS received_at,
+         count(*) OVER (PARTITION BY line) AS copies,
+         row_number() OVER (PARTITION BY line ORDER BY received_at, line_id) AS first_rank,
+         row_number() OVER (PARTITION BY line ORDER BY received_at DESC, line_id DESC) AS last_rank
+  FROM sensor_lines
+)
+SELECT f.line, f.copies,
+       f.line_id AS first_line_id, f.received_at AS first_received_at,
+       l.line_id AS last_line_id, l.received_at AS last_received_at,
+       (epoch_us(l.received_at) - epoch_us(f.received_at)) / 1e6 AS spread_seconds
+FROM ranked f JOIN ranked l ON f.line = l.line AND l.last_rank = 1
+WHERE f.first_rank = 1 AND f.copies > 1
+"""
+
 REFERENCE_SQL = {
     "records_to_readings": RECORDS_TO_READINGS_SQL,
     "parameter_counts": PARAMETER_COUNTS_SQL,
@@ -269,4 +286,5 @@ REFERENCE_SQL = {
     "word_count_job": WORD_COUNT_JOB_SQL,
     "file_text_totals": FILE_TEXT_TOTALS_SQL,
     "document_word_counts": DOCUMENT_WORD_COUNTS_SQL,
+    "redelivered_lines": REDELIVERED_LINES_SQL,
 }
