@@ -158,3 +158,38 @@ def node_locations(readings: DataFrame) -> DataFrame:
         .groupBy("node_id", "latitude", "longitude", "geohash")
         .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
+
+
+# Parameter texts that differ only by case, accents or runs of white space name one quantity.
+SPELLING_COLLATION = "UNICODE_CI_AI"
+
+
+def spelling_key(parameter: Column) -> Column:
+    """``parameter`` with white space runs made one space and trimmed, compared without case or accents."""
+    return F.collate(F.trim(F.regexp_replace(parameter, r"\s+", " ")), SPELLING_COLLATION)
+
+
+def parameter_spellings(readings: DataFrame) -> DataFrame:
+    """Every parameter text with the spelling it is a variant of, to find readings split by typos.
+
+    Columns: ``canonical`` (the variant with most readings, ties to the smallest text),
+    ``spelling``, ``n`` (readings with that exact text), ``canonical_n`` (readings over all
+    variants), ``n_spellings`` and ``share`` (``n / canonical_n``). The readings are counted
+    per exact text first, so the variants are grouped over the small table of distinct texts.
+    """
+    counts = parameter_counts(readings).withColumnRenamed("parameter", "spelling")
+    keyed = counts.withColumn("_key", spelling_key(F.col("spelling")))
+    per_key = keyed.groupBy("_key").agg(
+        F.min_by(F.col("spelling"), F.struct(-F.col("n"), F.col("spelling"))).alias("canonical"),
+        F.sum("n").alias("canonical_n"),
+        F.count(F.lit(1)).alias("n_spellings"),
+    )
+    joined = keyed.join(per_key, "_key")
+    return joined.select(
+        "canonical",
+        "spelling",
+        "n",
+        "canonical_n",
+        "n_spellings",
+        (F.col("n") / F.col("canonical_n")).alias("share"),
+    )

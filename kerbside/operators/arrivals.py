@@ -9,10 +9,12 @@ rows adds one partial row per task to the exchange, never all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.dates import utc_day
 from kerbside.operators.readings import typed_readings
+from kerbside.sources.records import parse_records
 
 # An epoch-millisecond stamp below this lies before 1973-03-03: a clock writing seconds.
 SECONDS_STAMP_LIMIT = 100_000_000_000
@@ -44,7 +46,7 @@ def arrival_lag_summary(
     accuracy`` of the true rank in its group) and the exact ``min_lag_seconds`` and
     ``max_lag_seconds``.
     """
-    lagged = arrival_lags(lines).withColumn("day", F.to_date(F.col("ts")))
+    lagged = arrival_lags(lines).withColumn("day", utc_day(F.col("ts")))
     lag = F.col("lag_seconds")
     quantiles = F.percentile_approx(lag, [0.5, 0.95], accuracy)
     grouped = lagged.groupBy("parameter", "day").agg(
@@ -155,3 +157,41 @@ def node_clock_faults(
         (n_faults / F.col("n")).alias("fault_share"),
         "max_ahead_seconds",
     )
+
+
+def node_silent_days(lines: DataFrame) -> DataFrame:
+    """Per node: the UTC days its lines landed on, and the days it stayed silent in between.
+
+    Columns: ``node_id``, ``first_day``, ``last_day``, ``active_days``, ``silent_days``
+    (days between the first and last landing day with no line), ``gaps`` (runs of silent
+    days) and ``longest_gap_days``. Every landed JSON-object line naming a node counts,
+    usable reading or not. Days come from the landing time, not the node's own clock, so a
+    node stamping in seconds does not invent activity in 1970.
+
+    The lines are reduced to distinct (node, day) pairs before the shuffle; gaps are then
+    found per node over at most one row per day, however many lines a node sends.
+    """
+    parsed = parse_records(lines.select("received_at", "line")).where(~F.col("malformed"))
+    days = parsed.where(F.col("node_id").isNotNull()).select(
+        "node_id", utc_day(F.col("received_at")).alias("day")
+    ).distinct()
+    previous = F.lag("day").over(Window.partitionBy("node_id").orderBy("day"))
+    gap = F.date_diff(F.col("day"), previous) - F.lit(1)
+    gapped = days.select("node_id", "day", gap.alias("gap"))
+    per_node = gapped.groupBy("node_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.count_if(F.col("gap") > 0).alias("gaps"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_days"),
+    )
+    span = F.date_diff(F.col("last_day"), F.col("first_day")) + F.lit(1)
+    return per_node.select(
+        "node_id",
+        "first_day",
+        "last_day",
+        "active_days",
+        (span - F.col("active_days")).cast("bigint").alias("silent_days"),
+        "gaps",
+        F.col("longest_gap_days").cast("bigint").alias("longest_gap_days"),
+    )

@@ -125,6 +125,10 @@ def node_parameter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.value_stats(rows, ["node_id", "parameter"])
 
 
+def parameter_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.parameter_spellings(record_readings(spark, data_dir))
+
+
 def nodes_per_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.nodes_per_parameter(record_readings(spark, data_dir))
 
@@ -295,6 +299,10 @@ def node_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.node_clock_faults(landed_rows(spark, data_dir))
 
 
+def node_silent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.node_silent_days(landed_rows(spark, data_dir))
+
+
 # --- corpus ---------------------------------------------------------------------------
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,3 +198,44 @@ def test_lag_summary_matches_python(spark, landed):
             slack = n / 10_000 + 1
             assert sum(x < v - 1e-6 for x in lags) <= q * n + slack
             assert sum(x <= v + 1e-6 for x in lags) >= q * n - slack
+
+
+def expected_silent_days(rows):
+    days = defaultdict(set)
+    for _id, _file, received_at, line in rows:
+        doc = read_line(line)
+        if doc is None:
+            continue
+        node = text((doc.get("features") or {}).get("node_id"))
+        if node is not None:
+            days[node].add(received_at.astimezone(UTC).date())
+    out = []
+    for node, ds in days.items():
+        ordered = sorted(ds)
+        gaps = [(b - a).days - 1 for a, b in zip(ordered, ordered[1:])]
+        span = (ordered[-1] - ordered[0]).days + 1
+        out.append((node, ordered[0], ordered[-1], len(ordered), span - len(ordered),
+                    sum(g > 0 for g in gaps), max(gaps, default=0)))
+    return out
+
+
+def test_small_silent_days(spark, small):
+    later = spark.createDataFrame(
+        [(20, "d", T0 + dt.timedelta(days=5, hours=23), _line(MS0 + 5 * 86_400_000, value="NA")),
+         (21, "d", T0 + dt.timedelta(days=9), '{"features":{"node_id":"0200aa00bb02"}}')],
+        small.schema,
+    )
+    got = arrivals.node_silent_days(small.unionByName(later)).collect()
+    expected = expected_silent_days(SMALL + [tuple(r) for r in later.collect()])
+    assert same_bag(got, expected), first_difference(got, expected)
+    by_node = {r["node_id"]: r for r in got}
+    # Landed on days 1, 3 and 6: three active days, three silent ones in two gaps.
+    assert (by_node["0200aa00bb01"]["active_days"], by_node["0200aa00bb01"]["silent_days"]) == (3, 3)
+    assert (by_node["0200aa00bb01"]["gaps"], by_node["0200aa00bb01"]["longest_gap_days"]) == (2, 2)
+
+
+def test_silent_days_match_python(spark, landed):
+    df, rows = landed
+    got = arrivals.node_silent_days(df).collect()
+    expected = expected_silent_days(rows)
+    assert same_bag(got, expected), first_difference(got, expected)
