@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import usable_value
@@ -54,10 +54,20 @@ def approx_top_words(occurrences: DataFrame, report_share: float = 0.005, floor_
 
     No word below ``floor_share`` is reported. Candidates come from a frequent-items sketch
     with support ``floor_share``; their counts are then exact, so ``n_est`` has no error.
+    The second pass counts the candidates and all other occurrences together (the others
+    under one NULL key, partially aggregated in each task), so the total comes from the same
+    scan; the threshold is applied over the at most ``1 / floor_share + 1`` grouped rows.
     """
-    total = occurrences.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    candidates = occurrences.freqItems(["word"], floor_share).select(F.explode("word_freqItems").alias("word"))
-    counted = occurrences.join(F.broadcast(candidates), "word", "left_semi").groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_est")
+    candidates = occurrences.freqItems(["word"], floor_share).select(
+        F.explode("word_freqItems").alias("word"), F.lit(True).alias("_candidate")
+    )
+    # The sketch keeps at most 1 / floor_share items, so the candidate list is small by construction.
+    tagged = occurrences.join(F.broadcast(candidates), "word", "left").select(
+        F.when(F.col("_candidate"), F.col("word")).alias("word")
+    )
+    grouped = tagged.groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
+    total = F.sum("n_est").over(Window.partitionBy())
+    counted = grouped.withColumn("_total", total)
+    return counted.where(F.col("word").isNotNull() & (F.col("n_est") >= F.lit(report_share) * F.col("_total"))).select(
+        "word", "n_est"
     )
-    return counted.where(F.col("n_est") >= F.lit(report_share * total))

@@ -54,23 +54,23 @@ def ordered_word_counts(counts: DataFrame) -> DataFrame:
 def vocabulary_size(df: DataFrame, column: str = "line") -> DataFrame:
     """One row: distinct words, word occurrences, lines and lines without a word.
 
-    Line totals and word totals come from two aggregations whose rows are stacked and
-    summed in one global aggregate, so no join is needed to put them side by side.
+    One scan: each line yields one row per word with its position, or a single row without
+    a word when it has none. Grouping by word counts occurrences and first positions (the
+    lines with a word); the group without a word counts the empty lines. The grouped rows are
+    then summed in one global aggregate.
     """
     zero = F.lit(0).cast("bigint")
-    per_line = df.select(F.size(words(F.col(column))).alias("k")).select(
-        zero.alias("w"), zero.alias("t"), F.lit(1).cast("bigint").alias("l"), (F.col("k") == 0).cast("bigint").alias("e")
+    occurrences = df.select(F.posexplode_outer(words(F.col(column))).alias("pos", "word"))
+    per_word = occurrences.groupBy("word").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("pos") == 0).alias("starts")
     )
-    per_word = word_counts(df, column).select(
-        F.lit(1).cast("bigint").alias("w"), F.col("n").alias("t"), zero.alias("l"), zero.alias("e")
+    has_word = F.col("word").isNotNull()
+    return per_word.agg(
+        F.count_if(has_word).alias("n_words"),
+        F.coalesce(F.sum(F.when(has_word, F.col("rows"))), zero).alias("n_tokens"),
+        F.coalesce(F.sum(F.when(has_word, F.col("starts")).otherwise(F.col("rows"))), zero).alias("n_lines"),
+        F.coalesce(F.sum(F.when(~has_word, F.col("rows"))), zero).alias("n_empty_lines"),
     )
-    totals = per_word.unionByName(per_line).agg(
-        F.coalesce(F.sum("w"), zero).alias("n_words"),
-        F.coalesce(F.sum("t"), zero).alias("n_tokens"),
-        F.coalesce(F.sum("l"), zero).alias("n_lines"),
-        F.coalesce(F.sum("e"), zero).alias("n_empty_lines"),
-    )
-    return totals
 
 
 def file_text_totals(df: DataFrame, file_col: str = "file", column: str = "line") -> DataFrame:

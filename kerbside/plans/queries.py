@@ -347,5 +347,5 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs one small action first: the total occurrence count that sets the threshold."""
+    """Runs the frequent-items sketch first, as one action, to list the candidates."""
     return approx.approx_top_words(words.word_occurrences(corpus(spark, data_dir)))
