@@ -127,6 +127,27 @@ def parameter_summary(readings: DataFrame) -> DataFrame:
     )
 
 
+def sensor_catalog(rows: DataFrame) -> DataFrame:
+    """Per parameter and the ``subsystem``, ``sensor`` and ``uom`` reporting it.
+
+    Columns: the four keys, ``n_records``, ``n_values`` (usable values), ``n_nodes``
+    (distinct non-NULL nodes), ``min_value``, ``max_value``, ``first_ts`` and ``last_ts``.
+    Rows without a parameter are left out; a NULL subsystem, sensor or unit is its own group.
+    """
+    v = F.col("value")
+    usable = usable_value(v)
+    keys = ["parameter", "subsystem", "sensor", "uom"]
+    return rows.where(F.col("parameter").isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(usable).alias("n_values"),
+        F.count_distinct(F.col("node_id")).alias("n_nodes"),
+        F.min(F.when(usable, v)).alias("min_value"),
+        F.max(F.when(usable, v)).alias("max_value"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Per parameter and UTC calendar day of ``ts``: count, min, max and mean of usable values."""
     dated = readings.where(F.col("ts").isNotNull()).withColumn("day", utc_day(F.col("ts")))

@@ -61,6 +61,16 @@ def records_to_readings(records: DataFrame) -> DataFrame:
     return records.select(*_record_columns())
 
 
+def records_to_sensor_readings(records: DataFrame) -> DataFrame:
+    """Typed readings of exported records plus the ``subsystem``, ``sensor`` and ``uom`` that sent them."""
+    return records.select(
+        *_record_columns(),
+        F.col("features.subsystem").alias("subsystem"),
+        F.col("features.sensor").alias("sensor"),
+        F.col("features.uom").alias("uom"),
+    )
+
+
 def _record_columns() -> list[Column]:
     return [
         epoch_millis_to_timestamp(F.col("timestamp")).alias("ts"),

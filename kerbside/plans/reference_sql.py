@@ -7,18 +7,24 @@ against a plain Python JSON reader instead, since SQL JSON functions follow othe
 repeated keys, byte-order marks and trailing text.
 """
 
+# value_hrf read as a number: optional white space around decimal or exponent form, NaN or Infinity.
+_VALUE = r"""CASE WHEN regexp_matches(features.value_hrf, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$')
+         THEN TRY_CAST(regexp_extract(features.value_hrf, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$', 1) AS DOUBLE)
+    END"""
+
+# Epoch milliseconds to an instant; NULL when the instant is out of range.
+_TS = """CASE WHEN timestamp BETWEEN -9223372036854775 AND 9223372036854775
+         THEN make_timestamp(timestamp * 1000) END"""
+
 # Typed readings of sensor_records: epoch ms to instant, strict numeric text to double.
-_READINGS = r"""
+_READINGS = f"""
 WITH readings AS (
   SELECT
-    CASE WHEN timestamp BETWEEN -9223372036854775 AND 9223372036854775
-         THEN make_timestamp(timestamp * 1000) END AS ts,
+    {_TS} AS ts,
     latitude, longitude, geohash,
     features.parameter AS parameter,
     features.node_id AS node_id,
-    CASE WHEN regexp_matches(features.value_hrf, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$')
-         THEN TRY_CAST(regexp_extract(features.value_hrf, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$', 1) AS DOUBLE)
-    END AS value
+    {_VALUE} AS value
   FROM sensor_records
 ), usable AS (
   SELECT * FROM readings WHERE parameter IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
@@ -252,6 +258,22 @@ FROM ranked f JOIN ranked l ON f.line = l.line AND l.last_rank = 1
 WHERE f.first_rank = 1 AND f.copies > 1
 """
 
+# Per parameter and the subsystem, sensor and unit reporting it: readings, values, nodes, range and span.
+SENSOR_CATALOG_SQL = f"""
+WITH r AS (
+  SELECT features.parameter AS parameter, features.subsystem AS subsystem, features.sensor AS sensor,
+         features.uom AS uom, features.node_id AS node_id, {_TS} AS ts, {_VALUE} AS value
+  FROM sensor_records
+)
+SELECT parameter, subsystem, sensor, uom, count(*) AS n_records,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS n_values,
+       count(DISTINCT node_id) AS n_nodes,
+       min(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS min_value,
+       max(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS max_value,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM r WHERE parameter IS NOT NULL GROUP BY parameter, subsystem, sensor, uom
+"""
+
 REFERENCE_SQL = {
     "records_to_readings": RECORDS_TO_READINGS_SQL,
     "parameter_counts": PARAMETER_COUNTS_SQL,
@@ -287,4 +309,5 @@ REFERENCE_SQL = {
     "file_text_totals": FILE_TEXT_TOTALS_SQL,
     "document_word_counts": DOCUMENT_WORD_COUNTS_SQL,
     "redelivered_lines": REDELIVERED_LINES_SQL,
+    "sensor_catalog": SENSOR_CATALOG_SQL,
 }
