@@ -18,17 +18,23 @@ def close_day(key, chunks, state):
 
     The state holds count, min, max and sum. The timeout is set to the day's closing
     instant, so the group is emitted exactly once, when the arrival watermark passes it.
+
+    Lines normally land in arrival order, so a day's values arrive before the watermark
+    passes its close. When landing is out of order by more than the watermark's slack:
+
+    * values for a day whose state is still open but whose close the watermark has already
+      passed are folded in and the day is emitted at once;
+    * values for a day with no state whose close the watermark has passed are dropped as
+      late: the day was emitted already and is never emitted twice.
     """
     parameter, day = key
     if state.hasTimedOut:
         n, lo, hi, total = state.get
         state.remove()
-        yield pd.DataFrame({
-            "parameter": [parameter], "day": [day], "n": [n], "min_value": [lo],
-            "max_value": [hi], "avg_value": [total / n],
-        })
+        yield _row(parameter, day, n, lo, hi, total)
         return
-    n, lo, hi, total = state.get if state.exists else (0, float("inf"), float("-inf"), 0.0)
+    had_state = state.exists
+    n, lo, hi, total = state.get if had_state else (0, float("inf"), float("-inf"), 0.0)
     closes_after = 0
     for pdf in chunks:
         v = pdf["value"]
@@ -37,8 +43,19 @@ def close_day(key, chunks, state):
         hi = max(hi, float(v.max()))
         total += float(v.sum())
         closes_after = int(pdf["closes_at_ms"].iloc[0])
-    state.update((n, lo, hi, total))
-    state.setTimeoutTimestamp(closes_after)
+    if closes_after >= state.getCurrentWatermarkMs():
+        state.update((n, lo, hi, total))
+        state.setTimeoutTimestamp(closes_after)
+    elif had_state:
+        state.remove()
+        yield _row(parameter, day, n, lo, hi, total)
+
+
+def _row(parameter, day, n, lo, hi, total) -> pd.DataFrame:
+    return pd.DataFrame({
+        "parameter": [parameter], "day": [day], "n": [n], "min_value": [lo],
+        "max_value": [hi], "avg_value": [total / n],
+    })
 
 
 def closing_millis(day: _dt.date, lateness_days: int) -> int:

@@ -167,14 +167,20 @@ cloudpickle.register_pickle_by_value(day_state)
 
 
 def daily_parameter_summary(lines: DataFrame, path: str, checkpoint: str, lateness_days: int = 1,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, arrival_slack: str = "0 seconds") -> StreamingQuery:
     """Daily per-parameter count, min, max and mean; a day closes ``lateness_days`` after it ends.
 
     A reading counts only if it arrived before 00:00 UTC ``lateness_days + 1`` days after its
     own day. The arrival-time watermark closes each day, which is then appended once.
+
+    Lines are expected in arrival order. Where landing files can interleave, ``arrival_slack``
+    (such as ``"10 minutes"``) holds the watermark that far behind the latest arrival, so a
+    day is not emitted while a line that arrived before its close may still land in a later
+    micro-batch; each day is then emitted that much later. A line landing out of order by
+    more than the slack, after its day was emitted, is dropped as late.
     """
     # Every landed line moves arrival time forward, including late and unusable ones.
-    arrivals = lines.select("received_at", "line").withWatermark("received_at", "0 seconds")
+    arrivals = lines.select("received_at", "line").withWatermark("received_at", arrival_slack)
     rows = readings.typed_readings(arrivals, keep=("received_at",))
     usable = rows.where(F.col("parameter").isNotNull() & F.col("ts").isNotNull() & usable_value(F.col("value")))
     dated = usable.withColumn("day", utc_day(F.col("ts")))

@@ -121,6 +121,87 @@ def test_daily_summary_closes_days_after_one_day_of_lateness(spark, scratch_dir,
     assert same_bag(got, expected), first_difference(got, expected)
 
 
+def test_daily_summary_with_slack_counts_a_line_landing_behind_later_ones(spark, scratch_dir, landed):
+    import pyarrow as pa
+
+    first, second = landed[0], landed[1]
+    # Move one line from near the end of the first file into the second, so it lands one
+    # micro-batch after lines that arrived later than it.
+    k = first.num_rows - 3
+    moved = first.slice(k, 1)
+    first = pa.concat_tables([first.slice(0, k), first.slice(k + 1)])
+    second = pa.concat_tables([moved, second])
+    behind = first.column("received_at")[-1].as_py() - moved.column("received_at")[0].as_py()
+    assert 0 < behind.total_seconds() < 2 * 86_400
+    src, ckpt, out = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", f"{scratch_dir}/daily"
+    land(src, [first, second] + landed[2:])
+    schema = batch_lines(spark, src).schema
+    jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt, arrival_slack="2 days").awaitTermination()
+    got = spark.read.parquet(out).collect()
+    lines = batch_lines(spark, src)
+    typed = readings.typed_readings(lines.select("received_at", "line"), keep=("received_at",))
+    usable = typed.where(F.col("parameter").isNotNull() & F.col("ts").isNotNull() & usable_value(F.col("value")))
+    dated = usable.withColumn("day", utc_day(F.col("ts")))
+    closes = F.to_utc_timestamp(F.date_add("day", 2).cast("timestamp_ntz").cast("string"), "UTC")
+    watermark = lines.agg(F.max("received_at")).first()[0] - __import__("datetime").timedelta(days=2)
+    on_time = dated.where((F.col("received_at") < closes) & (closes < F.lit(watermark)))
+    expected = agg.value_stats(on_time, ["parameter", "day"]).select(
+        "parameter", "day", "n", "min_value", "max_value", "avg_value").collect()
+    assert same_bag(got, expected), first_difference(got, expected)
+
+
+def _landing(schema, rows):
+    """A landed file of ``(line_id, received_at, parameter, ts_ms, value)`` readings."""
+    import json
+
+    import pyarrow as pa
+
+    lines = [
+        json.dumps({"timestamp": ts, "features": {"parameter": p, "node_id": "0200aa00bb01", "value_hrf": v}})
+        for _, _, p, ts, v in rows
+    ]
+    return pa.table({
+        "line_id": [r[0] for r in rows],
+        "file": ["landing/made-up.jsonl"] * len(rows),
+        "received_at": [r[1] for r in rows],
+        "line": lines,
+    }).cast(schema)
+
+
+def test_daily_summary_line_landing_after_its_day_closed(spark, scratch_dir, data_root):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    schema = pq.read_schema(f"{data_root}/sf0.001/sensor_lines.parquet")
+    jan1 = 1704067200000
+    # Made-up landings: a reading of Jan 1, a later arrival that moves the watermark past
+    # Jan 1's close (Jan 3 00:00), then a Jan 1 reading that arrived on time (Jan 2) but lands last.
+    a = _landing(schema, [(1, dt.datetime(2024, 1, 1, 10, tzinfo=utc), "p", jan1 + 3_600_000, 1.0)])
+    b = _landing(schema, [(2, dt.datetime(2024, 1, 5, tzinfo=utc), "p", jan1 + 4 * 86_400_000, 5.0)])
+    c = _landing(schema, [(3, dt.datetime(2024, 1, 2, 12, tzinfo=utc), "p", jan1 + 7_200_000, 3.0)])
+
+    # All three files in one run: Jan 1 is still open when the last line lands, and is
+    # emitted at once with both of its readings.
+    src, ckpt, out = f"{scratch_dir}/one/landing", f"{scratch_dir}/one/ckpt", f"{scratch_dir}/one/daily"
+    land(src, [a, b, c])
+    spark_schema = batch_lines(spark, src).schema
+    jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt).awaitTermination()
+    rows = [(r["day"], r["n"], r["max_value"]) for r in spark.read.parquet(out).collect()]
+    assert rows == [(dt.date(2024, 1, 1), 2, 3.0)]
+
+    # The last file lands after a restart, when Jan 1 was already emitted: it is dropped as
+    # late, and Jan 1 stays a single row.
+    src, ckpt, out = f"{scratch_dir}/two/landing", f"{scratch_dir}/two/ckpt", f"{scratch_dir}/two/daily"
+    land(src, [a, b])
+    jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt).awaitTermination()
+    land(src, [c])
+    query = jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt)
+    query.awaitTermination()
+    assert query.exception() is None
+    rows = [(r["day"], r["n"], r["max_value"]) for r in spark.read.parquet(out).collect()]
+    assert rows == [(dt.date(2024, 1, 1), 1, 1.0)]
+
+
 def test_word_counts_stream_equals_batch(spark, scratch_dir, data_root):
     corpus = pq.read_table(f"{data_root}/sf0.001/corpus_lines.parquet").sort_by("line_id")
     src, ckpt, table = f"{scratch_dir}/corpus", f"{scratch_dir}/ckpt", f"{scratch_dir}/table"
