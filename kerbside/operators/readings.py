@@ -110,18 +110,38 @@ def reject_reason(require: tuple[str, ...] = ("parameter", "ts", "value")) -> Co
     return _first_reason(checks)
 
 
+def landing_outcomes(
+    lines: DataFrame, require: tuple[str, ...] = ("parameter", "ts", "value"), keep: tuple[str, ...] = ("line_id",)
+) -> DataFrame:
+    """One row per input line from a single parse: ``keep``, the typed reading, ``reason`` and ``line``.
+
+    ``reason`` is the first reason the line cannot be used (NULL when it can); the typed
+    columns are NULL for rejected lines and ``line`` is kept only for them, so the row of a
+    usable line does not carry its raw text.
+    """
+    parsed = parse_records(lines).withColumn("reason", reject_reason(require))
+    ok = F.col("reason").isNull()
+    typed = [F.when(ok, c).alias(name) for c, name in zip(_typed_columns(), READING_COLUMNS)]
+    return parsed.select(*keep, *typed, "reason", F.when(~ok, F.col("line")).alias("line"))
+
+
+def outcome_tables(outcomes: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> tuple[DataFrame, DataFrame]:
+    """The usable readings and the rejected lines of :func:`landing_outcomes` rows."""
+    kept = outcomes.where(F.col("reason").isNull()).select(*keep, *READING_COLUMNS)
+    rejected = outcomes.where(F.col("reason").isNotNull()).select(*keep, "line", "reason")
+    return kept, rejected
+
+
 def split_rejects(
     lines: DataFrame, require: tuple[str, ...] = ("parameter", "ts", "value"), keep: tuple[str, ...] = ("line_id",)
 ) -> tuple[DataFrame, DataFrame]:
     """Readings a job can use, and the rejected lines with the first reason that applies.
 
     Every input line lands in exactly one of the two results. The rejects keep ``keep``,
-    ``line`` and ``reason``.
+    ``line`` and ``reason``. Each result parses the lines itself; a job writing both should
+    materialise :func:`landing_outcomes` once and split that with :func:`outcome_tables`.
     """
-    parsed = parse_records(lines).withColumn("reason", reject_reason(require))
-    kept = parsed.where(F.col("reason").isNull()).select(*keep, *_typed_columns())
-    rejected = parsed.where(F.col("reason").isNotNull()).select(*keep, "line", "reason")
-    return kept, rejected
+    return outcome_tables(landing_outcomes(lines, require, keep), keep)
 
 
 def record_reject_reason(require: tuple[str, ...] = ("parameter", "ts", "value")) -> Column:

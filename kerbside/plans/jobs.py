@@ -107,10 +107,21 @@ def ingest_readings(spark: SparkSession, lines: DataFrame, readings_path: str, q
 
     Every line lands in exactly one of the two. Both tables are replaced on a re-run, so
     running the job twice on the same input gives the same tables, not doubled ones.
+
+    The lines are parsed once: the typed outcome of every line (raw text kept only for the
+    rejects) is written to a scratch table under ``spark.checkpoint.dir``, both tables are
+    written from it, and the scratch table is then removed.
     """
-    kept, rejected = readings.split_rejects(lines)
-    kept.write.mode("overwrite").parquet(readings_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    from kerbside.plans.checkpoints import remove_scratch, scratch_path
+
+    staged = scratch_path(spark, "ingest-outcomes")
+    readings.landing_outcomes(lines).write.parquet(staged)
+    try:
+        kept, rejected = readings.outcome_tables(spark.read.parquet(staged))
+        kept.write.mode("overwrite").parquet(readings_path)
+        rejected.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        remove_scratch(spark, staged)
 
 
 # --- command line ---------------------------------------------------------------------

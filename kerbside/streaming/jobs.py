@@ -126,9 +126,14 @@ def ingest_readings(lines: DataFrame, readings_table: str, quarantine_table: str
     """Land arriving lines as typed readings and quarantined rejects, each line exactly once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept, rejected = readings.split_rejects(batch.select("line_id", "line"))
-        _write_batch(kept, readings_table, batch_id)
-        _write_batch(rejected, quarantine_table, batch_id)
+        # Parsed once per micro-batch; a lost block is recomputed from the replayable batch.
+        outcomes = readings.landing_outcomes(batch.select("line_id", "line")).persist()
+        try:
+            kept, rejected = readings.outcome_tables(outcomes)
+            _write_batch(kept, readings_table, batch_id)
+            _write_batch(rejected, quarantine_table, batch_id)
+        finally:
+            outcomes.unpersist()
 
     return _start(lines, checkpoint, "append", write, available_now=available_now)
 
