@@ -12,6 +12,8 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kerbside.operators import arrivals
 from kerbside.plans import queries
@@ -239,3 +241,22 @@ def test_silent_days_match_python(spark, landed):
     got = arrivals.node_silent_days(df).collect()
     expected = expected_silent_days(rows)
     assert same_bag(got, expected), first_difference(got, expected)
+
+
+_TEXTS = ["", " ", "{", _line(MS0), _line(MS0, node="0200aa00bb02"), _line(MS0 + 1), '{"features":{"node_id":"0200aa00bb03"}}']
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 86_399), st.sampled_from(_TEXTS)), max_size=25))
+def test_silent_days_and_redelivery_properties(spark, landings):
+    # Generated landings: a day offset and second of day for each of a few line texts.
+    rows = [
+        (i, "f", T0 + dt.timedelta(days=d, seconds=s), line) for i, (d, s, line) in enumerate(landings)
+    ]
+    df = spark.createDataFrame(rows, "line_id bigint, file string, received_at timestamp, line string")
+    got = arrivals.node_silent_days(df).collect()
+    expected = expected_silent_days(rows)
+    assert same_bag(got, expected), first_difference(got, expected)
+    got = _utc(arrivals.redelivered_lines(df).collect())
+    expected = expected_redelivered(rows)
+    assert same_bag(got, expected), first_difference(got, expected)
