@@ -148,6 +148,27 @@ def sensor_catalog(rows: DataFrame) -> DataFrame:
     )
 
 
+RECORD_FIELDS = (
+    "timestamp", "latitude", "longitude", "geohash",
+    "node_id", "subsystem", "sensor", "parameter", "value_raw", "value_hrf", "uom",
+)
+
+
+def repeated_records(records: DataFrame) -> DataFrame:
+    """Each exported record that occurs more than once, flattened, with its number of ``copies``.
+
+    Records are compared on every field, top level and ``features``; NULLs compare equal, so
+    a record missing the same fields twice is a repeat. Each task counts its own rows per
+    record before the shuffle, so a record repeated very often moves one partial row per task.
+    """
+    flat = records.select(
+        "timestamp", "latitude", "longitude", "geohash",
+        *[F.col(f"features.{name}").alias(name) for name in RECORD_FIELDS[4:]],
+    )
+    counted = flat.groupBy(*RECORD_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") > 1)
+
+
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Per parameter and UTC calendar day of ``ts``: count, min, max and mean of usable values."""
     dated = readings.where(F.col("ts").isNotNull()).withColumn("day", utc_day(F.col("ts")))

@@ -125,6 +125,10 @@ def node_parameter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.value_stats(rows, ["node_id", "parameter"])
 
 
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.repeated_records(table(spark, data_dir, "sensor_records"))
+
+
 def sensor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = readings.records_to_sensor_readings(table(spark, data_dir, "sensor_records"))
     return agg.sensor_catalog(rows)

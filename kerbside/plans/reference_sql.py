@@ -274,6 +274,17 @@ SELECT parameter, subsystem, sensor, uom, count(*) AS n_records,
 FROM r WHERE parameter IS NOT NULL GROUP BY parameter, subsystem, sensor, uom
 """
 
+# Exported records occurring more than once, compared on every field.
+REPEATED_RECORDS_SQL = """
+SELECT timestamp, latitude, longitude, geohash,
+       features.node_id AS node_id, features.subsystem AS subsystem, features.sensor AS sensor,
+       features.parameter AS parameter, features.value_raw AS value_raw,
+       features.value_hrf AS value_hrf, features.uom AS uom, count(*) AS copies
+FROM sensor_records
+GROUP BY ALL
+HAVING count(*) > 1
+"""
+
 REFERENCE_SQL = {
     "records_to_readings": RECORDS_TO_READINGS_SQL,
     "parameter_counts": PARAMETER_COUNTS_SQL,
@@ -310,4 +321,5 @@ REFERENCE_SQL = {
     "document_word_counts": DOCUMENT_WORD_COUNTS_SQL,
     "redelivered_lines": REDELIVERED_LINES_SQL,
     "sensor_catalog": SENSOR_CATALOG_SQL,
+    "repeated_records": REPEATED_RECORDS_SQL,
 }
