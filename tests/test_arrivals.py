@@ -170,9 +170,11 @@ def test_clock_faults_match_python(spark, landed):
     assert sum(r["n_faults"] for r in got) > 0
 
 
-def test_redelivered_match_python(spark, landed):
+@pytest.mark.parametrize("max_broadcast_hashes", [arrivals.BROADCAST_HASH_LIMIT, 0])
+def test_redelivered_match_python(spark, landed, max_broadcast_hashes):
+    # With no hashes allowed to be broadcast, every line is grouped by its text in one shuffle.
     df, rows = landed
-    got = _utc(arrivals.redelivered_lines(df).collect())
+    got = _utc(arrivals.redelivered_lines(df, max_broadcast_hashes).collect())
     expected = expected_redelivered(rows)
     assert same_bag(got, expected), first_difference(got, expected)
 
