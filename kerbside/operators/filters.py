@@ -73,18 +73,32 @@ def filter_out_of_range(readings: DataFrame, low: float | str, high: float | str
     return readings.where(out_of_range(F.col("value"), check_bound(low), check_bound(high)))
 
 
-def outlier_report(readings: DataFrame, parameter: str, low: float | str, high: float | str) -> DataFrame:
+def outlier_report(
+    readings: DataFrame, parameter: str, low: float | str, high: float | str, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every out-of-range reading of ``parameter`` with the node and place that produced it.
 
     The bounds are the user's, never estimated. Repeated readings stay repeated and there is
-    no time filter. ``node_id`` is empty when NULL.
+    no time filter. ``node_id`` is empty when NULL. ``keep`` columns lead the result.
     """
     lo, hi = check_bound(low), check_bound(high)
     hits = filter_parameter(readings, parameter).where(out_of_range(F.col("value"), lo, hi))
     return hits.select(
+        *keep,
         F.coalesce(F.col("node_id"), F.lit("")).alias("node_id"),
         "latitude",
         "longitude",
         "geohash",
         "value",
     )
+
+
+def labelled_outlier_report(
+    readings: DataFrame, parameter: str, low: float | str, high: float | str, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``keep`` columns, ``label`` (``node,(latitude,longitude),geohash``) and ``value`` of each outlier."""
+    from kerbside.functions.labels import location_label
+
+    report = outlier_report(readings, parameter, low, high, keep)
+    label = location_label(F.col("node_id"), F.col("latitude"), F.col("longitude"), F.col("geohash"))
+    return report.select(*keep, label.alias("label"), "value")

@@ -162,6 +162,16 @@ def reason_counts(reasons: DataFrame) -> DataFrame:
     return reasons.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
+def line_outcome_counts(lines: DataFrame, require: tuple[str, ...] = ("parameter", "ts", "value")) -> DataFrame:
+    """``(reason, n)`` over raw lines: each first reject reason that occurs, and ``kept`` for usable lines.
+
+    The counts add up to the number of lines.
+    """
+    parsed = parse_records(lines.select("line")).select(reject_reason(require).alias("reason"))
+    outcome = parsed.select(F.coalesce(F.col("reason"), F.lit("kept")).alias("reason"))
+    return outcome.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def feature_entries(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per distinct key of each line's ``features`` object: ``feature``, ``feature_value``.
 

@@ -169,8 +169,7 @@ def outlier_report(spark: SparkSession, data_dir: str, parameter: str = PARAMETE
 
 
 def location_labels(spark: SparkSession, data_dir: str, parameter: str = PARAMETER, low: float = LOW, high: float = HIGH) -> DataFrame:
-    report = outlier_report(spark, data_dir, parameter, low, high)
-    return report.select(location_label(F.col("node_id"), F.col("latitude"), F.col("longitude"), F.col("geohash")).alias("label"), "value")
+    return filters.labelled_outlier_report(_records_of(spark, data_dir, parameter), parameter, low, high)
 
 
 def outlier_report_date_range(spark: SparkSession, data_dir: str, parameter: str = PARAMETER, low: float = LOW,
