@@ -52,14 +52,25 @@ def last_value(entries: Column, key: str | Column) -> Column:
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
+def has_repeated_key(entries: Column) -> Column:
+    """True when some key occurs twice among ``entries``; plain array functions, no lambdas."""
+    keys = entries["key"]
+    return F.size(F.array_distinct(keys)) < F.size(keys)
+
+
 def dedupe_entries(entries: Column) -> Column:
-    """Entries with each key listed once, keeping the last value given for it."""
+    """Entries with each key listed once, keeping the last value given for it.
+
+    Repeated keys are rare, so the pairwise comparison (lambda functions, which Spark
+    evaluates without generated code) runs only for entries that have one.
+    """
     indexed = F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), e["value"].alias("value"), i.alias("i")))
     kept = F.filter(
         indexed,
         lambda e: ~F.exists(indexed, lambda o: (o["key"] == e["key"]) & (o["i"] > e["i"])),
     )
-    return F.transform(kept, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    deduped = F.transform(kept, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    return F.when(has_repeated_key(entries), deduped).otherwise(entries)
 
 
 def as_written(value: Column, line: Column, key: str | Column) -> Column:

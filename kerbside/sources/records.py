@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.json_fields import as_written, last_value, parse_objects, single_object
+from kerbside.functions.json_fields import as_written, has_repeated_key, last_value, parse_objects, single_object
 
 TOP_LEAVES = ("timestamp", "latitude", "longitude", "geohash")
 FEATURE_LEAVES = ("parameter", "node_id", "value_hrf")
@@ -70,8 +70,11 @@ def parse_records(
         leaves[name] = F.when(good, F.col(f"_top.{name}"))
     if keep_entries:
         entries = F.map_entries(F.col("_features"))
+        repeated = has_repeated_key(entries)
         for name in FEATURE_LEAVES:
-            leaves[name] = F.when(good, last_value(entries, name))
+            # A plain map lookup unless a key repeats, when the last value given wins.
+            value = F.when(repeated, last_value(entries, name)).otherwise(F.col("_features")[name])
+            leaves[name] = F.when(good, value)
         leaves["feature_entries"] = F.when(good, entries)
     else:
         for name in FEATURE_LEAVES:
