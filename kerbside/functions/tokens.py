@@ -18,4 +18,4 @@ DELIMITERS = "[;\"'. \\t\\r\\n‘“]+"
 
 def words(text: Column) -> Column:
     """Array of the words of ``text`` in order; empty for blank text, NULL for NULL."""
-    return F.filter(F.split(text, DELIMITERS), lambda w: w != F.lit(""))
+    return F.array_remove(F.split(text, DELIMITERS), F.lit(""))
