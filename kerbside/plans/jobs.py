@@ -102,26 +102,39 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> No
     sinks.write_tab_text(rows.orderBy("word"), output_path, "word", F.col("n"))
 
 
-def ingest_readings(spark: SparkSession, lines: DataFrame, readings_path: str, quarantine_path: str) -> None:
+def ingest_readings(spark: SparkSession, lines: DataFrame, readings_path: str, quarantine_path: str) -> int:
     """Land ``(line_id, line)`` rows as a typed readings table and a quarantine table.
 
-    Every line lands in exactly one of the two. Both tables are replaced on a re-run, so
-    running the job twice on the same input gives the same tables, not doubled ones.
+    Every line lands in exactly one of the two. Each run writes both tables as a new version
+    (``<path>/version=<n>``) and returns its number; :func:`read_ingested` reads the newest
+    version both tables completed, so a re-run on the same input replaces the tables rather
+    than doubling them, and nothing already written is deleted.
 
     The lines are parsed once: the typed outcome of every line (raw text kept only for the
     rejects) is written to a scratch table under ``spark.checkpoint.dir``, both tables are
-    written from it, and the scratch table is then removed.
+    written from it, and the scratch table, made by this run, is then removed.
     """
     from kerbside.plans.checkpoints import remove_scratch, scratch_path
+    from kerbside.sources.folders import next_version, version_path
 
+    version = next_version(spark, readings_path, quarantine_path)
     staged = scratch_path(spark, "ingest-outcomes")
     readings.landing_outcomes(lines).write.parquet(staged)
     try:
         kept, rejected = readings.outcome_tables(spark.read.parquet(staged))
-        kept.write.mode("overwrite").parquet(readings_path)
-        rejected.write.mode("overwrite").parquet(quarantine_path)
+        kept.write.parquet(version_path(readings_path, version))
+        rejected.write.parquet(version_path(quarantine_path, version))
     finally:
         remove_scratch(spark, staged)
+    return version
+
+
+def read_ingested(spark: SparkSession, readings_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """The readings and quarantine tables of the newest complete :func:`ingest_readings` run."""
+    from kerbside.sources.folders import read_latest
+
+    kept, rejected = read_latest(spark, readings_path, quarantine_path)
+    return kept, rejected
 
 
 # --- command line ---------------------------------------------------------------------

@@ -269,7 +269,8 @@ def ingest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = scratch_path(spark, "ingest")
     jobs.ingest_readings(spark, landed_lines(spark, data_dir), f"{out}/readings", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/readings")
+    kept, _ = jobs.read_ingested(spark, f"{out}/readings", f"{out}/quarantine")
+    return kept
 
 
 def parameter_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

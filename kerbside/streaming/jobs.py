@@ -2,11 +2,14 @@
 
 Every job reads a stream of landed rows (``line_id``, ``received_at``, ``line`` for sensor
 lines; ``line_id``, ``line`` for corpus lines), keeps its progress in a checkpoint folder,
-and writes so that a restarted query neither loses nor repeats a row:
+and writes so that a restarted query neither loses nor repeats a row, without deleting
+anything:
 
 * Keyed results (counts, running aggregates) run in update mode. Each micro-batch writes
-  the keys it changed to ``<table>/batch_id=<n>``, replacing that folder if the batch is
-  re-run after a failure. :func:`current_rows` reads the newest row of every key.
+  the keys it changed under ``<table>/batch_id=<n>``, one folder per attempt; a batch re-run
+  after a failure skips the write when an earlier attempt completed, and readers take one
+  completed attempt per batch (:mod:`kerbside.sources.folders`). :func:`current_rows` reads
+  the newest row of every key.
 * Appended results (ingest, alerts) are written per micro-batch the same way, or through
   Spark's file sink, whose commit log makes them exactly-once.
 """
@@ -24,6 +27,7 @@ from kerbside.functions.dates import utc_day
 from kerbside.functions.numbers import usable_value
 from kerbside.operators import aggregates as agg
 from kerbside.operators import filters, readings, words
+from kerbside.sources import folders
 from kerbside.streaming import day_state
 
 
@@ -41,7 +45,7 @@ def table_stream(spark: SparkSession, folder: str, schema: StructType, file_glob
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    folders.write_batch_once(df, path, batch_id)
 
 
 def upsert_by_batch(path: str):
@@ -55,7 +59,7 @@ def upsert_by_batch(path: str):
 
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row of every key written by :func:`upsert_by_batch`."""
-    log = spark.read.parquet(path)
+    log = folders.read_batches(spark, path)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
@@ -63,7 +67,7 @@ def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:
     """Every row appended per micro-batch under ``path``, without the batch id."""
-    return spark.read.parquet(path).drop("batch_id")
+    return folders.read_batches(spark, path).drop("batch_id")
 
 
 def _start(stream: DataFrame, checkpoint: str, mode: str, writer=None, path: str | None = None,

@@ -111,9 +111,26 @@ def test_existing_output_folder_fails(spark, scratch_dir):
 
 def test_ingest_rerun_replaces_tables(spark, scratch_dir):
     lines = spark.createDataFrame([(i + 1, t) for i, t in enumerate(DIRTY_LINES)], "line_id long, line string")
-    for _ in range(2):
-        jobs.ingest_readings(spark, lines, f"{scratch_dir}/readings", f"{scratch_dir}/quarantine")
-    kept = spark.read.parquet(f"{scratch_dir}/readings")
-    quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
+    paths = f"{scratch_dir}/readings", f"{scratch_dir}/quarantine"
+    versions = [jobs.ingest_readings(spark, lines, *paths) for _ in range(2)]
+    assert versions == [1, 2]
+    kept, quarantined = jobs.read_ingested(spark, *paths)
     assert kept.count() == 3 and quarantined.count() == 12
     assert set(quarantined.columns) == {"line_id", "line", "reason"}
+    # The earlier run's tables are still there: a re-run replaces them without deleting.
+    assert os.path.exists(f"{scratch_dir}/readings/version=0000000001/_SUCCESS")
+    # A run on other input replaces what readers see.
+    jobs.ingest_readings(spark, lines.limit(0), *paths)
+    kept, quarantined = jobs.read_ingested(spark, *paths)
+    assert kept.count() == 0 and quarantined.count() == 0
+
+
+def test_ingest_reads_the_newest_version_both_tables_completed(spark, scratch_dir):
+    lines = spark.createDataFrame([(i + 1, t) for i, t in enumerate(DIRTY_LINES)], "line_id long, line string")
+    paths = f"{scratch_dir}/readings", f"{scratch_dir}/quarantine"
+    jobs.ingest_readings(spark, lines, *paths)
+    # A later run that stopped after writing only part of its readings table.
+    os.makedirs(f"{scratch_dir}/readings/version=0000000002")
+    kept, quarantined = jobs.read_ingested(spark, *paths)
+    assert kept.count() == 3 and quarantined.count() == 12
+    assert jobs.ingest_readings(spark, lines, *paths) == 3

@@ -214,3 +214,22 @@ def test_word_counts_stream_equals_batch(spark, scratch_dir, data_root):
     got = jobs.current_rows(spark, table, ["word"]).select("word", "n").collect()
     expected = words.word_counts(spark.read.parquet(src)).collect()
     assert same_bag(got, expected)
+
+
+def test_batch_writes_skip_completed_attempts_and_ignore_incomplete_ones(spark, scratch_dir):
+    from kerbside.sources import folders
+
+    table = f"{scratch_dir}/table"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    folders.write_batch_once(rows, table, 0)
+    # A re-run of batch 0 with other rows is skipped: the first attempt completed.
+    folders.write_batch_once(rows.limit(1), table, 0)
+    # An attempt of batch 1 that stopped before completing holds stray files.
+    os.makedirs(f"{table}/batch_id=1/attempt=stopped")
+    rows.limit(1).write.parquet(f"{scratch_dir}/stray")
+    for f in glob.glob(f"{scratch_dir}/stray/*.parquet"):
+        os.link(f, f"{table}/batch_id=1/attempt=stopped/{os.path.basename(f)}")
+    folders.write_batch_once(rows.limit(1).selectExpr("'c' AS k", "3L AS n"), table, 1)
+    got = sorted(tuple(r) for r in jobs.appended_rows(spark, table).collect())
+    assert got == [("a", 1), ("b", 2), ("c", 3)]
+    assert len(glob.glob(f"{table}/batch_id=0/attempt=*")) == 1
