@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from kerbside.functions.dates import utc_day
 from kerbside.operators.readings import typed_readings
 from kerbside.plans.checkpoints import ensure_checkpoint_dir
-from kerbside.sources.records import parse_records
 
 # An epoch-millisecond stamp below this lies before 1973-03-03: a clock writing seconds.
 SECONDS_STAMP_LIMIT = 100_000_000_000
@@ -30,11 +29,21 @@ def arrival_lags(lines: DataFrame) -> DataFrame:
     timestamp; ``lag_seconds`` is arrival minus reading time, negative for a reading that
     landed before its own timestamp. Each landed copy of a redelivered line counts.
     """
-    typed = typed_readings(lines.select("line_id", "file", "received_at", "line"), keep=("line_id", "file", "received_at"))
+    lags = lags_of(landed_readings(lines, keep=("line_id", "file", "received_at")))
+    return lags.select("line_id", "file", "received_at", "ts", "parameter", "node_id", "lag_seconds")
+
+
+def landed_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "received_at")) -> DataFrame:
+    """Typed readings of the landed lines that are JSON objects, keeping ``keep`` columns."""
+    return typed_readings(lines.select(*dict.fromkeys((*keep, "line"))), keep=keep)
+
+
+def lags_of(typed: DataFrame) -> DataFrame:
+    """Timed readings (parameter and timestamp present) of typed landed readings, with ``lag_seconds``."""
     timed = typed.where(F.col("parameter").isNotNull() & F.col("ts").isNotNull())
     # In doubles: a stamp near the edge of the representable range must not overflow.
     lag = (F.unix_micros(F.col("received_at")).cast("double") - F.unix_micros(F.col("ts")).cast("double")) / F.lit(1_000_000.0)
-    return timed.select("line_id", "file", "received_at", "ts", "parameter", "node_id", lag.alias("lag_seconds"))
+    return timed.withColumn("lag_seconds", lag)
 
 
 def arrival_lag_summary(
@@ -49,7 +58,14 @@ def arrival_lag_summary(
     accuracy`` of the true rank in its group) and the exact ``min_lag_seconds`` and
     ``max_lag_seconds``.
     """
-    lagged = arrival_lags(lines).withColumn("day", utc_day(F.col("ts")))
+    return lag_summary(arrival_lags(lines), late_seconds, lateness_seconds, accuracy)
+
+
+def lag_summary(
+    lags: DataFrame, late_seconds: float = 3_600.0, lateness_seconds: float = 86_400.0, accuracy: int = 10_000
+) -> DataFrame:
+    """:func:`arrival_lag_summary` over rows of :func:`lags_of`."""
+    lagged = lags.withColumn("day", utc_day(F.col("ts")))
     lag = F.col("lag_seconds")
     quantiles = F.percentile_approx(lag, [0.5, 0.95], accuracy)
     grouped = lagged.groupBy("parameter", "day").agg(
@@ -134,7 +150,14 @@ def node_clock_faults(
     is the largest lead of a stamp over arrival (NULL when no stamp leads). Nodes without
     faults are listed with zeros, so shares compare across nodes.
     """
-    lagged = arrival_lags(lines).where(F.col("node_id").isNotNull())
+    return clock_faults(arrival_lags(lines), ahead_seconds, seconds_window, far_past_seconds)
+
+
+def clock_faults(
+    lags: DataFrame, ahead_seconds: float = 60.0, seconds_window: float = 86_400.0, far_past_seconds: float = 30 * 86_400.0
+) -> DataFrame:
+    """:func:`node_clock_faults` over rows of :func:`lags_of`."""
+    lagged = lags.where(F.col("node_id").isNotNull())
     stamp = F.unix_millis(F.col("ts"))
     arrived = F.unix_millis(F.col("received_at")).cast("double")
     as_seconds = (stamp >= 0) & (stamp < F.lit(SECONDS_STAMP_LIMIT)) & (
@@ -182,8 +205,12 @@ def node_silent_days(lines: DataFrame) -> DataFrame:
     The lines are reduced to distinct (node, day) pairs before the shuffle; gaps are then
     found per node over at most one row per day, however many lines a node sends.
     """
-    parsed = parse_records(lines.select("received_at", "line")).where(~F.col("malformed"))
-    days = parsed.where(F.col("node_id").isNotNull()).select(
+    return silent_days(landed_readings(lines, keep=("received_at",)))
+
+
+def silent_days(typed: DataFrame) -> DataFrame:
+    """:func:`node_silent_days` over typed landed readings (one row per JSON-object line)."""
+    days = typed.where(F.col("node_id").isNotNull()).select(
         "node_id", utc_day(F.col("received_at")).alias("day")
     ).distinct()
     previous = F.lag("day").over(Window.partitionBy("node_id").orderBy("day"))

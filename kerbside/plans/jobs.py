@@ -11,6 +11,7 @@ folder, skips unusable lines without failing, and writes text to a new output fo
     python -m kerbside.plans.jobs outlier-report IN PARAMETER LOW HIGH OUT
     python -m kerbside.plans.jobs word-count IN OUT
     python -m kerbside.plans.jobs ingest-readings LINES_TABLE READINGS_OUT QUARANTINE_OUT
+    python -m kerbside.plans.jobs landing-health LINES_TABLE OUT
 """
 
 from __future__ import annotations
@@ -137,6 +138,41 @@ def read_ingested(spark: SparkSession, readings_path: str, quarantine_path: str)
     return kept, rejected
 
 
+LANDING_REPORTS = ("arrival_lag_summary", "node_clock_faults", "node_silent_days", "redelivered_lines")
+
+
+def landing_health(spark: SparkSession, lines: DataFrame, output_path: str) -> None:
+    """Write the landing reports of a landed-lines table as Parquet folders under ``output_path``.
+
+    Reports: arrival lag per parameter and day, clock faults and silent days per node, and
+    redelivered lines. The lines are parsed once into a scratch table of typed readings under
+    ``spark.checkpoint.dir``, which the three reading-based reports share and which is removed
+    when they are written; redelivered lines compare the raw texts. Fails if a report folder
+    exists.
+    """
+    from kerbside.operators import arrivals
+    from kerbside.plans.checkpoints import remove_scratch, scratch_path
+
+    from kerbside.sources.folders import exists
+
+    out = output_path.rstrip("/")
+    taken = [name for name in LANDING_REPORTS if exists(spark, f"{out}/{name}")]
+    if taken:
+        raise FileExistsError(f"report folders already exist under {out}: {', '.join(taken)}")
+    staged = scratch_path(spark, "landing-readings")
+    typed = arrivals.landed_readings(lines, keep=("line_id", "received_at"))
+    typed.select("line_id", "received_at", "ts", "parameter", "node_id").write.parquet(staged)
+    try:
+        readings_once = spark.read.parquet(staged)
+        lags = arrivals.lags_of(readings_once)
+        arrivals.lag_summary(lags).write.parquet(f"{out}/arrival_lag_summary")
+        arrivals.clock_faults(lags).write.parquet(f"{out}/node_clock_faults")
+        arrivals.silent_days(readings_once).write.parquet(f"{out}/node_silent_days")
+    finally:
+        remove_scratch(spark, staged)
+    arrivals.redelivered_lines(lines).write.parquet(f"{out}/redelivered_lines")
+
+
 # --- command line ---------------------------------------------------------------------
 
 def _parser() -> argparse.ArgumentParser:
@@ -157,6 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("ingest-readings")
     for a in ("input", "readings", "quarantine"):
         s.add_argument(a)
+    s = sub.add_parser("landing-health")
+    for a in ("input", "output"):
+        s.add_argument(a)
     return p
 
 
@@ -176,6 +215,8 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         run_outlier_report(spark, args.input, args.parameter, args.low, args.high, args.output)
     elif args.job == "ingest-readings":
         ingest_readings(spark, spark.read.parquet(args.input), args.readings, args.quarantine)
+    elif args.job == "landing-health":
+        landing_health(spark, spark.read.parquet(args.input), args.output)
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:

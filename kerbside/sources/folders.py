@@ -34,6 +34,12 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return [] if statuses is None else [s.getPath().toString() for s in statuses]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching the glob ``pattern`` that hold a ``_SUCCESS`` marker, sorted."""
     return sorted(marker.rsplit("/", 1)[0] for marker in _glob(spark, f"{pattern.rstrip('/')}/_SUCCESS"))

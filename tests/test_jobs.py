@@ -9,6 +9,7 @@ import os
 import pytest
 
 from kerbside.plans import jobs
+from tests.conftest import same_bag
 from tests.fixtures import CLEAN_LINES, DIRTY_LINES, TEXT_LINES
 
 
@@ -134,3 +135,23 @@ def test_ingest_reads_the_newest_version_both_tables_completed(spark, scratch_di
     kept, quarantined = jobs.read_ingested(spark, *paths)
     assert kept.count() == 3 and quarantined.count() == 12
     assert jobs.ingest_readings(spark, lines, *paths) == 3
+
+
+def test_landing_health_writes_each_report_like_its_query(spark, scratch_dir, sf001):
+    from kerbside.operators import arrivals
+    from kerbside.plans import queries
+
+    lines = spark.read.parquet(f"{sf001}/sensor_lines.parquet")
+    assert jobs.main(["landing-health", f"{sf001}/sensor_lines.parquet", f"{scratch_dir}/health"], spark) == 0
+    expected = {
+        "arrival_lag_summary": arrivals.arrival_lag_summary(lines),
+        "node_clock_faults": arrivals.node_clock_faults(lines),
+        "node_silent_days": arrivals.node_silent_days(lines),
+        "redelivered_lines": queries.redelivered_lines(spark, sf001),
+    }
+    for name in jobs.LANDING_REPORTS:
+        got = spark.read.parquet(f"{scratch_dir}/health/{name}")
+        assert got.columns == expected[name].columns
+        assert same_bag(got.collect(), expected[name].collect()), name
+    # The staged readings are gone; a second run into the same folder fails.
+    assert jobs.main(["landing-health", f"{sf001}/sensor_lines.parquet", f"{scratch_dir}/health"], spark) == 1
