@@ -34,14 +34,20 @@ from kerbside.streaming import day_state
 # --- sources and sinks ----------------------------------------------------------------
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` (optionally only names matching ``file_glob``)."""
+                 max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder`` (optionally only names matching ``file_glob``).
+
+    With ``spread_to``, each micro-batch's rows are dealt out round-robin over that many
+    partitions before any parsing: for landings of a few large files, whose splits would
+    leave most cores idle. A busy landing folder gives enough splits and needs no spread.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

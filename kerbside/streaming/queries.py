@@ -19,8 +19,9 @@ CORPUS_LINES = "corpus_lines.parquet"
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table's file as a stream, spread over the cluster's cores: one file gives few splits."""
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}").schema
-    return jobs.table_stream(spark, data_dir, schema, file_glob=name)
+    return jobs.table_stream(spark, data_dir, schema, file_glob=name, spread_to=spark.sparkContext.defaultParallelism)
 
 
 def _run(query) -> None:
