@@ -1,4 +1,4 @@
-"""Per-(parameter, day) state for the daily summary stream.
+"""Per-(parameter, day, salt) state for the daily summary stream.
 
 This module is shipped to the Python workers by value (see :mod:`kerbside.streaming.jobs`),
 so it imports only pandas and the standard library.
@@ -10,51 +10,55 @@ import datetime as _dt
 
 import pandas as pd
 
-OUTPUT_COLUMNS = ("parameter", "day", "n", "min_value", "max_value", "avg_value")
+OUTPUT_COLUMNS = ("parameter", "day", "salt", "n", "min_value", "max_value", "sum_value")
 
 
 def close_day(key, chunks, state):
-    """Fold a (parameter, day) group's arriving values into its state; emit it once the day closes.
+    """Fold a (parameter, day, salt) group's arriving values into its state; emit it once the day closes.
 
-    The state holds count, min, max and sum. The timeout is set to the day's closing
-    instant, so the group is emitted exactly once, when the arrival watermark passes it.
+    A day's readings are split over several salts so no task gets all of a busy day; each
+    salt emits its partial count, min, max and sum, which readers merge. The state holds
+    count, min, max and sum, and the timeout is set to the day's closing instant, so the
+    group is emitted exactly once, when the arrival watermark passes it.
 
     Lines normally land in arrival order, so a day's values arrive before the watermark
-    passes its close. When landing is out of order by more than the watermark's slack:
-
-    * values for a day whose state is still open but whose close the watermark has already
-      passed are folded in and the day is emitted at once;
-    * values for a day with no state whose close the watermark has passed are dropped as
-      late: the day was emitted already and is never emitted twice.
+    passes its close. Values that land after the watermark has passed their day's close
+    (landing out of order by more than the watermark's slack) are dropped as late, whatever
+    salt they fall in; a group still holding state for that day is emitted at once without
+    them, and no day is emitted twice.
     """
-    parameter, day = key
+    parameter, day, salt = key
     if state.hasTimedOut:
         n, lo, hi, total = state.get
         state.remove()
-        yield _row(parameter, day, n, lo, hi, total)
+        yield _row(parameter, day, salt, n, lo, hi, total)
+        return
+    chunks = iter(chunks)
+    first = next(chunks)
+    closes_after = int(first["closes_at_ms"].iloc[0])
+    if closes_after < state.getCurrentWatermarkMs():
+        for _ in chunks:
+            pass
+        if state.exists:
+            n, lo, hi, total = state.get
+            state.remove()
+            yield _row(parameter, day, salt, n, lo, hi, total)
         return
-    had_state = state.exists
-    n, lo, hi, total = state.get if had_state else (0, float("inf"), float("-inf"), 0.0)
-    closes_after = 0
-    for pdf in chunks:
+    n, lo, hi, total = state.get if state.exists else (0, float("inf"), float("-inf"), 0.0)
+    for pdf in (first, *chunks):
         v = pdf["value"]
         n += len(v)
         lo = min(lo, float(v.min()))
         hi = max(hi, float(v.max()))
         total += float(v.sum())
-        closes_after = int(pdf["closes_at_ms"].iloc[0])
-    if closes_after >= state.getCurrentWatermarkMs():
-        state.update((n, lo, hi, total))
-        state.setTimeoutTimestamp(closes_after)
-    elif had_state:
-        state.remove()
-        yield _row(parameter, day, n, lo, hi, total)
+    state.update((n, lo, hi, total))
+    state.setTimeoutTimestamp(closes_after)
 
 
-def _row(parameter, day, n, lo, hi, total) -> pd.DataFrame:
+def _row(parameter, day, salt, n, lo, hi, total) -> pd.DataFrame:
     return pd.DataFrame({
-        "parameter": [parameter], "day": [day], "n": [n], "min_value": [lo],
-        "max_value": [hi], "avg_value": [total / n],
+        "parameter": [parameter], "day": [day], "salt": [salt], "n": [n], "min_value": [lo],
+        "max_value": [hi], "sum_value": [total],
     })
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from kerbside.functions.dates import utc_day
 from kerbside.functions.numbers import usable_value
@@ -161,13 +161,15 @@ def outlier_alerts(lines: DataFrame, path: str, checkpoint: str, parameter: str,
     return _start(alerts, checkpoint, "append", path=path, available_now=available_now)
 
 
-DAILY_SCHEMA = StructType([
+# One partial row per (parameter, day, salt); :func:`daily_rows` merges the salts.
+DAILY_PARTIAL_SCHEMA = StructType([
     StructField("parameter", StringType()),
     StructField("day", DateType()),
+    StructField("salt", IntegerType()),
     StructField("n", LongType()),
     StructField("min_value", DoubleType()),
     StructField("max_value", DoubleType()),
-    StructField("avg_value", DoubleType()),
+    StructField("sum_value", DoubleType()),
 ])
 _DAILY_STATE = StructType([
     StructField("n", LongType()),
@@ -182,31 +184,51 @@ cloudpickle.register_pickle_by_value(day_state)
 
 
 def daily_parameter_summary(lines: DataFrame, path: str, checkpoint: str, lateness_days: int = 1,
-                            available_now: bool = True, arrival_slack: str = "0 seconds") -> StreamingQuery:
+                            available_now: bool = True, arrival_slack: str = "0 seconds",
+                            salts: int | None = None) -> StreamingQuery:
     """Daily per-parameter count, min, max and mean; a day closes ``lateness_days`` after it ends.
 
     A reading counts only if it arrived before 00:00 UTC ``lateness_days + 1`` days after its
-    own day. The arrival-time watermark closes each day, which is then appended once.
+    own day. The arrival-time watermark closes each day, which is then appended once; read
+    the result with :func:`daily_rows`.
+
+    A busy parameter can hold a large share of every micro-batch, so each day's readings are
+    spread over ``salts`` groups (by a hash of the line, the same on a replay; by default the
+    cluster's parallelism). Each group keeps and emits a partial count, min, max and sum,
+    and :func:`daily_rows` merges them into one row per parameter and day.
 
     Lines are expected in arrival order. Where landing files can interleave, ``arrival_slack``
     (such as ``"10 minutes"``) holds the watermark that far behind the latest arrival, so a
     day is not emitted while a line that arrived before its close may still land in a later
-    micro-batch; each day is then emitted that much later. A line landing out of order by
-    more than the slack, after its day was emitted, is dropped as late.
+    micro-batch; each day is then emitted that much later. A line landing after the
+    watermark has passed its day's close (out of order by more than the slack) is dropped as
+    late.
     """
     # Every landed line moves arrival time forward, including late and unusable ones.
-    arrivals = lines.select("received_at", "line").withWatermark("received_at", arrival_slack)
-    rows = readings.typed_readings(arrivals, keep=("received_at",))
+    n_salts = salts or lines.sparkSession.sparkContext.defaultParallelism
+    salt = F.pmod(F.xxhash64("line"), F.lit(n_salts)).cast("int")
+    arrivals = lines.select("received_at", "line", salt.alias("salt")).withWatermark("received_at", arrival_slack)
+    rows = readings.typed_readings(arrivals, keep=("received_at", "salt"))
     usable = rows.where(F.col("parameter").isNotNull() & F.col("ts").isNotNull() & usable_value(F.col("value")))
     dated = usable.withColumn("day", utc_day(F.col("ts")))
     closes = F.timestamp_micros(
         (F.unix_date(F.col("day")).cast("bigint") + F.lit(lateness_days + 1)) * F.lit(_MS_PER_DAY * 1000)
     )
     on_time = dated.where(F.col("received_at") < closes).select(
-        "received_at", "parameter", "day", "value", F.unix_millis(closes).alias("closes_at_ms")
+        "received_at", "parameter", "day", "salt", "value", F.unix_millis(closes).alias("closes_at_ms")
     )
-    summary = (
-        on_time.groupBy("parameter", "day")
-        .applyInPandasWithState(day_state.close_day, DAILY_SCHEMA, _DAILY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    summary = on_time.groupBy("parameter", "day", "salt").applyInPandasWithState(
+        day_state.close_day, DAILY_PARTIAL_SCHEMA, _DAILY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return _start(summary, checkpoint, "append", path=path, available_now=available_now)
+
+
+def daily_rows(spark: SparkSession, path: str) -> DataFrame:
+    """``(parameter, day, n, min_value, max_value, avg_value)`` from :func:`daily_parameter_summary` output."""
+    partials = spark.read.parquet(path)
+    return partials.groupBy("parameter", "day").agg(
+        F.sum("n").alias("n"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        (F.sum("sum_value") / F.sum("n")).alias("avg_value"),
+    )

@@ -82,4 +82,4 @@ def streaming_outlier_alerts(spark: SparkSession, data_dir: str, parameter: str
 def streaming_daily_parameter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-daily")
     _run(jobs.daily_parameter_summary(_stream(spark, data_dir, SENSOR_LINES), f"{out}/summary", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/summary")
+    return jobs.daily_rows(spark, f"{out}/summary")

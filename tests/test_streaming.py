@@ -32,10 +32,18 @@ def landed(data_root):
 
 
 def land(folder: str, chunks) -> None:
+    """Write each chunk as the next file; modification times rise a second per file.
+
+    The file stream takes files in modification-time order, so files written within the same
+    millisecond would otherwise be read in any order.
+    """
     os.makedirs(folder, exist_ok=True)
     start = len(glob.glob(f"{folder}/*.parquet"))
     for i, chunk in enumerate(chunks):
-        pq.write_table(chunk, f"{folder}/part-{start + i:04d}.parquet")
+        path = f"{folder}/part-{start + i:04d}.parquet"
+        pq.write_table(chunk, path)
+        stamp = 1_700_000_000 + start + i
+        os.utime(path, (stamp, stamp))
 
 
 def stream(spark, folder, schema):
@@ -110,7 +118,7 @@ def test_daily_summary_closes_days_after_one_day_of_lateness(spark, scratch_dir,
     jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt).awaitTermination()
     land(src, landed[3:])
     jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt).awaitTermination()
-    got = spark.read.parquet(out).collect()
+    got = jobs.daily_rows(spark, out).collect()
     typed = readings.typed_readings(batch_lines(spark, src).select("received_at", "line"), keep=("received_at",))
     dated = typed.where(F.col("ts").isNotNull()).withColumn("day", utc_day(F.col("ts")))
     on_time = dated.where(F.col("received_at") < F.to_utc_timestamp(F.date_add("day", 2).cast("timestamp_ntz").cast("string"), "UTC"))
@@ -137,7 +145,7 @@ def test_daily_summary_with_slack_counts_a_line_landing_behind_later_ones(spark,
     land(src, [first, second] + landed[2:])
     schema = batch_lines(spark, src).schema
     jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt, arrival_slack="2 days").awaitTermination()
-    got = spark.read.parquet(out).collect()
+    got = jobs.daily_rows(spark, out).collect()
     lines = batch_lines(spark, src)
     typed = readings.typed_readings(lines.select("received_at", "line"), keep=("received_at",))
     usable = typed.where(F.col("parameter").isNotNull() & F.col("ts").isNotNull() & usable_value(F.col("value")))
@@ -180,14 +188,14 @@ def test_daily_summary_line_landing_after_its_day_closed(spark, scratch_dir, dat
     b = _landing(schema, [(2, dt.datetime(2024, 1, 5, tzinfo=utc), "p", jan1 + 4 * 86_400_000, 5.0)])
     c = _landing(schema, [(3, dt.datetime(2024, 1, 2, 12, tzinfo=utc), "p", jan1 + 7_200_000, 3.0)])
 
-    # All three files in one run: Jan 1 is still open when the last line lands, and is
-    # emitted at once with both of its readings.
+    # All three files in one run: the last line lands after the watermark passed Jan 1's
+    # close, so it is dropped as late, whichever group it falls in.
     src, ckpt, out = f"{scratch_dir}/one/landing", f"{scratch_dir}/one/ckpt", f"{scratch_dir}/one/daily"
     land(src, [a, b, c])
     spark_schema = batch_lines(spark, src).schema
     jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt).awaitTermination()
-    rows = [(r["day"], r["n"], r["max_value"]) for r in spark.read.parquet(out).collect()]
-    assert rows == [(dt.date(2024, 1, 1), 2, 3.0)]
+    rows = [(r["day"], r["n"], r["max_value"]) for r in jobs.daily_rows(spark, out).collect()]
+    assert rows == [(dt.date(2024, 1, 1), 1, 1.0)]
 
     # The last file lands after a restart, when Jan 1 was already emitted: it is dropped as
     # late, and Jan 1 stays a single row.
@@ -198,7 +206,7 @@ def test_daily_summary_line_landing_after_its_day_closed(spark, scratch_dir, dat
     query = jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt)
     query.awaitTermination()
     assert query.exception() is None
-    rows = [(r["day"], r["n"], r["max_value"]) for r in spark.read.parquet(out).collect()]
+    rows = [(r["day"], r["n"], r["max_value"]) for r in jobs.daily_rows(spark, out).collect()]
     assert rows == [(dt.date(2024, 1, 1), 1, 1.0)]
 
 
