@@ -178,6 +178,8 @@ _DAILY_STATE = StructType([
     StructField("total", DoubleType()),
 ])
 _MS_PER_DAY = 86_400_000
+# Default salting of the daily summary: one salt per this many cores of the cluster.
+CORES_PER_SALT = 8
 
 # The state function runs in Python workers, which may not have this package installed.
 cloudpickle.register_pickle_by_value(day_state)
@@ -193,9 +195,11 @@ def daily_parameter_summary(lines: DataFrame, path: str, checkpoint: str, latene
     the result with :func:`daily_rows`.
 
     A busy parameter can hold a large share of every micro-batch, so each day's readings are
-    spread over ``salts`` groups (by a hash of the line, the same on a replay; by default the
-    cluster's parallelism). Each group keeps and emits a partial count, min, max and sum,
-    and :func:`daily_rows` merges them into one row per parameter and day.
+    spread over ``salts`` groups (by a hash of the line, the same on a replay). By default
+    there is one salt per eight cores of the cluster: a key holding a third of a batch then
+    splits into pieces of under three average tasks' worth, while a small cluster keeps one
+    Python call per day. Each group keeps and emits a partial count, min, max and sum, and
+    :func:`daily_rows` merges them into one row per parameter and day.
 
     Lines are expected in arrival order. Where landing files can interleave, ``arrival_slack``
     (such as ``"10 minutes"``) holds the watermark that far behind the latest arrival, so a
@@ -205,7 +209,7 @@ def daily_parameter_summary(lines: DataFrame, path: str, checkpoint: str, latene
     late.
     """
     # Every landed line moves arrival time forward, including late and unusable ones.
-    n_salts = salts or lines.sparkSession.sparkContext.defaultParallelism
+    n_salts = salts or max(1, lines.sparkSession.sparkContext.defaultParallelism // CORES_PER_SALT)
     salt = F.pmod(F.xxhash64("line"), F.lit(n_salts)).cast("int")
     arrivals = lines.select("received_at", "line", salt.alias("salt")).withWatermark("received_at", arrival_slack)
     rows = readings.typed_readings(arrivals, keep=("received_at", "salt"))

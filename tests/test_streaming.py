@@ -111,13 +111,14 @@ def test_outlier_alerts_once_per_line(spark, scratch_dir, landed):
     assert sorted(ids) == sorted(r["line_id"] for r in expected.collect())
 
 
-def test_daily_summary_closes_days_after_one_day_of_lateness(spark, scratch_dir, landed):
+@pytest.mark.parametrize("salts", [None, 5])
+def test_daily_summary_closes_days_after_one_day_of_lateness(spark, scratch_dir, landed, salts):
     src, ckpt, out = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", f"{scratch_dir}/daily"
     land(src, landed[:3])
     schema = batch_lines(spark, src).schema
-    jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt).awaitTermination()
+    jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt, salts=salts).awaitTermination()
     land(src, landed[3:])
-    jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt).awaitTermination()
+    jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt, salts=salts).awaitTermination()
     got = jobs.daily_rows(spark, out).collect()
     typed = readings.typed_readings(batch_lines(spark, src).select("received_at", "line"), keep=("received_at",))
     dated = typed.where(F.col("ts").isNotNull()).withColumn("day", utc_day(F.col("ts")))
@@ -144,7 +145,7 @@ def test_daily_summary_with_slack_counts_a_line_landing_behind_later_ones(spark,
     src, ckpt, out = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", f"{scratch_dir}/daily"
     land(src, [first, second] + landed[2:])
     schema = batch_lines(spark, src).schema
-    jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt, arrival_slack="2 days").awaitTermination()
+    jobs.daily_parameter_summary(stream(spark, src, schema), out, ckpt, arrival_slack="2 days", salts=3).awaitTermination()
     got = jobs.daily_rows(spark, out).collect()
     lines = batch_lines(spark, src)
     typed = readings.typed_readings(lines.select("received_at", "line"), keep=("received_at",))
@@ -176,7 +177,8 @@ def _landing(schema, rows):
     }).cast(schema)
 
 
-def test_daily_summary_line_landing_after_its_day_closed(spark, scratch_dir, data_root):
+@pytest.mark.parametrize("salts", [None, 4])
+def test_daily_summary_line_landing_after_its_day_closed(spark, scratch_dir, data_root, salts):
     import datetime as dt
 
     utc = dt.timezone.utc
@@ -193,7 +195,7 @@ def test_daily_summary_line_landing_after_its_day_closed(spark, scratch_dir, dat
     src, ckpt, out = f"{scratch_dir}/one/landing", f"{scratch_dir}/one/ckpt", f"{scratch_dir}/one/daily"
     land(src, [a, b, c])
     spark_schema = batch_lines(spark, src).schema
-    jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt).awaitTermination()
+    jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt, salts=salts).awaitTermination()
     rows = [(r["day"], r["n"], r["max_value"]) for r in jobs.daily_rows(spark, out).collect()]
     assert rows == [(dt.date(2024, 1, 1), 1, 1.0)]
 
@@ -201,9 +203,9 @@ def test_daily_summary_line_landing_after_its_day_closed(spark, scratch_dir, dat
     # late, and Jan 1 stays a single row.
     src, ckpt, out = f"{scratch_dir}/two/landing", f"{scratch_dir}/two/ckpt", f"{scratch_dir}/two/daily"
     land(src, [a, b])
-    jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt).awaitTermination()
+    jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt, salts=salts).awaitTermination()
     land(src, [c])
-    query = jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt)
+    query = jobs.daily_parameter_summary(stream(spark, src, spark_schema), out, ckpt, salts=salts)
     query.awaitTermination()
     assert query.exception() is None
     rows = [(r["day"], r["n"], r["max_value"]) for r in jobs.daily_rows(spark, out).collect()]
