@@ -35,7 +35,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a folder made by :func:`scratch_path` earlier in the same run."""
+    """Delete a folder made by :func:`scratch_path` earlier in the same run, and nothing else."""
+    if not path.startswith(f"{checkpoint_root(spark)}/kerbside/"):
+        raise ValueError(f"not a scratch folder of this library: {path}")
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
