@@ -38,3 +38,37 @@ def test_date_filter_reaches_the_scan(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(queries.parameter_counts(spark, sf001))
     assert "ReadSchema: struct<features:struct<parameter:string>>" in text
+
+
+def test_vocabulary_totals_scan_the_corpus_once(spark, sf001):
+    text = plan_text(queries.vocabulary_size(spark, sf001))
+    assert text.count("FileScan parquet") == 1
+
+
+def test_silent_days_reduce_to_node_days_before_the_shuffle(spark, sf001):
+    text = plan_text(queries.node_silent_days(spark, sf001))
+    # Distinct (node, day) pairs are formed on each task (partial) and after the exchange (final).
+    assert len(re.findall(r"HashAggregate\(keys=\[node_id#\d+, day#\d+\]", text)) == 2
+    assert "Window" in text
+
+
+def test_redelivered_lines_shuffle_only_the_grouping(spark, sf001):
+    from kerbside.operators import arrivals
+
+    lines = spark.read.parquet(f"{sf001}/sensor_lines.parquet")
+    broadcast_path = arrivals.redelivered_lines(lines)
+    broadcast_path.count()
+    text = plan_text(broadcast_path)
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
+    shuffle_path = arrivals.redelivered_lines(lines, max_broadcast_hashes=0)
+    text = plan_text(shuffle_path)
+    assert "Join" not in text
+    assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
+
+
+def test_added_batch_queries_run_without_python(spark, sf001):
+    for name in ("arrival_lag_summary", "node_clock_faults", "node_silent_days", "parameter_spellings",
+                 "sensor_catalog", "repeated_records", "feature_entries"):
+        text = plan_text(getattr(queries, name)(spark, sf001))
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
