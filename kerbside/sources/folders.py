@@ -8,6 +8,9 @@ Jobs never delete an output path they were given. Instead:
 * A streaming micro-batch that may be re-run after a failure writes each attempt into its
   own folder ``<table>/batch_id=<b>/attempt=<id>``, and skips the write when an earlier
   attempt of the same batch completed. Readers take one completed attempt per batch.
+* A keyed table of micro-batches can be compacted into ``<table>/snapshot=<b>``: its current
+  rows up to batch ``b``. Readers then take the newest complete snapshot and only the
+  batches after it; the older batch folders stay, unread.
 
 A folder is complete when Spark's writer left its ``_SUCCESS`` marker in it. Folder names
 are listed on the driver through the Hadoop file system API; no data passes through it.
@@ -93,12 +96,39 @@ def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of one completed attempt per micro-batch, with the ``batch_id`` column."""
-    chosen: dict[str, str] = {}
+def _batch_of(batch_dir: str) -> int:
+    return int(batch_dir.rsplit("batch_id=", 1)[1])
+
+
+def completed_batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """One completed attempt folder per micro-batch id under ``table``."""
+    chosen: dict[int, str] = {}
     for folder in complete_folders(spark, f"{table.rstrip('/')}/batch_id=*/attempt=*"):
-        chosen.setdefault(folder.rsplit("/", 1)[0], folder)
-    if not chosen:
-        raise FileNotFoundError(f"no completed micro-batch under {table}")
-    folders = [chosen[b] for b in sorted(chosen)]
-    return spark.read.option("basePath", table).parquet(*folders).drop("attempt")
+        chosen.setdefault(_batch_of(folder.rsplit("/", 1)[0]), folder)
+    return chosen
+
+
+def read_batches(spark: SparkSession, table: str, after: int | None = None, upto: int | None = None) -> DataFrame | None:
+    """Rows of one completed attempt per micro-batch, with the ``batch_id`` column.
+
+    Only batches with ``after < batch_id <= upto`` are read when those bounds are given;
+    ``None`` when no completed batch is in range.
+    """
+    chosen = completed_batches(spark, table)
+    ids = [b for b in sorted(chosen) if (after is None or b > after) and (upto is None or b <= upto)]
+    if not ids:
+        return None
+    return spark.read.option("basePath", table).parquet(*[chosen[b] for b in ids]).drop("attempt")
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """The newest complete ``table/snapshot=<b>`` folder and the batch id it covers, if any."""
+    folders = complete_folders(spark, f"{table.rstrip('/')}/snapshot=*")
+    if not folders:
+        return None
+    newest = folders[-1]
+    return int(newest.rsplit("snapshot=", 1)[1]), newest
+
+
+def snapshot_path(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/snapshot={batch_id:0{_VERSION_DIGITS}d}"

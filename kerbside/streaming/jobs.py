@@ -63,17 +63,48 @@ def upsert_by_batch(path: str):
     return write
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key written by :func:`upsert_by_batch`."""
-    log = folders.read_batches(spark, path)
+def current_rows(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The newest row of every key written by :func:`upsert_by_batch`.
+
+    Starts from the newest snapshot made by :func:`compact_rows`, if any, and reads only the
+    batches after it (up to batch ``upto`` when given).
+    """
+    snapshot = folders.latest_snapshot(spark, path)
+    after = snapshot[0] if snapshot else None
+    log = folders.read_batches(spark, path, after=after, upto=upto)
+    if snapshot:
+        base = spark.read.parquet(snapshot[1])
+        log = base if log is None else base.unionByName(log)
+    if log is None:
+        raise FileNotFoundError(f"no completed micro-batch under {path}")
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_rows(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Write the current rows of a keyed table as a snapshot; returns the batch id it covers.
+
+    Safe while the stream runs: only batches completed when it starts are folded in, and
+    later readers combine the snapshot with the batches after it. Nothing is deleted.
+    ``None`` when there is no completed batch newer than the last snapshot.
+    """
+    done = folders.completed_batches(spark, path)
+    snapshot = folders.latest_snapshot(spark, path)
+    newest = max(done, default=None)
+    if newest is None or (snapshot and snapshot[0] >= newest):
+        return None
+    rows = current_rows(spark, path, keys, upto=newest).withColumn("batch_id", F.lit(newest))
+    rows.write.parquet(folders.snapshot_path(path, newest))
+    return newest
+
+
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:
     """Every row appended per micro-batch under ``path``, without the batch id."""
-    return folders.read_batches(spark, path).drop("batch_id")
+    rows = folders.read_batches(spark, path)
+    if rows is None:
+        raise FileNotFoundError(f"no completed micro-batch under {path}")
+    return rows.drop("batch_id")
 
 
 def _start(stream: DataFrame, checkpoint: str, mode: str, writer=None, path: str | None = None,

@@ -243,3 +243,32 @@ def test_batch_writes_skip_completed_attempts_and_ignore_incomplete_ones(spark,
     got = sorted(tuple(r) for r in jobs.appended_rows(spark, table).collect())
     assert got == [("a", 1), ("b", 2), ("c", 3)]
     assert len(glob.glob(f"{table}/batch_id=0/attempt=*")) == 1
+
+
+def test_compaction_keeps_current_rows_and_deletes_nothing(spark, scratch_dir):
+    from kerbside.sources import folders
+
+    table = f"{scratch_dir}/counts"
+    schema = "k string, n long"
+    folders.write_batch_once(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
+    folders.write_batch_once(spark.createDataFrame([("a", 2)], schema), table, 1)
+    assert jobs.compact_rows(spark, table, ["k"]) == 1
+    assert jobs.compact_rows(spark, table, ["k"]) is None
+    folders.write_batch_once(spark.createDataFrame([("b", 5), ("c", 1)], schema), table, 2)
+    assert sorted(tuple(r) for r in jobs.current_rows(spark, table, ["k"]).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+    assert jobs.compact_rows(spark, table, ["k"]) == 2
+    assert sorted(tuple(r) for r in jobs.current_rows(spark, table, ["k"]).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+    assert len(glob.glob(f"{table}/batch_id=*")) == 3 and len(glob.glob(f"{table}/snapshot=*")) == 2
+
+
+def test_parameter_counts_with_compaction_between_runs(spark, scratch_dir, landed):
+    src, table, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
+    land(src, landed[:3])
+    schema = batch_lines(spark, src).schema
+    jobs.parameter_counts(stream(spark, src, schema), table, ckpt).awaitTermination()
+    assert jobs.compact_rows(spark, table, ["parameter"]) is not None
+    land(src, landed[3:])
+    jobs.parameter_counts(stream(spark, src, schema), table, ckpt).awaitTermination()
+    got = jobs.current_rows(spark, table, ["parameter"]).select("parameter", "n").collect()
+    expected = agg.parameter_counts(readings.typed_readings(batch_lines(spark, src), keep=())).collect()
+    assert same_bag(got, expected), first_difference(got, expected)
