@@ -12,6 +12,7 @@ folder, skips unusable lines without failing, and writes text to a new output fo
     python -m kerbside.plans.jobs word-count IN OUT
     python -m kerbside.plans.jobs ingest-readings LINES_TABLE READINGS_OUT QUARANTINE_OUT
     python -m kerbside.plans.jobs landing-health LINES_TABLE OUT
+    python -m kerbside.plans.jobs compact-rows KEYED_TABLE KEY [KEY ...]
 """
 
 from __future__ import annotations
@@ -196,6 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("landing-health")
     for a in ("input", "output"):
         s.add_argument(a)
+    s = sub.add_parser("compact-rows")
+    s.add_argument("table")
+    s.add_argument("keys", nargs="+")
     return p
 
 
@@ -217,6 +221,10 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         ingest_readings(spark, spark.read.parquet(args.input), args.readings, args.quarantine)
     elif args.job == "landing-health":
         landing_health(spark, spark.read.parquet(args.input), args.output)
+    elif args.job == "compact-rows":
+        from kerbside.streaming.jobs import compact_rows
+
+        compact_rows(spark, args.table, list(args.keys))
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -155,3 +155,15 @@ def test_landing_health_writes_each_report_like_its_query(spark, scratch_dir, sf
         assert same_bag(got.collect(), expected[name].collect()), name
     # The staged readings are gone; a second run into the same folder fails.
     assert jobs.main(["landing-health", f"{sf001}/sensor_lines.parquet", f"{scratch_dir}/health"], spark) == 1
+
+
+def test_compact_rows_command(spark, scratch_dir):
+    from kerbside.sources import folders
+    from kerbside.streaming import jobs as stream_jobs
+
+    table = f"{scratch_dir}/counts"
+    folders.write_batch_once(spark.createDataFrame([("a", 1)], "k string, n long"), table, 0)
+    folders.write_batch_once(spark.createDataFrame([("a", 4)], "k string, n long"), table, 1)
+    assert jobs.main(["compact-rows", table, "k"], spark) == 0
+    assert os.path.exists(f"{table}/snapshot=0000000001/_SUCCESS")
+    assert [tuple(r) for r in stream_jobs.current_rows(spark, table, ["k"]).collect()] == [("a", 4)]
