@@ -1 +1 @@
-"""DataFrame operators: readings, filters, aggregates, words, sketches, rules and requests."""
+"""DataFrame operators: readings, filters, aggregates, words, sketches, rules, requests and arrivals."""
