@@ -167,3 +167,16 @@ def test_compact_rows_command(spark, scratch_dir):
     assert jobs.main(["compact-rows", table, "k"], spark) == 0
     assert os.path.exists(f"{table}/snapshot=0000000001/_SUCCESS")
     assert [tuple(r) for r in stream_jobs.current_rows(spark, table, ["k"]).collect()] == [("a", 4)]
+
+
+def test_scratch_removal_refuses_other_folders(spark, scratch_dir):
+    from kerbside.plans.checkpoints import remove_scratch, scratch_path
+
+    os.makedirs(f"{scratch_dir}/keep")
+    with pytest.raises(ValueError):
+        remove_scratch(spark, f"{scratch_dir}/keep")
+    assert os.path.isdir(f"{scratch_dir}/keep")
+    mine = scratch_path(spark, "probe")
+    spark.range(3).write.parquet(mine)
+    remove_scratch(spark, mine)
+    assert not os.path.exists(mine.replace("file:", ""))
