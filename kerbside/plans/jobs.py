@@ -110,7 +110,9 @@ def ingest_readings(spark: SparkSession, lines: DataFrame, readings_path: str, q
     Every line lands in exactly one of the two. Each run writes both tables as a new version
     (``<path>/version=<n>``) and returns its number; :func:`read_ingested` reads the newest
     version both tables completed, so a re-run on the same input replaces the tables rather
-    than doubling them, and nothing already written is deleted.
+    than doubling them, and nothing already written is deleted. Two runs started at the same
+    moment would pick the same number; the second then fails on the existing folder rather
+    than mixing its rows into the first run's tables.
 
     The lines are parsed once: the typed outcome of every line (raw text kept only for the
     rejects) is written to a scratch table under ``spark.checkpoint.dir``, both tables are
