@@ -356,5 +356,5 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the frequent-items sketch first, as one action, to list the candidates."""
+    """Frequent words: the sketch's candidates are broadcast into the counting pass of the same query."""
     return approx.approx_top_words(words.word_occurrences(corpus(spark, data_dir)))
