@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.components import components
+from kerbside.llm.components import components, roots
 from kerbside.llm.tables import row_keys, stored
 
 TILE = 1024
@@ -73,20 +73,6 @@ def linked(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray,
     return i[keep], j[keep]
 
 
-def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The smallest index that each of ``n`` nodes reaches over the links."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[i], root[j])
-        new = root.copy()
-        np.minimum.at(new, i, low)
-        np.minimum.at(new, j, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def near_embeddings(embeddings: DataFrame, threshold: float = 0.93, vec_id: str = "vec_id",
                     vector: str = "embedding", label: str = "label") -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``embeddings``.
@@ -181,6 +167,6 @@ def _compare(threshold: float):
                 links = np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))
                 has = np.flatnonzero(links)
                 yield pa.RecordBatch.from_pydict({
-                    "node": nodes[has], "links": links[has].astype(np.int64), "root": nodes[_roots(len(nodes), i, j)[has]]})
+                    "node": nodes[has], "links": links[has].astype(np.int64), "root": nodes[roots(len(nodes), i, j)[has]]})
 
     return compare

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import embeddings, mixing, secrets
+from kerbside.llm import embeddings, mixing, ngrams, quality, secrets
 from kerbside.llm.tables import stored
 from kerbside.sources.tables import table
 
@@ -45,3 +45,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the embeddings at a cosine of 0.93."""
     return embeddings.near_embeddings(table(spark, data_dir, "embeddings"), 0.93)
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of the documents: 4-word shingles that overlap by 85%."""
+    return ngrams.ngram_groups(table(spark, data_dir, "documents"), n=4, percent=85)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, by a model fitted on two thirds of the labelled ones."""
+    labels = table(spark, data_dir, "labels").where(~quality.held_out("doc_id")).select("doc_id", "quality")
+    scored = quality.score_documents(table(spark, data_dir, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

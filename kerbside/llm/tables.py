@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +25,26 @@ def row_keys(*columns: Column | str) -> list[Column]:
     different rows do not, short of a 128-bit collision."""
     nulls = F.concat_ws("", *[F.isnull(c).cast("string") for c in columns])
     return [F.xxhash64(F.lit(i), *columns, nulls).alias(f"key{i}") for i in (1, 2)]
+
+
+MARKS = 1 << 25
+
+
+def marks(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of :data:`MARKS` bits with the low bits of every hash in the one column set.
+
+    It takes 4 MB however many rows there are, so every task can have it. A hash whose bit is
+    not set is not among the rows; one whose bit is set probably is.
+    """
+    place = F.pmod(F.col(hashes.columns[0]), F.lit(MARKS)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros((MARKS >> 15, 4096), np.uint8)
+    for part, bits in parts.toLocalIterator():
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the 64-bit hashes have their bit set."""
+    place = hashes & np.uint64(MARKS - 1)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1

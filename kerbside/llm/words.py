@@ -84,13 +84,13 @@ def find_words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, at))
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, of about :data:`PIECE` bytes of text each."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, of about ``size`` bytes of text each."""
     for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < len(batch):
-            end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + PIECE)))
+            end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + size)))
             yield batch.slice(at, end - at)
             at = end
 

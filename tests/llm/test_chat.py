@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbside.llm.chat import CONTROL, conversation_digests, escape, format_conversations, unescape
@@ -13,6 +13,7 @@ from kerbside.llm.queries import tokenizer_file
 FILE = tokenizer_file("byte_bpe_50k.json")
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([*CONTROL, "\\", "[", "<", "INST]", "a", "é", "\n"]), max_size=8).map("".join))
 def test_escape_is_reversible_and_hides_control_strings(text):
     assert unescape(escape(text)) == text

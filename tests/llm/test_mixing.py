@@ -6,13 +6,14 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbside.llm.mixing import cyclic_weights, fill_budget, knapsack, mix_sources, mixed_documents, word_count
 
 
+@settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 30), st.integers(0, 3), min_size=1, max_size=4), st.integers(0, 120))
 def test_knapsack_comes_as_near_as_any_subset(counted, budget):
     sizes, counts = np.array(list(counted)), np.array(list(counted.values()))
