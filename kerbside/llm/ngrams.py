@@ -21,6 +21,8 @@ BLOCK = 4_000_000
 FREQUENT = 8
 #: How often each column's documents are compared with one of them, another each time.
 STARS = 2
+#: Clusters may be wider than links allow: there, a common column counts this many times.
+EASE = 3
 #: Documents of one cluster that are multiplied at once, and columns of each partial product.
 TILE = 256
 COLUMNS = 4096
@@ -249,8 +251,8 @@ def _apart(matrix: DataFrame, clusters: DataFrame) -> DataFrame:
     return rows.join(split.select("column"), "column")
 
 
-def _overlapping(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose number of common leading columns leaves room for enough overlap.
+def _overlapping(pairs: DataFrame, percent: int, ease: int = 1) -> DataFrame:
+    """Pairs whose number of common leading columns, times ``ease``, leaves room for enough overlap.
 
     Beyond these, a document of s n-grams has at most ceil(percent * s / 100) - 1 more to share.
     """
@@ -258,7 +260,7 @@ def _overlapping(pairs: DataFrame, percent: int) -> DataFrame:
     rest = f"ceil({percent} * greatest(size_a, size_b) / 100) - 1"
     pairs = pairs.where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
     return pairs.groupBy("a", "b").agg(F.count("*").alias("common"), *sizes).where(
-        f"(common + {rest}) * {100 + percent} >= {percent} * (size_a + size_b)").select("a", "b")
+        f"(common * {ease} + {rest}) * {100 + percent} >= {percent} * (size_a + size_b)").select("a", "b")
 
 
 def _stars(rows: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -266,7 +268,7 @@ def _stars(rows: DataFrame, turn: int, percent: int) -> DataFrame:
     hubs = rows.groupBy("column").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "size")).alias("hub"))
     pairs = rows.join(hubs, "column").where("node <> hub.node").select(
         F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.size").alias("size_a"), F.col("size").alias("size_b"))
-    return _overlapping(pairs, percent)
+    return _overlapping(pairs, percent, EASE)
 
 
 def _product(rows: DataFrame, percent: int) -> DataFrame:

@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import embeddings, mixing, ngrams, quality, secrets
+from kerbside.llm import embeddings, mixing, ngrams, quality, secrets, token_files
 from kerbside.llm.tables import stored
+from kerbside.plans.checkpoints import scratch_path
 from kerbside.sources.tables import table
 
 
@@ -57,3 +58,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where(~quality.held_out("doc_id")).select("doc_id", "quality")
     scored = quality.score_documents(table(spark, data_dir, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to Arrow files, and list what the files hold."""
+    path = scratch_path(spark, "tokens")
+    documents = table(spark, data_dir, "documents")
+    return token_files.read_tokens(token_files.write_tokens(documents, path, tokenizer_file("word_bpe_49k.json"), end=2), path)
