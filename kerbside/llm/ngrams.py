@@ -22,7 +22,7 @@ FREQUENT = 8
 #: How often each column's documents are compared with one of them, another each time.
 STARS = 2
 #: Clusters may be wider than links allow: there, a common column counts this many times.
-EASE = 3
+EASE = 6
 #: Documents of one cluster that are multiplied at once, and columns of each partial product.
 TILE = 256
 COLUMNS = 4096

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import embeddings, mixing, ngrams, quality, secrets, token_files
+from kerbside.llm import embeddings, licences, mixing, ngrams, quality, secrets, segmentation, token_files
 from kerbside.llm.tables import stored
 from kerbside.plans.checkpoints import scratch_path
 from kerbside.sources.tables import table
@@ -65,3 +65,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     documents = table(spark, data_dir, "documents")
     return token_files.read_tokens(token_files.write_tokens(documents, path, tokenizer_file("word_bpe_49k.json"), end=2), path)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of every document into SentencePiece pieces."""
+    return segmentation.segment_documents(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document, by line."""
+    return licences.scan_licences(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
