@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ class WordIds:
     """
 
     def __init__(self, path: str, end: int):
+        # Spark runs a task for each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.end = Tokenizer.from_file(path), end
         self.clear()
 
