@@ -12,11 +12,11 @@ import datetime as _dt
 import re
 import zoneinfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_DATE_RE = re.compile(DATE_TEXT)
+_DATE_RE = re.compile("([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
+DATE_TEXT = rf"^{_DATE_RE.pattern}\z"
 UTC_NAMES = ("UTC",)
 
 
@@ -27,7 +27,7 @@ def _add_months(day: _dt.date, months: int) -> _dt.date:
 
 def normalise_date(text: str) -> _dt.date:
     """The calendar date a date argument stands for; ``ValueError`` when it is not one."""
-    match = _DATE_RE.match(text) if isinstance(text, str) else None
+    match = _DATE_RE.fullmatch(text) if isinstance(text, str) else None
     if match is None:
         raise ValueError(f"not a date of the form yyyy-M-d: {text!r}")
     year, month, day = (int(g) for g in match.groups())
@@ -39,17 +39,22 @@ def normalise_date(text: str) -> _dt.date:
 
 
 def date_column(text: Column) -> Column:
-    """Normalised DATE from a date text column; NULL when the text is not a valid date."""
+    """Normalised DATE from a date text column; NULL when the text is not a valid date. Years start at 1."""
     year = F.regexp_extract(text, DATE_TEXT, 1).try_cast("int")
     month = F.regexp_extract(text, DATE_TEXT, 2).try_cast("int")
     day = F.regexp_extract(text, DATE_TEXT, 3).try_cast("int")
     first = F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1)
-    return F.when(text.rlike(DATE_TEXT), F.date_add(first, day - 1))
+    return F.when(text.rlike(DATE_TEXT) & (year > 0), F.date_add(first, day - 1))
 
 
-def known_zones() -> list[str]:
-    """Names of the zones of the tz database, which is what a zone argument must name."""
-    return sorted(zoneinfo.available_timezones() | set(UTC_NAMES))
+def known_zones(spark: SparkSession) -> list[str]:
+    """Names of the zones of the tz database that the cluster's Java knows as well.
+
+    A few names in Python's list, such as ``localtime``, mean nothing to Spark and would fail a query.
+    """
+    java = spark.sparkContext._jvm.java
+    names = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
+    return sorted((zoneinfo.available_timezones() | set(UTC_NAMES)) & set(names))
 
 
 def check_zone(zone: str | None) -> str:

@@ -2,13 +2,13 @@
 
 A landed line is usable only when it is exactly one JSON object: white space may surround
 it, but a byte-order mark, text after the object, single quotes, a bare ``NaN``, an array or
-a blank line make it malformed. Wrapping the line in ``[`` and ``]`` and parsing it as an
-array of objects lets Spark's JSON reader enforce all of that: trailing text and stray
-characters become a parse error and a second object shows up as a second element.
+a blank line make it malformed. The line is parsed as the first element of an array whose
+second element holds a hash of the line. Stray characters become a parse error, and text that
+closes the array or adds elements leaves something else than the hash in second and last place.
 
-Objects are read as ``map<string,string>``: string leaves come back unquoted with escapes
-decoded, and any other value comes back as its compact JSON text. A map keeps a key given
-twice as two entries, so lookups here take the last one, which is the value that wins.
+Leaves read as text come back unquoted with escapes decoded, and any other value as its compact
+JSON text. A map keeps a key given twice as two entries, so lookups here take the last one,
+which is the value that wins.
 """
 
 from __future__ import annotations
@@ -23,26 +23,29 @@ JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
 }
 
-_OBJECT_ARRAY = "array<map<string,string>>"
-
 # Text the JSON reader produces for a floating point number (it re-renders them).
-_RENDERED_FLOAT = r"^-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?$"
+_RENDERED_FLOAT = r"^-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z"
 # A JSON number literal as it may be written in the source line.
 _NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def parse_objects(text: Column, schema: str = _OBJECT_ARRAY) -> Column:
-    """``text`` parsed as a sequence of JSON objects of ``schema``; NULL when it is not valid JSON.
+def parse_object(line: Column, fields: str) -> Column:
+    """The one JSON object in ``line`` with its ``fields`` (a struct's schema), in an array.
 
-    The text is wrapped in ``[`` and ``]``, so a single object gives one element, trailing
-    text or a stray character gives NULL, and an array or a scalar does not fit the schema.
+    NULL or an array with other elements unless :func:`single_object` finds the object there.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, JSON_OPTIONS)
+    text = F.concat(F.lit("["), line, F.lit(',{"_end":"'), _end(line), F.lit('"}]'))
+    return F.from_json(text, f"array<struct<{fields},_end:string>>", JSON_OPTIONS)
+
+
+def single_object(doc: Column, line: Column) -> Column:
+    """The object of a :func:`parse_object` result, or NULL unless ``line`` is exactly that object."""
+    whole = (F.size(doc) == 2) & (F.try_element_at(doc, F.lit(2))["_end"] == _end(line))
+    return F.when(whole, F.try_element_at(doc, F.lit(1)))
 
 
-def single_object(doc: Column) -> Column:
-    """The one object of a :func:`parse_objects` result, or NULL unless there is exactly one."""
-    return F.when(F.size(doc) == 1, F.try_element_at(doc, F.lit(1)))
+def _end(line: Column) -> Column:
+    return F.hex(F.xxhash64(line))
 
 
 def last_value(entries: Column, key: str | Column) -> Column:

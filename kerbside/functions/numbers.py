@@ -11,11 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal or exponent form, or the words NaN / Infinity, with optional surrounding white space.
-NUMERIC_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
-# A JSON number literal as the parser renders it.
-JSON_NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*\z"
 # An integer written with digits only and an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_double(text: Column) -> Column:
@@ -24,11 +22,6 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(NUMERIC_TEXT), body.try_cast("double"))
 
 
-def json_number_to_double(text: Column) -> Column:
-    """Double from the text of a JSON number; NULL when the text is not a JSON number."""
-    return F.when(text.rlike(JSON_NUMBER), text.try_cast("double"))
-
-
 def epoch_millis_to_timestamp(millis: Column) -> Column:
     """UTC instant from epoch milliseconds; NULL when the value does not fit a timestamp."""
     return F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.dates import utc_day
 from kerbside.operators.readings import typed_readings
-from kerbside.plans.checkpoints import ensure_checkpoint_dir
+from kerbside.plans.checkpoints import scratch_path
 
 # An epoch-millisecond stamp below this lies before 1973-03-03: a clock writing seconds.
 SECONDS_STAMP_LIMIT = 100_000_000_000
-# Most repeated-line hashes broadcast to every task: 8-byte keys, tens of megabytes at most.
-BROADCAST_HASH_LIMIT = 4_000_000
 
 
 def arrival_lags(lines: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def lag_summary(
     )
 
 
-def redelivered_lines(lines: DataFrame, max_broadcast_hashes: int = BROADCAST_HASH_LIMIT) -> DataFrame:
+def redelivered_lines(lines: DataFrame) -> DataFrame:
     """Each line text that landed more than once, with its copies and first and last arrival.
 
     Columns: ``line``, ``copies``, ``first_line_id``, ``first_received_at``,
@@ -100,21 +98,16 @@ def redelivered_lines(lines: DataFrame, max_broadcast_hashes: int = BROADCAST_HA
 
     Lines can carry payloads of several kilobytes, so texts are not shuffled wholesale when
     that can be avoided. A first aggregate over a 64-bit hash of each line finds the hashes
-    seen more than once; that set is written once under ``spark.checkpoint.dir`` and
-    counted. Up to ``max_broadcast_hashes`` hashes it is broadcast, and only the lines with
-    such a hash are shuffled to be grouped by hash and full text. Beyond that bound every
-    line is grouped by hash and text in a single shuffle, rather than shuffling all texts
-    for a join first. Sorting compares the hash before the text; a hash collision only adds
-    candidates, which the exact grouping drops.
+    seen more than once. That set is written under ``spark.checkpoint.dir`` and read back, so
+    Spark knows its size when it chooses how to join, and only lines with such a hash are
+    grouped by hash and full text. A hash collision only adds candidates, which the exact
+    grouping drops.
     """
     landed = lines.select("line_id", "received_at", "line", F.xxhash64("line").alias("line_hash"))
     repeated = landed.groupBy("line_hash").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).select("line_hash")
-    ensure_checkpoint_dir(lines.sparkSession)
-    repeated = repeated.checkpoint(eager=True)
-    if repeated.count() <= max_broadcast_hashes:
-        candidates = landed.join(F.broadcast(repeated), "line_hash", "left_semi")
-    else:
-        candidates = landed
+    path = scratch_path(lines.sparkSession, "repeated-hashes")
+    repeated.write.parquet(path)
+    candidates = landed.join(lines.sparkSession.read.schema(repeated.schema).parquet(path), "line_hash", "left_semi")
     arrival = F.struct(F.col("received_at"), F.col("line_id"))
     grouped = candidates.groupBy("line_hash", "line").agg(
         F.count(F.lit(1)).alias("copies"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import (
     epoch_millis_text_to_timestamp,
     epoch_millis_to_timestamp,
-    json_number_to_double,
     parse_double,
 )
 from kerbside.sources.records import parse_records
@@ -27,8 +26,8 @@ REASONS = ("malformed", "no_features", "no_parameter", "bad_timestamp", "bad_val
 def _typed_columns() -> list[Column]:
     return [
         epoch_millis_text_to_timestamp(F.col("timestamp")).alias("ts"),
-        json_number_to_double(F.col("latitude")).alias("latitude"),
-        json_number_to_double(F.col("longitude")).alias("longitude"),
+        F.col("latitude"),
+        F.col("longitude"),
         F.col("geohash"),
         F.col("parameter"),
         F.col("node_id"),

@@ -9,10 +9,11 @@ most two blocks per level, so each request joins at most ``2 * (levels + 1)`` in
 kind on an equality key. The index grows with the time span and the number of parameters,
 not with the number of readings, and the request side grows with the number of requests.
 
-The cell width is the largest of 1 day, 1 hour, 30, 15 or 1 minute, or 1 second that
-divides every request bound (midnights in today's zones fall on quarter hours), and the
-number of levels covers the longest request; one small aggregate over the requests finds
-both before the index is built.
+A request's cell width is the largest of 1 day, 1 hour, 30, 15 or 1 minute, or 1 second that
+divides its bounds (midnights in today's zones fall on quarter hours). Each width that occurs has
+an index of its own, over the parameters and the time that its requests ask for, so an unusual
+request never makes the others' index finer or longer. One small aggregate over the requests
+finds the widths, spans and numbers of levels first.
 
 Ranges are open at both ends, so a reading exactly at a midnight must never count. Readings
 exactly on a cell boundary (``P`` cells) and readings strictly inside a cell (``O`` cells)
@@ -22,7 +23,7 @@ cells ``lo+1 .. hi-1``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import date_column, known_zones, midnight
@@ -53,7 +54,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("start_date").isNull(), "bad_start")
         .when(F.col("end_date").isNull(), "bad_end")
         .when(~F.coalesce(F.col("fn").isin(*FUNCTIONS), F.lit(False)), "bad_fn")
-        .when(~F.col("zone").isin(*known_zones()), "bad_zone")
+        .when(~F.col("zone").isin(*known_zones(requests.sparkSession)), "bad_zone")
         .when(F.col("start_date") >= F.col("end_date"), "empty_range")
         .otherwise("ok")
     )
@@ -113,16 +114,15 @@ def request_bounds(valid: DataFrame) -> DataFrame:
     )
 
 
-def index_shape(bounds: DataFrame) -> tuple[int, int]:
-    """Cell width dividing every request bound, and levels covering the longest request."""
-    checks = [
-        F.coalesce(F.bool_and((F.pmod("lo", F.lit(c)) == 0) & (F.pmod("hi", F.lit(c)) == 0)), F.lit(True)).alias(f"c{c}")
-        for c in CELL_SECONDS
-    ]
-    row = bounds.agg(*checks, F.coalesce(F.max(F.col("hi") - F.col("lo")), F.lit(0)).alias("span")).first()
-    cell = next(c for c in CELL_SECONDS if row[f"c{c}"])
-    levels = max(1, (int(row["span"]) // cell).bit_length() + 1)
-    return cell, levels
+def index_shapes(bounds: DataFrame) -> list[Row]:
+    """``(cell, low, high, span)`` for each cell width in ``bounds``: first and last bound, and longest request."""
+    return bounds.groupBy("cell").agg(F.min("lo").alias("low"), F.max("hi").alias("high"), F.max(F.col("hi") - F.col("lo")).alias("span")).collect()
+
+
+def cell_width() -> Column:
+    """The largest cell width that divides both bounds of a request."""
+    fits = [F.when((F.pmod("lo", F.lit(c)) == 0) & (F.pmod("hi", F.lit(c)) == 0), F.lit(c)) for c in CELL_SECONDS]
+    return F.coalesce(*fits)
 
 
 def request_blocks(bounds: DataFrame, cell_seconds: int, levels: int) -> DataFrame:
@@ -171,14 +171,21 @@ def request_blocks(bounds: DataFrame, cell_seconds: int, levels: int) -> DataFra
 def answer_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, parameter, fn, start_date, end_date, n, value)`` for each ok request with data.
 
-    Runs one small aggregate over the requests first, to size the index.
+    Runs one small aggregate over the requests first, to size the indexes.
     """
     checked = validate_requests(requests).where(F.col("status") == "ok")
-    bounds = request_bounds(checked)
-    cell_seconds, levels = index_shape(bounds)
-    pieces = request_blocks(bounds, cell_seconds, levels)
-    index = time_index(readings, cell_seconds, levels)
-    matched = pieces.join(index, ["parameter", "kind", "level", "block"])
+    bounds = request_bounds(checked).withColumn("cell", cell_width())
+    matched = None
+    for shape in index_shapes(bounds):
+        own = bounds.where(F.col("cell") == shape.cell)
+        levels = max(1, (int(shape.span) // shape.cell).bit_length() + 1)
+        asked = readings.where((F.col("ts") > F.timestamp_seconds(F.lit(shape.low))) & (F.col("ts") < F.timestamp_seconds(F.lit(shape.high))))
+        asked = asked.join(own.select("parameter").distinct(), "parameter", "left_semi")
+        found = request_blocks(own, shape.cell, levels).join(
+            time_index(asked, shape.cell, levels), ["parameter", "kind", "level", "block"])
+        matched = found if matched is None else matched.union(found)
+    if matched is None:
+        matched = request_blocks(bounds, 1, 1).join(time_index(readings, 1, 1), ["parameter", "kind", "level", "block"])
     per_request = _block_stats(matched, ["request_id"])
     answered = checked.join(per_request, "request_id")
     value = (

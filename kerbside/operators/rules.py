@@ -1,8 +1,8 @@
 """User-given outlier rules: validation, the combined report, and per-rule summaries.
 
 Rules are a small user-maintained table. It is joined to the readings on the exact
-parameter text with the out-of-range test as the join condition, broadcast after a size
-check, so the large readings side is never shuffled for it.
+parameter text with the out-of-range test as the join condition. Spark knows the table's size,
+so it sends a small one to every task, and the large readings side is not shuffled for it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import parse_double, usable_value
-from kerbside.plans.joins import broadcast_if_small
 
 RULE_STATUSES = ("no_parameter", "bad_low", "bad_high", "ok")
 
@@ -43,14 +42,14 @@ def valid_rules(rules: DataFrame) -> DataFrame:
 def _checked(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Usable readings paired with every valid rule for their parameter."""
     usable = readings.where(usable_value(F.col("value")))
-    r = broadcast_if_small(valid_rules(rules).withColumnRenamed("parameter", "rule_parameter"))
+    r = valid_rules(rules).withColumnRenamed("parameter", "rule_parameter")
     return usable.join(r, usable["parameter"] == r["rule_parameter"])
 
 
 def outlier_report_by_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per valid rule and reading strictly outside the rule's bounds."""
     usable = readings.where(usable_value(F.col("value")))
-    r = broadcast_if_small(valid_rules(rules).withColumnRenamed("parameter", "rule_parameter"))
+    r = valid_rules(rules).withColumnRenamed("parameter", "rule_parameter")
     cond = (usable["parameter"] == r["rule_parameter"]) & (
         (usable["value"] < r["low_value"]) | (usable["value"] > r["high_value"])
     )

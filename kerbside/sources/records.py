@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.json_fields import as_written, has_repeated_key, last_value, parse_objects, single_object
+from kerbside.functions.json_fields import as_written, has_repeated_key, last_value, parse_object, single_object
 
 TOP_LEAVES = ("timestamp", "latitude", "longitude", "geohash")
 FEATURE_LEAVES = ("parameter", "node_id", "value_hrf")
@@ -20,11 +20,9 @@ _TEXT_LEAVES = ("geohash", "parameter", "node_id")
 # Leaves typed as numbers later; their written form matters only for the text output.
 _NUMBER_LEAVES = ("timestamp", "latitude", "longitude", "value_hrf")
 
-# Sequences of objects holding the known keys, each leaf kept as text.
-TOP_SCHEMA = "array<struct<timestamp:string,latitude:string,longitude:string,geohash:string,features:string>>"
-FEATURE_SCHEMA = "array<struct<parameter:string,node_id:string,value_hrf:string>>"
-# The features object with every key, for listing its entries.
-ENTRY_SCHEMA = "array<map<string,string>>"
+# The features object with its known keys, or with every key, for listing its entries.
+FEATURE_FIELDS = "struct<parameter:string,node_id:string,value_hrf:string>"
+ENTRY_FIELDS = "map<string,string>"
 
 
 def _once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
@@ -49,18 +47,23 @@ def parse_records(
     raw ``feature_entries`` array of the features object. With ``exact_numbers`` numeric
     leaves keep the literal text written in the line rather than the parser's rendering.
 
-    The top level is read into a struct of the known keys, so unknown keys (such as large
-    raw payloads) are skipped by the parser rather than copied.
+    Coordinates are doubles, and NULL unless given as numbers; with ``exact_numbers`` they are
+    text like the other leaves.
+
+    The known keys are read in one parse, so unknown keys (such as large raw payloads) are
+    skipped by the parser rather than copied. Only lines without a ``features`` object are
+    parsed once more, to tell a missing or null one from a wrong value.
     """
     cols = lines.columns
     line = F.col(line_col)
-    doc = _once(lines, cols, {"_doc": parse_objects(line, TOP_SCHEMA)})
-    top = single_object(F.col("_doc"))
-    features_schema = ENTRY_SCHEMA if keep_entries else FEATURE_SCHEMA
-    step = _once(doc, cols, {"_top": top, "_fdoc": parse_objects(top["features"], features_schema)})
-    feats = _once(step, cols + ["_top"], {"_features": single_object(F.col("_fdoc"))})
-    features_text = F.col("_top.features")
-    malformed = F.col("_top").isNull() | (F.col("_features").isNull() & features_text.isNotNull())
+    place = "string" if exact_numbers else "double"
+    fields = f"timestamp:string,latitude:{place},longitude:{place},geohash:string,features:{ENTRY_FIELDS if keep_entries else FEATURE_FIELDS}"
+    doc = _once(lines, cols, {"_doc": parse_object(line, fields)})
+    feats = _once(doc, cols, {"_top": single_object(F.col("_doc"), line)}).withColumn("_features", F.col("_top.features"))
+    other = F.try_element_at(parse_object(line, "features:string"), F.lit(1))["features"].isNotNull()
+    malformed = F.when(F.col("_top").isNull(), True).when(F.col("_features").isNull(), other).otherwise(False)
+    feats = _once(feats, cols + ["_top", "_features"], {"_malformed": malformed})
+    malformed = F.col("_malformed")
     good = ~malformed
     leaves: dict[str, Column] = {
         "malformed": malformed,

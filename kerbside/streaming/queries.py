@@ -19,9 +19,15 @@ CORPUS_LINES = "corpus_lines.parquet"
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table's file as a stream, spread over the cluster's cores: one file gives few splits."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}").schema
-    return jobs.table_stream(spark, data_dir, schema, file_glob=name, spread_to=spark.sparkContext.defaultParallelism)
+    """The table as a stream: a single file, or a folder of part files.
+
+    Rows are spread over the cluster's cores, since one file gives few splits.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}"
+    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    if any(f"/{name}/" in file for file in table.inputFiles()[:1]):
+        return jobs.table_stream(spark, path, table.schema, spread_to=cores)
+    return jobs.table_stream(spark, data_dir, table.schema, file_glob=name, spread_to=cores)
 
 
 def _run(query) -> None:

@@ -56,15 +56,11 @@ def test_redelivered_lines_shuffle_only_the_grouping(spark, sf001):
     from kerbside.operators import arrivals
 
     lines = spark.read.parquet(f"{sf001}/sensor_lines.parquet")
-    broadcast_path = arrivals.redelivered_lines(lines)
-    broadcast_path.count()
-    text = plan_text(broadcast_path)
+    found = arrivals.redelivered_lines(lines)
+    found.count()
+    text = plan_text(found)
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
-    shuffle_path = arrivals.redelivered_lines(lines, max_broadcast_hashes=0)
-    text = plan_text(shuffle_path)
-    assert "Join" not in text
-    assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
 
 
 def test_added_batch_queries_run_without_python(spark, sf001):
