@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -13,12 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from kerbside.llm.words import U64, Words, mix, pieces, text_bytes
+from kerbside.llm.words import U64, Numbered, Words, mix, pieces, text_bytes
 
 SPACE = "▁"
 #: Bytes of text handled at once, and chunks of text whose pieces a worker remembers.
-PIECE = 1 << 22
-REMEMBERED = 1_000_000
+PIECE = 1 << 21
+REMEMBERED = 500_000
 #: Chunks longer than this are segmented one by one.
 LONG = 40
 
@@ -155,8 +155,7 @@ class Segmenter:
         self.clear()
 
     def clear(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.texts: list[str] = []
+        self.slots = Numbered()
         self.ids, self.starts, self.loss = np.empty(0, np.int64), np.zeros(1, np.int64), np.empty(0)
         self.ways: dict[tuple[int, int], list] = {}
 
@@ -164,32 +163,31 @@ class Segmenter:
         """The best ids of each text, and the next ``n - 1`` segmentations as changes to them."""
         found = chunks(texts)
         hashes, first, inverse = np.unique(found.hashes(), return_index=True, return_inverse=True)
-        if len(self.texts) + len(hashes) > REMEMBERED:
+        if len(self.slots) + len(hashes) > REMEMBERED:
             self.clear()
-        keys = hashes.tolist()
-        if new := [i for i, h in enumerate(keys) if h not in self.slots]:
-            made = [found.data[found.starts[w]: found.ends[w]].tobytes().decode("utf-8") for w in first[new]]
-            self.slots.update(zip((keys[i] for i in new), range(len(self.texts), len(self.texts) + len(new))))
-            ids, loss = self.lattice.two_best(made)
-            self.texts += made
+        chunk = lambda w: found.data[found.starts[w]: found.ends[w]].tobytes().decode("utf-8")
+        new = np.flatnonzero(self.slots.find(hashes) < 0)
+        if len(new):
+            self.slots.add(hashes[new], len(self.loss))
+            ids, loss = self.lattice.two_best([chunk(w) for w in first[new]])
             self.ids, self.loss = np.concatenate([self.ids, *ids]), np.append(self.loss, loss)
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids]))
-        slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[inverse]
+        slots = self.slots.find(hashes)[inverse]
         length = self.starts[slots + 1] - self.starts[slots]
         place = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.arange(place[-1]) + np.repeat(self.starts[slots] - place[:-1], length)]
         at = place[found.first]
-        others = [self._others(slots[a:b], place[a:b] - place[a] if b > a else (), n) for a, b in zip(found.first[:-1], found.first[1:])]
+        others = [self._others(slots[a:b], place[a:b] - place[a] if b > a else (), n, lambda i, a=a: chunk(a + i)) for a, b in zip(found.first[:-1], found.first[1:])]
         return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())), others
 
-    def _others(self, slots: np.ndarray, place: np.ndarray, n: int) -> list[dict]:
+    def _others(self, slots: np.ndarray, place: np.ndarray, n: int, chunk: Callable[[int], str]) -> list[dict]:
         """Only the chunks with the cheapest second ways can differ in the best ``n`` of the whole text."""
         cost, ways = self.loss[slots], [(0.0, ())]
         few = np.argpartition(cost, n - 2)[: n - 1] if len(cost) >= n > 1 else np.arange(len(cost)) if n > 1 else ()
         for i in sorted(few):
             slot = int(slots[i])
             if (slot, n) not in self.ways:
-                self.ways[slot, n] = self.lattice.best(self.texts[slot], n)
+                self.ways[slot, n] = self.lattice.best(chunk(i), n)
             top, old = self.ways[slot, n], int(self.starts[slot + 1] - self.starts[slot])
             change = lambda ids: ({"start": int(place[i]), "length": old, "pieces": list(ids)},)
             ways = heapq.nsmallest(n, ((loss + top[0][0] - score, done + (change(ids) if k else ())) for loss, done in ways

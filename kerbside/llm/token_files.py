@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbside.llm.tables import stored
-from kerbside.llm.words import find_words, pieces
+from kerbside.llm.words import Numbered, find_words, pieces
 
 #: Bytes of text handled at once, sequences in a record batch, and words whose ids a worker remembers.
-PIECE = 1 << 22
+PIECE = 1 << 21
 BATCH = 64
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class WordIds:
@@ -39,7 +39,7 @@ class WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.slots = Numbered()
         self.ids, self.starts = np.array([self.end], np.int32), np.array([0, 1], np.int64)
 
     def learn(self, words: list[str]) -> None:
@@ -60,12 +60,11 @@ class WordIds:
         hashes, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.slots) + len(hashes) > REMEMBERED:
             self.clear()
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.slots]
-        if new:
-            self.slots.update(zip((keys[i] for i in new), range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
+        new = np.flatnonzero(self.slots.find(hashes) < 0)
+        if len(new):
+            self.slots.add(hashes[new], len(self.starts) - 1)
             self.learn([words.data[words.starts[w]: words.ends[w]].tobytes().decode("utf-8") for w in first[new]])
-        slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[inverse]
+        slots = self.slots.find(hashes)[inverse]
         slots = np.insert(slots, words.first[1:], 0)
         length = self.starts[slots + 1] - self.starts[slots]
         done = np.cumsum(length)

@@ -115,3 +115,27 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         else:
             out[more] = mix(out[more] + h[start[more] + k])
     return out, at
+
+
+class Numbered:
+    """Hashes numbered as they come, in sorted arrays that take 12 bytes each."""
+
+    def __init__(self):
+        self.hashes, self.numbers = np.empty(0, U64), np.empty(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1."""
+        if not len(self):
+            return np.full(len(hashes), -1, np.int32)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self) - 1)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], np.int32(-1))
+
+    def add(self, hashes: np.ndarray, first: int) -> None:
+        """Number new hashes from ``first`` on."""
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        numbers = np.concatenate([self.numbers, np.arange(first, first + len(hashes) - len(self), dtype=np.int32)])
+        self.hashes, self.numbers = hashes[order], numbers[order]
