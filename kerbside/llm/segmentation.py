@@ -187,11 +187,13 @@ class Segmenter:
         for i in sorted(few):
             slot = int(slots[i])
             if (slot, n) not in self.ways:
-                self.ways[slot, n] = self.lattice.best(chunk(i), n)
+                # Of equally good ways, the one that the text has already counts as the first.
+                top, own = self.lattice.best(chunk(i), n), tuple(self.ids[self.starts[slot]: self.starts[slot + 1]].tolist())
+                self.ways[slot, n] = [(0.0, own), *[(top[0][0] - score, ids) for score, ids in top if ids != own][: n - 1]]
             top, old = self.ways[slot, n], int(self.starts[slot + 1] - self.starts[slot])
             change = lambda ids: ({"start": int(place[i]), "length": old, "pieces": list(ids)},)
-            ways = heapq.nsmallest(n, ((loss + top[0][0] - score, done + (change(ids) if k else ())) for loss, done in ways
-                                       for k, (score, ids) in enumerate(top)), key=lambda w: w[0])
+            ways = heapq.nsmallest(n, ((loss + more, done + (change(ids) if k else ())) for loss, done in ways
+                                       for k, (more, ids) in enumerate(top)), key=lambda w: w[0])
         return [{"loss": loss, "changes": list(changes)} for loss, changes in ways if changes][: n - 1]
 
 

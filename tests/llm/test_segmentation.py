@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from kerbside.llm.queries import tokenizer_file
@@ -22,6 +22,7 @@ def every_way(text):
 
 
 @settings(deadline=None, max_examples=200)
+@example(["eeeeee"])
 @given(st.lists(st.text("ehrt \n▁é中", max_size=9), min_size=1, max_size=4))
 def test_best_ways_match_listing_all(texts):
     best, others = SEGMENTER.segment(pa.array(texts), 4)
