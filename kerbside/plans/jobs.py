@@ -13,6 +13,7 @@ folder, skips unusable lines without failing, and writes text to a new output fo
     python -m kerbside.plans.jobs ingest-readings LINES_TABLE READINGS_OUT QUARANTINE_OUT
     python -m kerbside.plans.jobs landing-health LINES_TABLE OUT
     python -m kerbside.plans.jobs compact-rows KEYED_TABLE KEY [KEY ...]
+    python -m kerbside.plans.jobs compact-appended TABLE
 """
 
 from __future__ import annotations
@@ -202,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("compact-rows")
     s.add_argument("table")
     s.add_argument("keys", nargs="+")
+    sub.add_parser("compact-appended").add_argument("table")
     return p
 
 
@@ -227,6 +229,10 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         from kerbside.streaming.jobs import compact_rows
 
         compact_rows(spark, args.table, list(args.keys))
+    elif args.job == "compact-appended":
+        from kerbside.streaming.jobs import compact_appended
+
+        compact_appended(spark, args.table)
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:

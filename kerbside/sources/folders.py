@@ -10,15 +10,18 @@ Jobs never delete an output path they were given. Instead:
   attempt of the same batch completed. Readers take one completed attempt per batch.
 * A keyed table of micro-batches can be compacted into ``<table>/snapshot=<b>``: its current
   rows up to batch ``b``. Readers then take the newest complete snapshot and only the
-  batches after it; the older batch folders stay, unread.
+  batches after it; the older batch folders stay, unread and unlisted.
+* A table of appended rows is compacted the same way, but each snapshot holds only the rows
+  since the one before, so readers take all of them.
 
 A folder is complete when Spark's writer left its ``_SUCCESS`` marker in it. Folder names
-are listed on the driver through the Hadoop file system API; no data passes through it.
+are listed on the driver through the file system that the path names; no data passes through it.
 """
 
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,12 +103,22 @@ def _batch_of(batch_dir: str) -> int:
     return int(batch_dir.rsplit("batch_id=", 1)[1])
 
 
-def completed_batches(spark: SparkSession, table: str) -> dict[int, str]:
-    """One completed attempt folder per micro-batch id under ``table``."""
+def completed_batches(spark: SparkSession, table: str, after: int | None = None) -> dict[int, str]:
+    """One completed attempt folder per micro-batch id under ``table``, from ``after`` on if given.
+
+    A stream numbers its micro-batches without gaps and completes them in order. Those after a
+    known one are therefore looked up one by one, and older folders are never listed.
+    """
     chosen: dict[int, str] = {}
-    for folder in complete_folders(spark, f"{table.rstrip('/')}/batch_id=*/attempt=*"):
-        chosen.setdefault(_batch_of(folder.rsplit("/", 1)[0]), folder)
-    return chosen
+    if after is None:
+        for folder in complete_folders(spark, f"{table.rstrip('/')}/batch_id=*/attempt=*"):
+            chosen.setdefault(_batch_of(folder.rsplit("/", 1)[0]), folder)
+        return chosen
+    for batch_id in count(after + 1):
+        attempts = complete_folders(spark, f"{table.rstrip('/')}/batch_id={batch_id}/attempt=*")
+        if not attempts:
+            return chosen
+        chosen[batch_id] = attempts[0]
 
 
 def read_batches(spark: SparkSession, table: str, after: int | None = None, upto: int | None = None) -> DataFrame | None:
@@ -114,20 +127,22 @@ def read_batches(spark: SparkSession, table: str, after: int | None = None, upto
     Only batches with ``after < batch_id <= upto`` are read when those bounds are given;
     ``None`` when no completed batch is in range.
     """
-    chosen = completed_batches(spark, table)
-    ids = [b for b in sorted(chosen) if (after is None or b > after) and (upto is None or b <= upto)]
+    chosen = completed_batches(spark, table, after)
+    ids = [b for b in sorted(chosen) if upto is None or b <= upto]
     if not ids:
         return None
     return spark.read.option("basePath", table).parquet(*[chosen[b] for b in ids]).drop("attempt")
 
 
+def snapshots(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """The complete ``table/snapshot=<b>`` folders with the last batch id each covers, oldest first."""
+    folders = complete_folders(spark, f"{table.rstrip('/')}/snapshot=*")
+    return [(int(f.rsplit("snapshot=", 1)[1]), f) for f in folders]
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
     """The newest complete ``table/snapshot=<b>`` folder and the batch id it covers, if any."""
-    folders = complete_folders(spark, f"{table.rstrip('/')}/snapshot=*")
-    if not folders:
-        return None
-    newest = folders[-1]
-    return int(newest.rsplit("snapshot=", 1)[1]), newest
+    return max(snapshots(spark, table), default=None)
 
 
 def snapshot_path(table: str, batch_id: int) -> str:

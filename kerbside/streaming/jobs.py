@@ -89,10 +89,9 @@ def compact_rows(spark: SparkSession, path: str, keys: list[str]) -> int | None:
     later readers combine the snapshot with the batches after it. Nothing is deleted.
     ``None`` when there is no completed batch newer than the last snapshot.
     """
-    done = folders.completed_batches(spark, path)
     snapshot = folders.latest_snapshot(spark, path)
-    newest = max(done, default=None)
-    if newest is None or (snapshot and snapshot[0] >= newest):
+    newest = max(folders.completed_batches(spark, path, snapshot[0] if snapshot else None), default=None)
+    if newest is None:
         return None
     rows = current_rows(spark, path, keys, upto=newest).withColumn("batch_id", F.lit(newest))
     rows.write.parquet(folders.snapshot_path(path, newest))
@@ -100,13 +99,36 @@ def compact_rows(spark: SparkSession, path: str, keys: list[str]) -> int | None:
 
 
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Every row appended per micro-batch under ``path``, without the batch id."""
-    rows = folders.read_batches(spark, path)
+    """Every row appended per micro-batch under ``path``, without the batch id.
+
+    Batches folded in by :func:`compact_appended` are read from its snapshots.
+    """
+    done = folders.snapshots(spark, path)
+    rows = folders.read_batches(spark, path, after=done[-1][0] if done else None)
+    if done:
+        base = spark.read.parquet(*[folder for _, folder in done])
+        return base if rows is None else base.unionByName(rows.drop("batch_id"))
     if rows is None:
         raise FileNotFoundError(f"no completed micro-batch under {path}")
     return rows.drop("batch_id")
 
 
+def compact_appended(spark: SparkSession, path: str) -> int | None:
+    """Write the rows appended since the last snapshot as one more; returns the batch id it covers.
+
+    Each row is copied once, however often this runs, and many small files become few. Safe
+    while the stream runs, and nothing is deleted. ``None`` when no newer batch has completed.
+    """
+    snapshot = folders.latest_snapshot(spark, path)
+    after = snapshot[0] if snapshot else None
+    newest = max(folders.completed_batches(spark, path, after), default=None)
+    if newest is None:
+        return None
+    rows = folders.read_batches(spark, path, after=after, upto=newest)
+    rows.drop("batch_id").write.parquet(folders.snapshot_path(path, newest))
+    return newest
+
+
 def _start(stream: DataFrame, checkpoint: str, mode: str, writer=None, path: str | None = None,
            available_now: bool = True) -> StreamingQuery:
     w = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)

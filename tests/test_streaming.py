@@ -261,6 +261,27 @@ def test_compaction_keeps_current_rows_and_deletes_nothing(spark, scratch_dir):
     assert len(glob.glob(f"{table}/batch_id=*")) == 3 and len(glob.glob(f"{table}/snapshot=*")) == 2
 
 
+def test_compacted_batches_are_neither_read_nor_listed(spark, scratch_dir, monkeypatch):
+    from kerbside.sources import folders
+
+    keyed, appended, listed = f"{scratch_dir}/keyed", f"{scratch_dir}/appended", []
+    rows = lambda *r: spark.createDataFrame(list(r), "k string, n long")
+    for batch_id in range(3):
+        for table in (keyed, appended):
+            folders.write_batch_once(rows(("a", batch_id)), table, batch_id)
+        if batch_id < 2:
+            assert jobs.compact_rows(spark, keyed, ["k"]) == batch_id
+            assert jobs.compact_appended(spark, appended) == batch_id
+            assert jobs.compact_appended(spark, appended) is None
+    look = folders._glob
+    monkeypatch.setattr(folders, "_glob", lambda s, pattern: listed.append(pattern) or look(s, pattern))
+    every, newest = jobs.appended_rows(spark, appended), jobs.current_rows(spark, keyed, ["k"])
+    assert sorted(tuple(r) for r in every.collect()) == [("a", 0), ("a", 1), ("a", 2)]
+    assert [tuple(r) for r in newest.collect()] == [("a", 2)]
+    old = ("batch_id=*", "batch_id=0/", "batch_id=1/")
+    assert not [x for x in [*listed, *every.inputFiles(), *newest.inputFiles()] if any(o in x for o in old)]
+
+
 def test_parameter_counts_with_compaction_between_runs(spark, scratch_dir, landed):
     src, table, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
     land(src, landed[:3])
