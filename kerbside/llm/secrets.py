@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,10 +36,12 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     known = sorted((a, b) for a, _, b, _ in found)
+    starts, reach = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]
     for m in OPAQUE.finditer(text):
         run = m[0]
         if len(set(run)) >= 12 and re.search("[0-9]", run) and re.search("[A-Za-z]", run):
-            if not any(a < m.end() and m.start() < b for a, b in known):
+            # How far the spans that start before this run's end go.
+            if reach[bisect_left(starts, m.end())] <= m.start():
                 found.append((m.start(), 3, m.end(), run))
     return sorted((a, k, b, hashlib.sha256(v.encode("utf-8", "surrogatepass")).hexdigest()) for a, k, b, v in found)
 
