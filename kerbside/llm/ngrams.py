@@ -33,9 +33,11 @@ def _repeated(n: int):
         held: list[np.ndarray] = []
 
         def block() -> pa.RecordBatch:
-            values, times = np.unique(np.concatenate([np.empty(0, U64), *held]), return_counts=True)
+            every = np.concatenate([np.empty(0, U64), *held])
             held.clear()
-            return pa.RecordBatch.from_pydict({"ngram": values[times > 1].view(np.int64), "times": times[times > 1]})
+            every.sort()
+            values, more = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+            return pa.RecordBatch.from_pydict({"ngram": values.view(np.int64), "times": more + 1})
 
         for batch in pieces(batches):
             held.append(shingles(find_words(batch["text"]), n)[0])
@@ -46,10 +48,12 @@ def _repeated(n: int):
     return count
 
 
-def _sets(texts: pa.Array, n: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of each text, rare ones first and by hash else, and where each text's begin."""
-    keys, at = shingles(find_words(texts), n)
-    keys = (keys >> U64(1)) | (marked(frequent, keys).astype(U64) << U64(63))
+def _sets(texts: pa.Array, n: int, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text, by hash but after those not ``frequent``, and where each text's begin."""
+    hashes, at = shingles(find_words(texts), n)
+    keys = hashes >> U64(1)
+    if frequent is not None:
+        keys |= marked(frequent, hashes).astype(U64) << U64(63)
     for a, b in zip(at[:-1], at[1:]):
         keys[a:b].sort()
     new = np.ones(len(keys), bool)
@@ -89,18 +93,17 @@ def _fetch(n: int, frequent: Broadcast, wanted: Broadcast):
             keys, at = _sets(batch["text"], n, frequent.value)
             d1, d2 = _digests(keys, at)
             keep = pa.array(marked(wanted.value, d1.view(U64)))
-            yield pa.RecordBatch.from_arrays([pa.array(d1), pa.array(d2), _lists(keys, at)], ["digest1", "digest2", "keys"]).filter(keep)
+            yield pa.RecordBatch.from_arrays([pa.array(d1), pa.array(d2), batch["text"]], ["digest1", "digest2", "text"]).filter(keep)
 
     return fetch
 
 
-def _verify(percent: int):
+def _verify(n: int, percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep, values = np.zeros(len(batch), bool), {s: batch[f"keys_{s}"] for s in "ab"}
+        for batch in pieces(batches, "text_a"):
+            sets, keep = [_sets(batch[f"text_{s}"], n) for s in "ab"], np.zeros(len(batch), bool)
             for i in range(len(batch)):
-                a, b = (values[s][i].values.to_numpy() for s in "ab")
-                both = np.sort(np.concatenate([a, b]), kind="stable")
+                both = np.sort(np.concatenate([keys[at[i]: at[i + 1]] for keys, at in sets]), kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep[i] = 100 * common >= percent * (len(both) - common)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
@@ -108,21 +111,23 @@ def _verify(percent: int):
     return verify
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(n: int):
     """Rows sorted by cluster as tiles of one cluster each, with the sets of a tile end to end."""
-    for batch in batches:
-        cluster = batch["cluster"].to_numpy()
-        cuts = np.flatnonzero(cluster[1:] != cluster[:-1]) + 1
-        made = []
-        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-            for i in range(a, b, TILE):
-                part = batch.slice(i, min(TILE, b - i))
-                component = part["component"].to_numpy()
-                made.append({"cluster": cluster[i], "low": component.min(), "high": component.max(), "nodes": part["node"].to_numpy(),
-                             "sizes": part["keys"].value_lengths().to_numpy(), "keys": part["keys"].flatten().to_numpy()})
-        if len(batch):
-            yield pa.RecordBatch.from_pylist(made, schema=pa.schema([(k, pa.int64()) for k in ("cluster", "low", "high")] + [
-                ("nodes", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64()))]))
+    schema = pa.schema([(k, pa.int64()) for k in ("cluster", "low", "high")] + [
+        ("nodes", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64()))])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cluster = batch["cluster"].to_numpy()
+            cuts = np.flatnonzero(cluster[1:] != cluster[:-1]) + 1
+            parts = (batch.slice(i, min(TILE, b - i)) for a, b in zip([0, *cuts], [*cuts, len(batch)]) for i in range(a, b, TILE))
+            for part in pieces(parts):
+                (keys, at), component = _sets(part["text"], n), part["component"].to_numpy()
+                yield pa.RecordBatch.from_pylist([{
+                    "cluster": part["cluster"][0].as_py(), "low": component.min(), "high": component.max(),
+                    "nodes": part["node"].to_numpy(), "sizes": np.diff(at), "keys": keys.view(np.int64)}], schema=schema)
+
+    return pack
 
 
 def overlaps(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -156,14 +161,14 @@ def _multiply(percent: int):
     return multiply
 
 
-def _within(members: DataFrame, percent: int) -> DataFrame:
-    """Links that connect whatever is linked within a cluster, for ``members(cluster, component, node, keys)``.
+def _within(members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links that connect whatever is linked within a cluster, for ``members(cluster, component, node, text)``.
 
     Two tiles whose documents are all in one component already are left out.
     """
     order = ("cluster", "component", "node")
-    tiles = stored(members.select(*order, "keys").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _pack, "cluster long, low long, high long, nodes array<long>, sizes array<int>, keys array<long>")
+    tiles = stored(members.select(*order, "text").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _pack(n), "cluster long, low long, high long, nodes array<long>, sizes array<int>, keys array<long>")
         .withColumn("tile", F.monotonically_increasing_id()), "ngram-tiles")
     side = lambda s, *names: [F.col(c).alias(f"{c}_{s}") for c in names]
     a, b = (tiles.select("cluster", *side(s, "tile", "low", "high")) for s in "ab")
@@ -187,10 +192,12 @@ def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80, doc_id: st
     only set the order: a missed one costs time, never a link.
 
     In each column, one document first meets the others. Pairs that share too few columns for
-    their sizes are dropped, and what remains ties documents into clusters. Within a cluster
-    whole sets are multiplied, tile by tile, adding up overlaps over blocks of columns. A tile
-    returns what its links connect, so a large group of copies never becomes a list of pairs.
-    Documents of different clusters that share enough columns are listed and compared as well.
+    their sizes are dropped, and what remains ties documents into clusters. Documents of
+    different clusters that share enough columns are listed as well, and all these pairs are
+    compared. Clusters that this leaves in several parts have their whole sets multiplied, tile
+    by tile, adding up overlaps over blocks of columns. A tile returns what its links connect,
+    so a large group of copies never becomes a list of pairs. What moves between tasks are
+    texts, which take less room than their n-grams.
 
     A text with fewer than ``n`` words has its word sequence as its only shingle. Null texts
     and texts without words have no shingles and link with nothing. Rows with a null id take
@@ -213,28 +220,22 @@ def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80, doc_id: st
     shared = entries.groupBy("column").agg(F.count("*").alias("n")).where("n > 1").select("column")
     matrix = stored(entries.join(shared, "column"), "ngram-matrix")
 
-    def fetched(pairs: DataFrame) -> DataFrame:
-        """The whole sets of the documents in the pairs, made anew from their texts."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "digest1", "digest2"), "node")
-        wanted = stored(wanted, "ngram-wanted")
-        bits = spark.sparkContext.broadcast(marks(wanted.select("digest1")))
-        sets = texts.select("text").mapInArrow(_fetch(n, frequent, bits), "digest1 long, digest2 long, keys array<long>")
-        sets = sets.groupBy("digest1", "digest2").agg(F.first("keys").alias("keys"))
-        return stored(sets.join(wanted, ["digest1", "digest2"]).select("node", "keys"), "ngram-keys")
-
-    def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        side = lambda s: sets.select(F.col("node").alias(s), F.col("keys").alias(f"keys_{s}"))
-        return stored(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_verify(percent), "a long, b long"), "ngram-links")
-
-    likely = stored(reduce(DataFrame.union, [_stars(matrix, turn, percent) for turn in range(STARS)]).distinct(), "ngram-pairs")
-    clusters, sets = components(likely), fetched(likely)
-    linked = verified(likely, sets)
-    members = sets.join(clusters.withColumnRenamed("component", "cluster"), "node").join(components(linked), "node", "left")
-    links = linked.union(_within(members.withColumn("component", F.coalesce("component", "node")), percent))
-    others = stored(_product(_apart(matrix, clusters), percent), "ngram-pairs")
-    if not others.isEmpty():
-        links = links.union(verified(others, fetched(others)))
-    groups = components(links)
+    pairs = stored(reduce(DataFrame.union, [_stars(matrix, turn, percent) for turn in range(STARS)]).distinct(), "ngram-pairs")
+    clusters = components(pairs).withColumnRenamed("component", "cluster")
+    pairs = pairs.union(stored(_product(_apart(matrix, clusters), percent), "ngram-pairs"))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(wanted.join(nodes.select("node", "digest1", "digest2"), "node"), "ngram-wanted")
+    bits = spark.sparkContext.broadcast(marks(wanted.select("digest1")))
+    found = texts.select("text").mapInArrow(_fetch(n, frequent, bits), "digest1 long, digest2 long, text string")
+    found = found.groupBy("digest1", "digest2").agg(F.first("text").alias("text"))
+    found = stored(found.join(wanted, ["digest1", "digest2"]).select("node", "text"), "ngram-texts")
+
+    side = lambda s: found.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
+    links = stored(pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(
+        _verify(n, percent), "a long, b long"), "ngram-links")
+    members = stored(_unsettled(clusters, components(links)), "ngram-members")
+    groups = components(links.union(_within(found.join(members, "node"), n, percent)))
     names = nodes.select("digest1", "digest2", "node", "least").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = names.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -244,9 +245,20 @@ def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80, doc_id: st
         empty).withColumnRenamed("size", "n_shingles")
 
 
+def _unsettled(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(cluster, component, node)`` of the clusters in which more links may be found.
+
+    A cluster of two is one pair, which has been compared, and one whose documents are all in
+    one component can't gain by more links.
+    """
+    members = clusters.join(groups, "node", "left").select("cluster", F.coalesce("component", "node").alias("component"), "node")
+    open_ = members.groupBy("cluster").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(open_.where("n > 2 and low <> high").select("cluster"), "cluster")
+
+
 def _apart(matrix: DataFrame, clusters: DataFrame) -> DataFrame:
     """The entries of columns in which different clusters meet."""
-    rows = matrix.join(clusters, "node", "left").select("column", "node", "size", F.coalesce("component", "node").alias("cluster"))
+    rows = matrix.join(clusters, "node", "left").select("column", "node", "size", F.coalesce("cluster", "node").alias("cluster"))
     split = rows.groupBy("column").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low <> high")
     return rows.join(split.select("column"), "column")
 
