@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -32,6 +33,9 @@ UNKNOWN = ("He lost his driving license last year.", "You need a license to fish
 ANCHORS = ("licen", "copyright", "rights", "permission", "redistribut", "public", "gpl", "cc by")
 WORD = r"[a-z0-9][a-z0-9.+/-]*[a-z0-9]|[a-z0-9]"
 FAMILIES = tuple(TEMPLATES)
+#: The number before each line, and the line feeds that end a passage: after a sentence, and before a line without words.
+NUMBER = r"(?:^|\n)\d+\t"
+PASSAGE_END = r"(?<=(?:[\p{L}\p{N}]{2}|\d)[.!?][^\p{L}\p{N}\n]{0,4})\n|\n(?=\d+\t[^\p{L}\p{N}\n]*(?:\n|$))"
 
 
 def ngrams(text: str) -> set[str]:
@@ -81,47 +85,79 @@ def _numbers(values: list[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def _classified(paragraph: Column) -> Column:
-    """``(family, probability, confirmed)`` of a lower-case paragraph; the family is null if unknown."""
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _anchored(text: Column) -> Column:
+    return F.greatest(*[F.contains(text, F.lit(a)) for a in ANCHORS])
+
+
+def _classified(passage: Column) -> Column:
+    """``(family, probability, confirmed)`` of a lower-case passage; the family is null if unknown."""
     weights, offsets = model()
     table = F.create_map(*[c for n, w in weights.items() for c in (F.lit(n), _numbers(w))])
-    words = F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0))
-    run = lambda n: F.transform(words, lambda _, i: F.when(i + n <= F.size(words), F.array_join(F.slice(words, i + 1, F.lit(n)), " ")))
-    anchored = lambda r: F.greatest(*[F.contains(r, F.lit(a)) for a in ANCHORS])
-    found = F.filter(F.array_distinct(F.concat(run(1), run(2), run(3))), anchored)
     zero = _numbers([0.0] * len(offsets))
-    score = F.aggregate(found, _numbers(offsets), lambda total, n: F.zip_with(total, F.coalesce(F.element_at(table, n), zero), lambda a, b: a + b))
+    run = lambda words, n: F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<!\S)(?=(\S+" + r" \S+" * (n - 1) + "))"), F.lit(1))
+    found = lambda words: F.array_distinct(F.concat(*[F.filter(run(words, n), _anchored) for n in (1, 2, 3)]))
+    score = lambda words: F.aggregate(
+        found(words), _numbers(offsets), lambda total, n: F.zip_with(total, F.coalesce(F.element_at(table, n), zero), lambda a, b: a + b))
     odds = lambda s: F.transform(s, lambda v: F.exp(v - F.array_max(s)))
     templates = F.array(*[F.array(*[F.array(*map(F.lit, sorted(set(re.findall(WORD, t.lower()))))) for t in ts]) for ts in TEMPLATES.values()])
 
-    def verdict(one: Column) -> Column:
-        top, of = F.array_max(one.odds), F.array_position(one.odds, F.array_max(one.odds)).cast("int")
+    def verdict(odds: Column, words: Column) -> Column:
+        top, of = F.array_max(odds), F.array_position(odds, F.array_max(odds)).cast("int")
         close = F.exists(F.coalesce(F.get(templates, of - 1), F.array(F.array(F.lit("")))),
-                         lambda t: F.size(F.array_intersect(t, one.words)) >= 0.75 * F.size(t))
+                         lambda t: F.size(F.array_intersect(t, words)) >= 0.75 * F.size(t))
         return F.struct(F.get(F.array(*map(F.lit, FAMILIES)), of - 1).alias("family"),
-                        (top / F.aggregate(one.odds, F.lit(0.0), lambda a, b: a + b)).alias("probability"), close.alias("confirmed"))
+                        (top / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)).alias("probability"), close.alias("confirmed"))
+
+    words = F.regexp_extract_all(passage, F.lit(WORD), F.lit(0))
+    return _bound(words, lambda w: _bound(score(w), lambda s: _bound(odds(s), lambda o: verdict(o, w))))
 
-    # Arrays of one element name a value, so that it is worked out once.
-    scored = F.transform(F.array(score), lambda s: F.struct(odds(s).alias("odds"), words.alias("words")))
-    return F.get(F.transform(scored, verdict), F.lit(0))
+
+def _notices(passage: Column, least: float) -> Column:
+    """The notices of a passage of numbered lines: what it says as a whole, and lines that are notices of their own."""
+    lines = F.filter(F.transform(F.split(passage, "\n"), lambda p: F.struct(
+        F.substring_index(p, "\t", 1).cast("int").alias("line"), F.regexp_replace(p, NUMBER, " ").alias("text"))), lambda p: _anchored(p.text))
+    whole = F.struct(F.lit(-1).alias("line"), F.regexp_replace(passage, NUMBER, " ").alias("text"))
+    judged = F.transform(F.concat(F.array(whole), lines), lambda p: _bound(_classified(p.text), lambda v: F.struct(
+        p.line.alias("line"), *[v[c].alias(c) for c in ("family", "probability", "confirmed")])))
+    known = lambda v: v.family.isNotNull() & (v.probability >= least)
+
+    def chosen(all_: Column) -> Column:
+        top, single = F.get(all_, F.lit(0)), F.filter(all_, lambda v: (v.line >= 0) & known(v))
+        same = F.filter(single, lambda v: v.confirmed & (v.family == top.family))
+        other = F.filter(single, lambda v: v.confirmed & (v.family != top.family))
+        # A wrapped notice starts at the first line that sounds like one and is not another family's.
+        start = F.filter(all_, lambda v: (v.line >= 0) & v.family.isNotNull() & ~(known(v) & v.confirmed & (v.family != top.family)))
+        line = F.coalesce(F.get(start, F.lit(0)).line, F.get(all_, F.lit(1)).line, F.substring_index(passage, "\t", 1).cast("int"))
+        joined = F.array(F.struct(line.alias("line"), *[top[c].alias(c) for c in ("family", "probability", "confirmed")]))
+        return F.when(known(top), F.concat(F.when(F.size(same) > 1, same).otherwise(joined), other)).otherwise(single)
+
+    return _bound(judged, chosen)
 
 
 def scan_licences(documents: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
-    """``documents`` with ``licences``: the licence notices among the lines of each text.
+    """``documents`` with ``licences``: the licence notices in each text.
+
+    ``licences`` is an array of ``(line, family, probability, confirmed)`` by the line, from 0,
+    in which the notice starts. Notices are often wrapped, so lines are joined into passages,
+    which end at blank lines, at comment lines without words, and at lines that end a sentence.
+    Each passage is classified as a whole. Lines that are confirmed notices by themselves, of
+    another family or several of the same, are listed one by one.
 
-    ``licences`` is an array of ``(line, family, probability, confirmed)`` by line, from 0.
-    Every line is classified. One that is likelier no known notice, or whose family is less
-    likely than ``least``, is left out. ``confirmed`` says that three quarters of the words of
-    one of the family's templates occur in the line.
+    A passage that is likelier no known notice, or whose family is less likely than ``least``,
+    is left out. ``confirmed`` says that three quarters of the words of one of the family's
+    templates occur in it.
 
     All of it is Spark SQL expressions on the row itself, so nothing is shuffled. Null and
     empty texts have an empty array. A ``licences`` column in the input is replaced.
     """
     lower = F.lower(F.col(text).cast("string"))
-    anchored = lambda c: F.greatest(*[F.contains(c, F.lit(a)) for a in ANCHORS])
-    lines = F.filter(F.transform(F.split(lower, "\n"), lambda p, i: F.struct(i.alias("line"), p.alias("text"))), lambda p: anchored(p.text))
-    judged = F.transform(lines, lambda p: F.struct(p.line.alias("line"), _classified(p.text).alias("found")))
-    known = F.filter(judged, lambda p: p.found.family.isNotNull() & (p.found.probability >= least))
-    flat = F.transform(known, lambda p: F.struct(p.line.alias("line"), *[p.found[c].alias(c) for c in ("family", "probability", "confirmed")]))
+    numbered = F.array_join(F.transform(F.split(lower, "\n"), lambda p, i: F.concat(i.cast("string"), F.lit("\t"), p)), "\n")
+    passages = F.filter(F.split(numbered, PASSAGE_END), _anchored)
+    found = F.array_sort(F.flatten(F.transform(passages, lambda p: _notices(p, least))))
     none = F.expr("cast(array() as array<struct<line:int,family:string,probability:double,confirmed:boolean>>)")
-    return documents.withColumn("licences", F.when(anchored(lower), flat).otherwise(none))
+    return documents.withColumn("licences", F.when(_anchored(lower), found).otherwise(none))

@@ -27,6 +27,40 @@ def test_families_are_found_and_other_lines_left_alone(spark):
     assert scan_licences(df.where("false")).collect() == []
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+def test_wrapped_notices_are_read_as_a_whole(spark):
+    marked = lambda text, mark: "\n".join(mark + line for line in text.split("\n"))
+    texts = {
+        f"Title\n\n{MIT}\n\nThe end": [(2, "MIT")],
+        f"/*\n{marked(BSD, ' * ')}\n */\nint x;": [(1, "BSD")],
+        marked(f"A tool.\n\n{GPL}\n\n{BSD}", "# "): [(2, "GPL"), (7, "BSD")],
+        "Licensed under the Apache\r\nLicense, Version 2.0.\r\n": [(0, "Apache")],
+        # One-line notices among other lines of their paragraph, with and without full stops.
+        "He went\nhome. It was\nlate.\nReleased under the MIT License.": [(3, "MIT")],
+        "He went\nhome, it was\nReleased under the MIT License\nlate": [(2, "MIT")],
+        "a: released under the MIT License\nb: licensed under the BSD 3-Clause License\nc: released under the MIT License": [(0, "MIT"), (1, "BSD"), (2, "MIT")],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.text: r.licences for r in scan_licences(df).collect()}
+    for text, notices in texts.items():
+        assert [(x.line, x.family) for x in got[text]] == notices, text
+        assert all(x.confirmed for x in got[text]), text
+
+
 def test_no_python_runs_on_executors(spark):
     plan = scan_licences(spark.createDataFrame([("a",)], "text string"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
