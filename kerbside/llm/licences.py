@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 from functools import cache
@@ -25,22 +26,60 @@ TEMPLATES = {
     "Mozilla": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."),
     "Proprietary": ("All rights reserved.", "Copyright, all rights reserved. No part of this work may be reproduced without written permission."),
 }
+#: Short names and identifiers of each family, as tags and sentences give them.
+NAMES = {
+    "Apache": ("Apache-2.0", "Apache License", "Apache License 2.0", "Apache 2.0", "Apache Software License"),
+    "BSD": ("BSD", "BSD-2-Clause", "BSD-3-Clause", "New BSD", "0BSD"),
+    "Creative Commons": ("CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0", "CC-BY-3.0", "CC0-1.0", "CC0", "Creative Commons", "Creative Commons Zero"),
+    "GPL": ("GPL", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "GPLv2", "GPLv3", "LGPL", "LGPL-2.1", "LGPL-3.0-or-later",
+            "LGPLv3", "AGPL", "AGPL-3.0", "AGPL-3.0-only", "AGPLv3", "GNU GPL", "GNU General Public License", "GNU Affero General Public License", "GNU Lesser General Public License"),
+    "MIT": ("MIT", "MIT License", "Expat"),
+    "Mozilla": ("MPL-2.0", "MPL 1.1", "Mozilla Public License", "Mozilla Public License 2.0"),
+    "Proprietary": ("Proprietary", "LicenseRef-Proprietary"),
+}
+#: Ways to name a licence.
+NAMED = ("SPDX-License-Identifier: {}", "License: {}", "{} license", "{}", "{} licensed", "Licensed under {}", "Released under the {}", "Distributed under the terms of the {} license")
+#: More wordings of each family, to learn from.
+WORDINGS = {
+    "Apache": ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements"),
+    "BSD": ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+            "Redistributions in binary form must reproduce the above copyright notice", "Governed by a BSD-style license"),
+    "Creative Commons": ("Available under the Creative Commons Attribution-ShareAlike License", "To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/",
+                         "Dedicated to the public domain under CC0 1.0 Universal"),
+    "GPL": ("You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", "See the GNU General Public License for more details.",
+            "Either version 2 of the License, or (at your option) any later version, as published by the Free Software Foundation"),
+    "MIT": ("Use of this source code is governed by an MIT-style license", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    "Mozilla": ("The contents of this file are subject to the Mozilla Public License Version 1.1", "You can obtain a copy of the MPL at https://mozilla.org/MPL/2.0/"),
+    "Proprietary": ("This file is proprietary and may not be shared.", "Proprietary and confidential information of the company", "Unauthorized use, copying or distribution is prohibited.",
+                    "No part may be copied without prior written permission of the owner."),
+}
 #: Sentences with words of licence notices that grant nothing.
 UNKNOWN = ("He lost his driving license last year.", "You need a license to fish here.", "The public has rights and conditions to meet.",
            "Permission to enter was refused.", "The software is free.", "Copyright law is hard to read.", "She reserved all seats on the right.",
-           "The commons committee released a version of the report.", "Redistribution of income was the subject.", "Rights were reserved for members.")
+           "The commons committee released a version of the report.", "Redistribution of income was the subject.", "Rights were reserved for members.",
+           "SPDX-License-Identifier: ISC", "SPDX-License-Identifier: LicenseRef-Other", "License: see below", "The license was issued by the city.", "He holds a pilot license.",
+           "Apache Spark runs the job.", "The Apache helicopter landed.", "We installed an Apache server.", "Mozilla released a browser.", "FreeBSD and OpenBSD are systems.",
+           "A BSD system was booted.", "He worked under MIT researchers.", "Proprietary formats are hard to read.", "Unauthorized persons must leave.", "They left without permission.",
+           "Public rights of way cross the field.", "Human rights are public matters.", "The copyright of the song was sold.")
 #: Every feature holds one of these, so a paragraph without them has no features.
-ANCHORS = ("licen", "copyright", "rights", "permission", "redistribut", "public", "gpl", "cc by")
-WORD = r"[a-z0-9][a-z0-9.+/-]*[a-z0-9]|[a-z0-9]"
+ANCHORS = ("licen", "copyright", "rights", "permission", "redistribut", "public", "gpl", "cc by", "cc-by", "cc0",
+           "creative commons", "apache", "bsd", "mozilla", "mpl 1", "mpl 2", "mpl-1", "mpl-2", "under mit", "under the mit", "proprietary", "unauthori")
+#: Hyphens part words, so that identifiers read like names.
+WORD = r"[a-z0-9][a-z0-9.+/]*[a-z0-9]|[a-z0-9]"
 FAMILIES = tuple(TEMPLATES)
 #: The number before each line, and the line feeds that end a passage: after a sentence, and before a line without words.
 NUMBER = r"(?:^|\n)\d+\t"
 PASSAGE_END = r"(?<=(?:[\p{L}\p{N}]{2}|\d)[.!?][^\p{L}\p{N}\n]{0,4})\n|\n(?=\d+\t[^\p{L}\p{N}\n]*(?:\n|$))"
 
 
+def split_words(text: str) -> list[str]:
+    """The words in lower case and American spelling."""
+    return re.findall(WORD, text.lower().replace("licence", "license"))
+
+
 def ngrams(text: str) -> set[str]:
     """Runs of one to three words with an anchor in them."""
-    words = re.findall(WORD, text.lower())
+    words = split_words(text)
     runs = (" ".join(words[i: i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
     return {r for r in runs if any(a in r for a in ANCHORS)}
 
@@ -49,19 +88,20 @@ def ngrams(text: str) -> set[str]:
 def model() -> tuple[dict[str, list[float]], list[float]]:
     """Weights of each n-gram and offsets for the families and, last, for an unknown notice.
 
-    Multinomial logistic regression on the templates, whole and with words left out. The
-    unknown class learns from other sentences and from remains too short to tell families
+    Multinomial logistic regression on the templates, names and other wordings, whole and with
+    words left out. The unknown class learns from other sentences and from remains too short to tell families
     apart. A temperature fitted on variants kept aside makes the probabilities honest.
     """
     rng, rows = np.random.default_rng(7), []
-    for k, texts in enumerate([*TEMPLATES.values(), UNKNOWN]):
+    named = {f: [way.format(name) for name in NAMES[f] for way in NAMED] for f in FAMILIES}
+    for k, texts in enumerate([*[(*TEMPLATES[f], *WORDINGS[f], *named[f]) for f in FAMILIES], UNKNOWN]):
         for text in texts:
             words = text.split()
             rows += [(ngrams(text), k, i) for i in range(3)]
-            for i in range(12):
+            for i in range(4 if k < len(FAMILIES) and text in named[FAMILIES[k]] else 12):
                 kept = [w for w in words if rng.random() > 0.12]
                 rows.append((ngrams(" ".join(kept)), k, i))
-    rows += [(set(), len(FAMILIES), i) for i in range(12)]
+    rows = [r for r in rows if r[0]] + [(set(), len(FAMILIES), i) for i in range(12)]
     names = sorted(set().union(*(r for r, _, _ in rows)))
     place = {n: i for i, n in enumerate(names)}
     x, y = np.zeros((len(rows), len(names) + 1)), np.eye(len(FAMILIES) + 1)[[k for _, k, _ in rows]]
@@ -74,8 +114,9 @@ def model() -> tuple[dict[str, list[float]], list[float]]:
         z = np.exp((s := x @ w) - s.max(axis=1, keepdims=True))
         return z / z.sum(axis=1, keepdims=True)
 
+    seen, of = x[~aside], y[~aside]
     for _ in range(800):
-        w -= 0.5 * (x[~aside].T @ (likely(x[~aside], w) - y[~aside]) / (~aside).sum() + 1e-4 * w)
+        w -= 0.5 * (seen.T @ (likely(seen, w) - of) / len(seen) + 1e-4 * w)
     loss = lambda t: -np.log(np.maximum(1e-9, (likely(x[aside], w * t) * y[aside]).sum(axis=1))).mean()
     w = w * min(np.linspace(0.3, 3, 28), key=loss)
     return {n: w[i].round(6).tolist() for n, i in place.items()}, w[-1].round(6).tolist()
@@ -97,14 +138,14 @@ def _anchored(text: Column) -> Column:
 def _classified(passage: Column) -> Column:
     """``(family, probability, confirmed)`` of a lower-case passage; the family is null if unknown."""
     weights, offsets = model()
-    table = F.create_map(*[c for n, w in weights.items() for c in (F.lit(n), _numbers(w))])
+    table = F.from_json(F.lit(json.dumps(weights)), "map<string,array<double>>")
     zero = _numbers([0.0] * len(offsets))
     run = lambda words, n: F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<!\S)(?=(\S+" + r" \S+" * (n - 1) + "))"), F.lit(1))
     found = lambda words: F.array_distinct(F.concat(*[F.filter(run(words, n), _anchored) for n in (1, 2, 3)]))
     score = lambda words: F.aggregate(
         found(words), _numbers(offsets), lambda total, n: F.zip_with(total, F.coalesce(F.element_at(table, n), zero), lambda a, b: a + b))
     odds = lambda s: F.transform(s, lambda v: F.exp(v - F.array_max(s)))
-    templates = F.array(*[F.array(*[F.array(*map(F.lit, sorted(set(re.findall(WORD, t.lower()))))) for t in ts]) for ts in TEMPLATES.values()])
+    templates = F.from_json(F.lit(json.dumps([[sorted(set(split_words(t))) for t in (*TEMPLATES[f], *NAMES[f])] for f in FAMILIES])), "array<array<array<string>>>")
 
     def verdict(odds: Column, words: Column) -> Column:
         top, of = F.array_max(odds), F.array_position(odds, F.array_max(odds)).cast("int")
@@ -150,12 +191,12 @@ def scan_licences(documents: DataFrame, text: str = "text", least: float = 0.5)
 
     A passage that is likelier no known notice, or whose family is less likely than ``least``,
     is left out. ``confirmed`` says that three quarters of the words of one of the family's
-    templates occur in it.
+    templates, or of one of its names, occur in it.
 
     All of it is Spark SQL expressions on the row itself, so nothing is shuffled. Null and
     empty texts have an empty array. A ``licences`` column in the input is replaced.
     """
-    lower = F.lower(F.col(text).cast("string"))
+    lower = F.replace(F.lower(F.col(text).cast("string")), F.lit("licence"), F.lit("license"))
     numbered = F.array_join(F.transform(F.split(lower, "\n"), lambda p, i: F.concat(i.cast("string"), F.lit("\t"), p)), "\n")
     passages = F.filter(F.split(numbered, PASSAGE_END), _anchored)
     found = F.array_sort(F.flatten(F.transform(passages, lambda p: _notices(p, least))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kerbside.llm.licences import TEMPLATES, scan_licences
+from kerbside.llm.licences import TEMPLATES, UNKNOWN, WORDINGS, scan_licences
 
 UNSEEN = {
     "code is licensed under the apache license version 2.0": "Apache",
@@ -10,6 +10,25 @@ UNSEEN = {
     "distributed under the GNU General Public License version 2": "GPL",
     "(c) 2020 A. Writer. All rights reserved.": "Proprietary",
 }
+#: Notices made up for the test and kept out of the model's texts; those under None grant nothing.
+HELD_OUT = {
+    "Apache": ("// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception", "The project is made available under version 2.0 of the Apache License.",
+               "Dieses Projekt steht unter der Apache License 2.0", "This file is part of Lantern, which is covered by the Apache-2.0 licence."),
+    "BSD": ("# SPDX-License-Identifier: BSD-2-Clause-Patent", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+            "You may use this under the terms of the simplified BSD license.", "license = \"BSD-3-Clause\""),
+    "Creative Commons": ("SPDX-License-Identifier: CC-BY-NC-ND-4.0", "Photos are shared under a Creative Commons Attribution-ShareAlike licence.",
+                         "Text is available under CC BY-SA 3.0 unless noted.", "To the extent possible under law, the author has waived all copyright via CC0."),
+    "GPL": ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", "This library is free software; you can redistribute it under the GNU Lesser General Public License 2.1.",
+            "The plugin is GPLv3 or later.", "You should have received a copy of the GNU General Public License along with this program."),
+    "MIT": ("-- SPDX-License-Identifier: MIT-0", "\"license\": \"MIT\",", "Copyright 2019 The Authors, MIT licensed.", "Use of this code is subject to the MIT/X11 license."),
+    "Mozilla": ("<!-- SPDX-License-Identifier: MPL-2.0-no-copyleft-exception -->", "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+                "The add-on is offered under the Mozilla Public Licence 1.1", "license: MPL-2.0"),
+    "Proprietary": ("This software is proprietary and confidential.", "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+                    "(C) Lantern Ltd. All Rights Reserved Worldwide", "May not be copied or distributed without the prior written permission of Lantern Ltd."),
+    None: ("The Apache web server was restarted twice.", "The town issued a liquor license to the new bar.", "Public opinion on voting rights has changed.",
+           "She took the file without permission.", "A FreeBSD machine runs in the cellar.", "He studied under MIT professors for years.",
+           "Firefox is made by Mozilla.", "SPDX-License-Identifier: Zlib", "The copyright office opens at nine.", "The judge revoked his licence to practise medicine."),
+}
 OTHER = ("The public library was open.", "A license to kill", "rights and wrongs", "word " * 3000 + "public", "")
 
 
@@ -61,6 +80,24 @@ def test_wrapped_notices_are_read_as_a_whole(spark):
         assert all(x.confirmed for x in got[text]), text
 
 
+def test_tags_are_found(spark):
+    tags = {"MIT": "MIT", "Apache-2.0": "Apache", "GPL-2.0": "GPL", "BSD-3-Clause": "BSD", "MPL-2.0": "Mozilla", "CC-BY-4.0": "Creative Commons"}
+    df = spark.createDataFrame([(k, f"// SPDX-License-Identifier: {k}\nint x;") for k in tags], "tag string, text string")
+    got = {r.tag: [(x.line, x.family, x.confirmed) for x in r.licences] for r in scan_licences(df).collect()}
+    assert got == {k: [(0, f, True)] for k, f in tags.items()}
+
+
+def test_recall_on_notices_kept_out_of_training(spark):
+    texts = {t: f for f, ts in HELD_OUT.items() for t in ts}
+    model_texts = {t for known in (TEMPLATES, WORDINGS) for ts in known.values() for t in ts} | set(UNKNOWN)
+    assert not model_texts & set(texts)
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: [x.family for x in r.licences] for r in scan_licences(df).collect()}
+    right = {f: sum(got[t] == ([f] if f else []) for t in ts) for f, ts in HELD_OUT.items()}
+    assert right.pop(None) >= 9, right
+    assert min(right.values()) >= 3 and sum(right.values()) >= 25, right
+
+
 def test_no_python_runs_on_executors(spark):
     plan = scan_licences(spark.createDataFrame([("a",)], "text string"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
