@@ -57,14 +57,16 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def scan_secrets(documents: DataFrame, owner: Column, repository: Column, text: str = "text",
-                 example_owners: int = 5) -> DataFrame:
+                 example_owners: int = 5, example_repositories: int = 10) -> DataFrame:
     """The columns of ``documents`` with ``secrets``: spans, and whether each looks live.
 
     ``secrets`` is an array of ``(start, end, kind, owners, repositories, live)`` by start and
     kind, in code points with the end excluded. Each value's hash is counted over the distinct
     owners and repositories of the whole corpus. A value that ``example_owners`` or more owners
-    have is a widely copied example; any other looks live. Opaque runs, which nothing but their
-    looks makes credentials, are kept only when they look live.
+    have is a widely copied example, and so is one in ``example_repositories`` or more
+    repositories of at least two owners; any other looks live, as one owner may use a credential
+    everywhere. Opaque runs, which nothing but their looks makes credentials, are kept only when
+    they look live.
 
     Only hashes of values are shuffled, never the values. Counts are taken in steps (owner and
     repository, owner, value), so a value found in most documents is added up in every task
@@ -82,10 +84,10 @@ def scan_secrets(documents: DataFrame, owner: Column, repository: Column, text:
         .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    span = F.struct("start", F.col("kind").alias("rank"), "end", "owners", "repositories",
-                    (F.col("owners") < example_owners).alias("live"))
+    copied = (F.col("owners") >= example_owners) | ((F.col("owners") > 1) & (F.col("repositories") >= example_repositories))
+    span = F.struct("start", F.col("kind").alias("rank"), "end", "owners", "repositories", (~copied).alias("live"))
     secrets = (
-        each.join(exposure, "value").where(f"kind < {KINDS.index('opaque')} or owners < {example_owners}")
+        each.join(exposure, "value").where((F.col("kind") < KINDS.index("opaque")) | ~copied)
         .groupBy("key1", "key2").agg(F.array_sort(F.collect_set(span)).alias("secrets"))
     )
     kind = F.array(*map(F.lit, KINDS))

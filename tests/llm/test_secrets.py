@@ -46,3 +46,15 @@ def test_values_of_many_owners_are_examples(spark):
     assert masked[20] == "[SECRET] [SECRET]"
     assert masked[21] is None and masked[22] == ""
     assert scan_secrets(docs.where("false"), F.col("source"), F.col("doc_id")).collect() == []
+
+
+def test_values_in_many_repositories_of_few_owners_are_examples(spark):
+    # Credentials made up for the test, each with its owners, its repositories and whether it looks live.
+    cases = [(1, 40, True), (2, 9, True), (2, 10, False), (3, 12, False), (4, 4, True), (4, 40, False), (5, 5, False)]
+    rows = [(f"{case}-{i}", f"owner{i % case[0]}", f"password=made-up-{case[0]}-{case[1]} {OPAQUE}{case[0]}x{case[1]}") for case in cases for i in range(case[1])]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id string, source string, text string"), F.col("source"), F.col("doc_id"))
+    got = {r.doc_id: [(s.kind, s.owners, s.repositories, s.live) for s in r.secrets] for r in found.collect()}
+    for owners, repositories, live in cases:
+        kinds = ["assign", "opaque"] if live else ["assign"]
+        for i in range(repositories):
+            assert got[f"{(owners, repositories, live)}-{i}"] == [(k, owners, repositories, live) for k in kinds]
