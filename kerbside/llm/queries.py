@@ -68,8 +68,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four best segmentations of every document into SentencePiece pieces."""
-    return segmentation.segment_documents(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model"))
+    """The four best segmentations of every document into SentencePiece pieces, and whether the best gives the text back."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return segmentation.segment_documents(documents, tokenizer_file("piece_bpe_32k.model"), restored="restored")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

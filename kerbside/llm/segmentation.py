@@ -45,6 +45,7 @@ class Lattice:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in size if model.is_byte(i)}
         self.unknown, self.worst, self.most = model.unk_id(), float(scores.min()) - 10, max(map(len, names))
         self.text = {i: n.replace(SPACE, " ").encode() for n, i in zip(names, plain)} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.texts = pa.array([self.text.get(i, b"\xef\xbf\xbd") for i in size], pa.large_binary())
         codes = np.array([self._hash(n) for n in names], U64)
         order = np.argsort(codes)
         self.codes, self.code_ids, self.code_scores = codes[order], np.array(plain)[order], scores[order]
@@ -134,11 +135,23 @@ class Lattice:
         """The text of the pieces, without the space that encoding puts before it."""
         return b"".join(self.text.get(i, b"\xef\xbf\xbd") for i in ids).decode("utf-8", "replace").removeprefix(" ")
 
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of many texts from their pieces, with the space that encoding puts before them."""
+        parts = self.texts.take(ids.flatten())
+        ends = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1) if len(parts) else np.zeros(1, np.int64)
+        at = ends[ids.offsets.to_numpy() - ids.offsets[0].as_py()]
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(at), parts.buffers()[2]])
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """Each text with a space before it; null and empty texts stay empty."""
+    texts = pc.fill_null(texts, "")
+    return pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+
 
 def chunks(texts: pa.Array) -> Words:
     """Each text with a space before it, cut where no piece can cross: before spaces, and around other white space."""
-    texts = pc.fill_null(texts, "")
-    data, at = text_bytes(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
+    data, at = text_bytes(spaced(texts))
     space, other = data == 0x20, (data >= 0x09) & (data <= 0x0D)
     cut = np.ones(len(data) + 1, bool)
     cut[1:-1] = (space[1:] & ~space[:-1]) | other[1:] | other[:-1]
@@ -206,29 +219,34 @@ CHANGES = pa.list_(pa.struct([("loss", pa.float64()), ("changes", pa.list_(pa.st
     ("start", pa.int32()), ("length", pa.int32()), ("pieces", pa.list_(pa.int32()))])))]))
 
 
-def segment_documents(documents: DataFrame, model: str, n: int = 4, text: str = "text") -> DataFrame:
+def segment_documents(documents: DataFrame, model: str, n: int = 4, text: str = "text", restored: str | None = None) -> DataFrame:
     """``documents`` with the text replaced by ``pieces``, its best segmentation, and ``others``.
 
     :param model: path of a SentencePiece model that every executor can read.
     :param n: segmentations wanted. ``others`` lists the next ``n - 1``, or as many as there
         are: how much less likely each is, as a difference of log probabilities, and the runs of
         ``pieces`` it replaces. :func:`apply_changes` gives the pieces themselves.
+    :param restored: name of a column to add, which says whether the text made from ``pieces``
+        equals the original. A null text counts as empty.
 
     No piece crosses from text into a space, so each text falls into chunks with ways of their
     own. The best of the text are put together from the best of its chunks, which loses none.
     Of equally likely ways any may come first. Null and empty texts have no pieces.
     """
-    others = [f for f in documents.schema if f.name not in (text, "pieces", "others")]
+    others = [f for f in documents.schema if f.name not in (text, "pieces", "others", restored)]
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text, PIECE):
             best, more = _segmenter(model).segment(batch[text], n)
-            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in others), best, pa.array(more, CHANGES)],
-                                             [*(f.name for f in others), "pieces", "others"])
+            made = {f.name: batch[f.name] for f in others} | {"pieces": best, "others": pa.array(more, CHANGES)}
+            if restored:
+                made[restored] = pc.equal(_segmenter(model).lattice.decode_all(best), spaced(batch[text]).cast(pa.large_binary()))
+            yield pa.RecordBatch.from_arrays(list(made.values()), list(made))
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)
     return documents.mapInArrow(
-        segment, f"{schema}pieces array<int>, others array<struct<loss:double,changes:array<struct<start:int,length:int,pieces:array<int>>>>>")
+        segment, f"{schema}pieces array<int>, others array<struct<loss:double,changes:array<struct<start:int,length:int,pieces:array<int>>>>>"
+        + (f", `{restored}` boolean" if restored else ""))
 
 
 def apply_changes(pieces: list[int], changes: list) -> list[int]:
@@ -244,7 +262,8 @@ def decode_documents(segmented: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_segmenter(model).lattice.decode(p) for p in batch["pieces"].to_pylist()]
+            found = _segmenter(model).lattice.decode_all(batch["pieces"]).to_pylist()
+            texts = [t.decode("utf-8", "replace").removeprefix(" ") for t in found]
             yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in others), pa.array(texts, pa.string())], [*(f.name for f in others), "text"])
 
     return segmented.mapInArrow(decode, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others) + "text string")

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from kerbside.llm.queries import tokenizer_file
+from kerbside.llm.queries import document_pieces, tokenizer_file
 from kerbside.llm.segmentation import Segmenter, apply_changes, decode_documents, segment_documents
 
 FILE = tokenizer_file("piece_bpe_32k.model")
@@ -45,3 +45,17 @@ def test_documents_come_back(spark):
     back = sorted(map(tuple, decode_documents(made, FILE).collect()))
     assert back == sorted((i, t or "") for i, t, _ in rows)
     assert segment_documents(df.where("false"), FILE).collect() == []
+    assert [r.restored for r in segment_documents(df.where("doc_id < 5"), FILE, restored="restored").collect()] == [True] * (len(rows) - 1)
+
+
+def test_every_document_of_a_table_is_decoded(spark, data_root):
+    assert [tuple(r) for r in document_pieces(spark, f"{data_root}/sf0.001").select("restored").distinct().collect()] == [(True,)]
+
+
+def test_a_text_that_does_not_come_back_is_seen():
+    lattice = SEGMENTER.lattice
+    best, _ = SEGMENTER.segment(pa.array(["the end", "", "é🙂"]), 1)
+    assert lattice.decode_all(best).to_pylist() == [b" the end", b"", " é🙂".encode()]
+    assert lattice.decode_all(best.slice(1)).to_pylist() == [b"", " é🙂".encode()]
+    wrong = pa.array([[*best[0].as_py()[:-1]], [lattice.unknown]], pa.list_(pa.int32()))
+    assert lattice.decode_all(wrong).to_pylist() == [b" the", "\ufffd".encode()]
