@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import embeddings, licences, mixing, ngrams, quality, secrets, segmentation, token_files
+from kerbside.llm import collocations, embeddings, licences, mixing, ngrams, quality, secrets, segmentation, token_files
 from kerbside.llm.tables import stored
 from kerbside.plans.checkpoints import scratch_path
 from kerbside.sources.tables import table
@@ -76,3 +76,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document, by line."""
     return licences.scan_licences(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))

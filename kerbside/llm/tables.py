@@ -30,21 +30,29 @@ def row_keys(*columns: Column | str) -> list[Column]:
 MARKS = 1 << 25
 
 
-def marks(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of :data:`MARKS` bits with the low bits of every hash in the one column set.
+def marks(hashes: DataFrame, size: int = MARKS) -> np.ndarray:
+    """A bitmap of ``size`` bits, a power of two from 2^15 on, with the low bits of every hash in the one column set.
 
-    It takes 4 MB however many rows there are, so every task can have it. A hash whose bit is
-    not set is not among the rows; one whose bit is set probably is.
+    It takes ``size / 8`` bytes however many rows there are, so every task can have it. A hash
+    whose bit is not set is not among the rows; one whose bit is set probably is.
     """
-    place = F.pmod(F.col(hashes.columns[0]), F.lit(MARKS)) + 1
+    place = F.pmod(F.col(hashes.columns[0]), F.lit(size)) + 1
     parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros((MARKS >> 15, 4096), np.uint8)
+    out = np.zeros((size >> 15, 4096), np.uint8)
     for part, bits in parts.toLocalIterator():
         out[part - 1] = np.frombuffer(bits, np.uint8)
     return out.ravel()
 
 
+def marks_for(rows: int) -> int:
+    """Bits for a bitmap of so many hashes: 16 to 32 each, and 64 MB in all at most.
+
+    Beyond that, more hashes are taken for marked that are not.
+    """
+    return 1 << min(29, max(20, (16 * rows).bit_length()))
+
+
 def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the 64-bit hashes have their bit set."""
-    place = hashes & np.uint64(MARKS - 1)
+    place = hashes & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1

@@ -17,8 +17,16 @@ PIECE = 1 << 21
 #: Words of more bytes than this are hashed one by one.
 LONG = 48
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def byte_set(chars: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it is one of ``chars``."""
+    out = np.zeros(256, bool)
+    out[list(chars)] = True
+    return out
+
+
+SPACE = byte_set(b" \t\n\v\f\r")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"): ord("Z") + 1] += 32
 
@@ -70,13 +78,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def find_words(texts: pa.Array, lower: bool = True) -> Words:
-    """Runs of anything but ASCII white space, with A-Z in lower case if ``lower``."""
+def find_words(texts: pa.Array, lower: bool = True, between: np.ndarray = SPACE) -> Words:
+    """Runs of bytes that are not in ``between``, with A-Z in lower case if ``lower``."""
     data, at = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     solid = np.zeros(len(data) + 2, bool)
-    np.logical_not(_SPACE[data], out=solid[1:-1])
+    np.logical_not(between[data], out=solid[1:-1])
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = True
     starts = np.flatnonzero(solid[1:] & (~solid[:-1] | cut))
