@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import collocations, embeddings, licences, mixing, ngrams, quality, secrets, segmentation, token_files
+from kerbside.llm import collocations, embeddings, licences, mixing, ngrams, quality, search, secrets, segmentation, token_files
 from kerbside.llm.tables import stored
 from kerbside.plans.checkpoints import scratch_path
 from kerbside.sources.tables import table
@@ -81,3 +81,8 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find items that leaked into the corpus."""
+    return search.ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
