@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import collocations, embeddings, licences, mixing, ngrams, quality, search, secrets, segmentation, token_files
+from kerbside.llm import collocations, embeddings, licences, mixing, ngrams, packing, quality, search, secrets, segmentation, token_files
 from kerbside.llm.tables import stored
 from kerbside.plans.checkpoints import scratch_path
 from kerbside.sources.tables import table
@@ -86,3 +86,9 @@ def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, to find items that leaked into the corpus."""
     return search.ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens stand in as few sequences of 2,048 as best fit finds."""
+    packed = packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end=0)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbside.llm.tables import stored
-from kerbside.llm.words import Numbered, find_words, pieces
+from kerbside.llm.words import Numbered, Words, find_words, pieces
 
 #: Bytes of text handled at once, sequences in a record batch, and words whose ids a worker remembers.
 PIECE = 1 << 21
@@ -42,6 +42,9 @@ class WordIds:
         self.slots = Numbered()
         self.ids, self.starts = np.array([self.end], np.int32), np.array([0, 1], np.int64)
 
+    def split(self, texts: pa.Array) -> Words:
+        return find_words(texts, lower=False)
+
     def learn(self, words: list[str]) -> None:
         """Append the ids of the words; they are encoded side by side and told apart by offsets."""
         parts = [words[i: i + 500] for i in range(0, len(words), 500)]
@@ -56,7 +59,7 @@ class WordIds:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with its end, and how many each has."""
-        words = find_words(texts, lower=False)
+        words = self.split(texts)
         hashes, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.slots) + len(hashes) > REMEMBERED:
             self.clear()
