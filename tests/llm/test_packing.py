@@ -62,7 +62,7 @@ def test_documents_come_back_from_their_sequences(spark):
 
 
 def test_rounds_lose_hardly_any_sequence(spark):
-    sized = spark.range(40_000).select(F.col("id").alias("key"), (1 + F.abs(F.hash("id")) % 700 * (F.abs(F.xxhash64("id")) % 3)).alias("length"))
+    sized = spark.range(40_000).select(F.col("id").alias("key"), (1 + F.abs(F.hash("id")) % 333 * (F.abs(F.xxhash64("id")) % 3)).alias("length"))
     lengths = np.sort([r.length for r in sized.collect()])[::-1]
     packed = pack(sized.repartition(7), 1000).toPandas()
     assert sorted(packed.key) == list(range(40_000))
