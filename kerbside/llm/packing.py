@@ -24,15 +24,19 @@ GIVEN_BACK = 8
 #: The last byte but one of white space outside ASCII, and ASCII controls that some take for white space.
 _WIDE_SPACE = byte_set(b"\xc2\x9a\x80\x81\xa0")
 _CONTROL = byte_set(b"\x1c\x1d\x1e\x1f")
+_MARKS, _PLAIN = byte_set(b".,;:!?)"), byte_set(b"".join(bytes([c]) for c in range(128) if chr(c).isalnum()))
 
 
 class SpacedWordIds(WordIds):
     """Token ids of words with the white space before them, each encoded once.
 
-    For a byte-level tokenizer that starts a new part wherever white space follows other text,
-    the ids of a text are those of these words, one after another.
+    For a byte-level tokenizer that starts a new part wherever white space follows other text
+    or punctuation follows a letter, the ids of a text are those of these words and marks, one
+    after another.
     """
 
+    remembered = 2_000_000
+
     def split(self, texts: pa.Array) -> Words:
         data, at = text_bytes(texts)
         space, high = SPACE[data], data >= 0x80
@@ -40,6 +44,7 @@ class SpacedWordIds(WordIds):
         before[1:] = space[:-1] | _CONTROL[data[:-1]]
         before[2:] |= high[1:-1] & _WIDE_SPACE[data[:-2]]
         start = space & ~before
+        start[1:] |= _MARKS[data[1:]] & _PLAIN[data[:-1]]
         start[at[:-1][at[:-1] < at[1:]]] = True
         starts = np.flatnonzero(start)
         return Words(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, at))
@@ -125,8 +130,10 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def _sweep(capacity: int, number: int, last: bool):
     """Pack a task's pieces; the emptiest sequences are given back unless this is the last round."""
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("length", pa.int64())])).sort_by([("length", "descending"), ("key", "ascending")])
-        lengths = held["length"].to_numpy()
+        held = [(b["key"].to_numpy(), b["length"].to_numpy()) for b in batches] or [(np.empty(0, np.int64),) * 2]
+        keys, lengths = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((keys, -lengths))
+        keys, lengths = keys[order], lengths[order]
         sequence, offset = best_fit(lengths, capacity)
         filled = np.bincount(sequence, lengths)
         back = np.zeros(len(filled), bool)
@@ -134,7 +141,7 @@ def _sweep(capacity: int, number: int, last: bool):
             back[np.argsort(filled, kind="stable")[:GIVEN_BACK]] = True
         first = (number << 56) + (TaskContext.get().partitionId() << 32)
         for batch in pa.table({
-                "key": held["key"], "length": held["length"], "sequence_id": first + sequence, "offset": offset, "back": back[sequence]}).to_batches(100_000):
+                "key": keys, "length": lengths, "sequence_id": first + sequence, "offset": offset, "back": back[sequence]}).to_batches(100_000):
             yield batch
 
     return sweep

@@ -32,6 +32,8 @@ class WordIds:
     its words, one after another. Slot 0 holds the id that ends a document.
     """
 
+    remembered = REMEMBERED
+
     def __init__(self, path: str, end: int):
         # Spark runs a task for each core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -61,7 +63,7 @@ class WordIds:
         """The ids of all texts, each with its end, and how many each has."""
         words = self.split(texts)
         hashes, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.slots) + len(hashes) > REMEMBERED:
+        if len(self.slots) + len(hashes) > self.remembered:
             self.clear()
         new = np.flatnonzero(self.slots.find(hashes) < 0)
         if len(new):
@@ -156,10 +158,10 @@ def read_tokens(files: DataFrame, path: str) -> DataFrame:
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(path)
-        for part, name in ((p, n) for b in batches for p, n in zip(b["part"].to_pylist(), b["file"].to_pylist())):
+        for before, name in ((p, n) for b in batches for p, n in zip(b["before"].to_pylist(), b["file"].to_pylist())):
             source = f"{folder}/{name}"
             with (pa.memory_map(source) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(source)) as file:
-                reader, at, start, crc = pa.ipc.open_file(file), 0, 0, 0
+                reader, at, start, crc = pa.ipc.open_file(file), before, before, 0
                 for k in range(reader.num_record_batches):
                     batch = reader.get_batch(k)
                     ids, used, ends = (batch[c].flatten() for c in ("ids", "used", "ends"))
@@ -170,12 +172,10 @@ def read_tokens(files: DataFrame, path: str) -> DataFrame:
                     crc, at = zlib.crc32(ids[begin:], crc), at + len(ids)
                     made = list(zip(*made)) or [[], [], []]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([part] * len(made[0]), pa.int64()), batch["documents"].flatten(), *(pa.array(m, pa.int64()) for m in made)],
-                        ["part", "doc_id", "start", "n_tokens", "ids_crc32"])
+                        [batch["documents"].flatten(), *(pa.array(m, pa.int64()) for m in made)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # One row per file, added up in order of the parts.
+    # One row per file, added up in order of the parts. Every task then knows where its files begin.
     before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
-    offsets = files.select("part", before.alias("before"))
-    found = files.select("part", "file").repartition(max(1, files.count()), "part").mapInArrow(
-        read, "part long, doc_id long, start long, n_tokens long, ids_crc32 long")
-    return found.join(offsets, "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
+    placed = files.select("file", before.alias("before"), F.row_number().over(Window.orderBy("part")).alias("place"))
+    return placed.repartitionById(max(1, files.count()), "place").select("file", "before").mapInArrow(
+        read, "doc_id long, start long, n_tokens long, ids_crc32 long")
