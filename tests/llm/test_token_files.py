@@ -45,3 +45,10 @@ def test_files_give_every_document_back(spark, scratch_dir):
             start += n
     path = f"{scratch_dir}/none"
     assert read_tokens(write_tokens(df.where("false"), path, FILE, 2), path).collect() == []
+
+
+def test_reading_joins_nothing(spark, scratch_dir):
+    df = spark.createDataFrame([(i, "x y") for i in range(9)], "doc_id long, text string")
+    found = read_tokens(write_tokens(df, f"file://{scratch_dir}/ids", FILE, 2, 16, 3), f"file://{scratch_dir}/ids")
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.start for r in found.collect()) == [i * 3 for i in range(9)]
