@@ -18,7 +18,7 @@ from kerbside.llm.words import U64, Words, byte_set, find_words, mix, pieces
 PIECE_ENDS = byte_set(b".,;:!?\n\v\f\r")
 BETWEEN = PIECE_ENDS | byte_set(b" \t")
 #: Occurrences that a task counts at once.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 #: Parts in which a language's phrases are ranked before their best meet.
 PARTS = 64
 
