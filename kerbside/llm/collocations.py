@@ -19,6 +19,8 @@ PIECE_ENDS = byte_set(b".,;:!?\n\v\f\r")
 BETWEEN = PIECE_ENDS | byte_set(b" \t")
 #: Occurrences that a task counts at once.
 BLOCK = 1_000_000
+#: Occurrences in a row of their tables.
+ROW = 128
 #: Parts in which a language's phrases are ranked before their best meet.
 PARTS = 64
 
@@ -56,15 +58,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield block()
 
 
-def _rows(items: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """Occurrences as one row per text, without texts that have none."""
+def _rows(items: np.ndarray) -> pa.RecordBatch:
+    """Occurrences as rows of about :data:`ROW`, cut only after a 0, without rows that hold nothing else."""
+    zeros = np.flatnonzero(items == 0)
+    at = np.unique(np.concatenate([[0], zeros[np.diff(zeros // ROW, prepend=0) > 0] + 1, [len(items)]]))
     rows = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(items.view(np.int64)))
     some = np.concatenate([[0], np.cumsum(items != 0)])[at]
     return pa.RecordBatch.from_arrays([rows.filter(pa.array(some[1:] > some[:-1]))], ["items"])
 
 
 def _occurrences(frequent: Broadcast):
-    """Every text's frequent words in order; 0 stands for any other word and for the end of a piece or text."""
+    """The frequent words of all texts in order; 0 stands for any other word and for the end of a piece or text."""
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words, ids = _items(batch)
@@ -72,9 +76,7 @@ def _occurrences(frequent: Broadcast):
             ends = np.cumsum(PIECE_ENDS[words.data], dtype=np.int32)
             after = ends[words.starts[1:]] > ends[words.ends[:-1] - 1]
             cut = np.union1d(np.flatnonzero(after) + 1, words.first[1:][words.first[1:] > 0])
-            texts = np.searchsorted(cut, words.first, "right") + words.first
-            texts[0] = 0
-            yield _rows(np.insert(ids, cut, 0), texts)
+            yield _rows(np.insert(ids, cut, 0))
 
     return occurrences
 
@@ -87,33 +89,47 @@ def _joined(items: np.ndarray) -> np.ndarray:
     return out
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The occurrences of many texts end to end, after a 0."""
+    held, size = [np.zeros(1, U64)], 0
+    for batch in batches:
+        held.append(batch["items"].flatten().to_numpy().view(U64))
+        size += len(held[-1])
+        if size >= BLOCK:
+            yield np.concatenate(held)
+            held, size = held[:1], 0
+    yield np.concatenate(held)
+
+
 def _count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases one word longer than the occurrences given, with how often a block of texts has them."""
-    held: list[np.ndarray] = []
+    for items in _blocks(batches):
+        phrases, n = np.unique(_joined(items), return_counts=True)
+        some = phrases != 0
+        yield pa.RecordBatch.from_pydict({"phrase": phrases[some].view(np.int64), "a": n[some]})
 
-    def block() -> pa.RecordBatch:
-        items = np.concatenate([np.zeros(1, U64), *held])
-        held.clear()
-        ids, at, n = np.unique(_joined(items), return_index=True, return_counts=True)
-        some = ids != 0
-        return pa.RecordBatch.from_pydict({
-            "phrase": ids[some].view(np.int64), "head": items[at[some]].view(np.int64), "tail": items[at[some] + 1].view(np.int64), "a": n[some]})
 
-    for batch in batches:
-        held.append(batch["items"].flatten().to_numpy().view(U64))
-        if sum(map(len, held)) >= BLOCK:
-            yield block()
-    yield block()
+def _parts(frequent: Broadcast):
+    """What the frequent phrases consist of: the phrases without their last and without their first word."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in _blocks(batches):
+            phrases = _joined(items)
+            phrases[~marked(frequent.value, phrases)] = 0
+            phrases, at = np.unique(phrases, return_index=True)
+            phrases, at = phrases[phrases != 0], at[phrases != 0]
+            yield pa.RecordBatch.from_pydict({
+                "phrase": phrases.view(np.int64), "head": items[at].view(np.int64), "tail": items[at + 1].view(np.int64)})
+
+    return parts
 
 
 def _extend(frequent: Broadcast):
     """Occurrences of the frequent phrases one word longer than those given."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch["items"].offsets.to_numpy()
             items = _joined(batch["items"].flatten().to_numpy().view(U64))
             items[~marked(frequent.value, items)] = 0
-            yield _rows(items, at - at[0])
+            yield _rows(items)
 
     return extend
 
@@ -158,8 +174,8 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, top:
     percent as often. Equal scores are ranked by falling ``a``, then by the phrase's bytes.
 
     The occurrences of frequent words are written once, in text order. Each level joins
-    occurrences at neighbouring places of a piece, counts the phrases that this forms, and
-    writes the occurrences of the frequent ones for the next level. The frequent phrases reach
+    occurrences at neighbouring places of a piece, counts the phrases that this forms by their
+    hashes alone, looks up the words of the frequent ones, and writes the occurrences of the frequent ones for the next level. The frequent phrases reach
     the tasks as a bitmap of at most 64 MB. It may let others pass, which costs time only, as every level counts
     anew. So occurrences never move between tasks; partial counts do.
 
@@ -177,12 +193,14 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, top:
     occurrences = stored(rows.mapInArrow(_occurrences(bits), "items array<long>"), "occurrences-1")
     levels = []
     for k in range(2, longest + 1):
-        found = occurrences.mapInArrow(_count_phrases, "phrase long, head long, tail long, a long").groupBy("phrase").agg(
-            F.sum("a").alias("a"), F.first("head").alias("head"), F.first("tail").alias("tail")).where(F.col("a") >= least)
-        level = stored(_described(found, level), f"phrases-{k}")
+        found = stored(occurrences.mapInArrow(_count_phrases, "phrase long, a long").groupBy("phrase").agg(F.sum("a").alias("a")).where(
+            F.col("a") >= least), f"frequent-{k}")
+        bits = _bits(found)
+        parts = occurrences.mapInArrow(_parts(bits), "phrase long, head long, tail long").groupBy("phrase").agg(
+            F.first("head").alias("head"), F.first("tail").alias("tail"))
+        level = stored(_described(found.join(parts, "phrase"), level), f"phrases-{k}")
         levels.append(level)
         if k < longest:
-            bits = _bits(level)
             occurrences = stored(occurrences.mapInArrow(_extend(bits), "items array<long>"), f"occurrences-{k}")
 
     # Whatever contains a phrase and is as frequent has a part one word longer than it that is, too.

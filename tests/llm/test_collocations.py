@@ -46,7 +46,7 @@ def test_matches_counting_every_phrase(spark):
     ends = [" ", " ", " ", "  ", "\t", ", ", ".", "\n", "\r\n", "\v", "?!", " ; "]
     rows = [("".join(rng.choice(words) + rng.choice(ends) for _ in range(rng.randint(0, 60))), rng.choice(["en", "fr", None, "und", ""]))
             for _ in range(120)]
-    rows += [(None, "en"), ("", None), (" .\n", "fr"), ("new york city hall", "en"), ("a a a a a a a", "fr"), ("x" * 5000 + " y", "en")] * 6
+    rows += [(" ".join(rng.choice("abc") for _ in range(700)), "fr"), ("d. " * 500 + "a b", "en"), (None, "en"), ("", None), (" .\n", "fr"), ("new york city hall", "en"), ("a a a a a a a", "fr"), ("x" * 5000 + " y", "en")] * 6
     df = spark.createDataFrame(rows, "text string, lang string").repartition(5)
     for least, longest, top in ((5, 5, 2000), (3, 3, 7), (12, 2, 50)):
         got = sorted(tuple(r) for r in collocations(df, least, longest, top).collect())
