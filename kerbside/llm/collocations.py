@@ -110,13 +110,19 @@ def _count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _parts(frequent: Broadcast):
-    """What the frequent phrases consist of: the phrases without their last and without their first word."""
+    """What the frequent phrases consist of: the phrases without their last and without their first word.
+
+    A task tells each phrase once.
+    """
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = np.zeros(1, U64)
         for items in _blocks(batches):
             phrases = _joined(items)
             phrases[~marked(frequent.value, phrases)] = 0
             phrases, at = np.unique(phrases, return_index=True)
-            phrases, at = phrases[phrases != 0], at[phrases != 0]
+            new = told[np.minimum(np.searchsorted(told, phrases), len(told) - 1)] != phrases
+            phrases, at = phrases[new], at[new]
+            told = np.union1d(told, phrases)
             yield pa.RecordBatch.from_pydict({
                 "phrase": phrases.view(np.int64), "head": items[at].view(np.int64), "tail": items[at + 1].view(np.int64)})
 
