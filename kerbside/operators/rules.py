@@ -7,7 +7,7 @@ so it sends a small one to every task, and the large readings side is not shuffl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import parse_double, usable_value
@@ -46,15 +46,19 @@ def _checked(readings: DataFrame, rules: DataFrame) -> DataFrame:
     return usable.join(r, usable["parameter"] == r["rule_parameter"])
 
 
-def outlier_report_by_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per valid rule and reading strictly outside the rule's bounds."""
+def _outliers(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Readings strictly outside the bounds of a valid rule, with the rule."""
     usable = readings.where(usable_value(F.col("value")))
     r = valid_rules(rules).withColumnRenamed("parameter", "rule_parameter")
     cond = (usable["parameter"] == r["rule_parameter"]) & (
         (usable["value"] < r["low_value"]) | (usable["value"] > r["high_value"])
     )
-    hits = usable.join(r, cond)
-    return hits.select(
+    return usable.join(r, cond)
+
+
+def outlier_report_by_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per valid rule and reading strictly outside the rule's bounds."""
+    return _outliers(readings, rules).select(
         "rule_id",
         "parameter",
         F.coalesce(F.col("node_id"), F.lit("")).alias("node_id"),
@@ -92,3 +96,27 @@ def outlier_counts_by_node(report: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     ).select("rule_id", "node_id", "parameter", "n_outliers", "min_value", "max_value")
+
+
+def outlier_episodes(readings: DataFrame, rules: DataFrame, hours: int = 24) -> DataFrame:
+    """Each node's outliers for a rule as episodes: a new one begins after more than ``hours`` hours without any.
+
+    ``(rule_id, node_id, started_at, ended_at, parameter, n, min_value, max_value)``. Readings in range don't
+    end an episode. Readings without a node or an instant are left out.
+
+    Outliers within one span of ``hours`` hours always belong together, so they are summed up per
+    span first; only these sums are put in order.
+    """
+    width = hours * 3_600_000_000
+    hits = _outliers(readings.where(F.col("node_id").isNotNull() & F.col("ts").isNotNull()), rules)
+    hits = hits.select("rule_id", "node_id", "parameter", "value", F.unix_micros("ts").alias("at"))
+    measures = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"),
+                F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
+    key = ("rule_id", "node_id", "parameter")
+    spans = hits.select(*key, F.floor(F.col("at") / F.lit(width)).alias("span"), F.col("at").alias("first"), F.col("at").alias("last"),
+                        F.lit(1).alias("n"), F.col("value").alias("min_value"), F.col("value").alias("max_value")).groupBy(*key, "span").agg(*measures)
+    order = Window.partitionBy(*key).orderBy("span")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(order) > width, F.lit(True)).cast("int")
+    episodes = spans.withColumn("begins", begins).withColumn("episode", F.sum("begins").over(order)).groupBy(*key, "episode").agg(*measures)
+    return episodes.select("rule_id", "node_id", F.timestamp_micros("first").alias("started_at"), F.timestamp_micros("last").alias("ended_at"),
+                           "parameter", "n", "min_value", "max_value")

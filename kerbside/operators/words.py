@@ -46,6 +46,23 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "n")
 
 
+def file_keywords(df: DataFrame, k: int = 10, file_col: str = "file", column: str = "line") -> DataFrame:
+    """``(file, rank, word, n, score)``: the ``k`` words that most set each file apart from the others.
+
+    A word that occurs ``n`` times in a file and in ``f`` of all ``N`` files scores
+    ``n * ln(N / f)``, rounded to six decimals. Files without words count among the ``N``. Words that score 0
+    are left out, and equal scores are ranked by word in byte order. Every task keeps only its
+    ``k`` best words of a file before these meet.
+    """
+    counts = word_counts_by(df, file_col, column)
+    files = df.select(file_col).distinct().agg(F.count("*")).scalar()
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    score = F.round(F.col("n") * F.log(files / F.col("files")), 6).alias("score")
+    scored = counts.join(spread, "word").select(F.col(file_col).alias("file"), "word", "n", score).where("score > 0")
+    best = Window.partitionBy("file").orderBy(F.col("score").desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("file", "rank", "word", "n", "score")
+
+
 def ordered_word_counts(counts: DataFrame) -> DataFrame:
     """Word counts with ``position`` 1, 2, ... in ascending byte order of ``word``."""
     return with_total_position(counts, "word").select("position", "word", "n")

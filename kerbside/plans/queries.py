@@ -13,12 +13,14 @@ must materialise an intermediate table first (noted in its docstring).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.labels import location_label
 from kerbside.operators import aggregates as agg
-from kerbside.operators import approx, arrivals, filters, readings, requests, rules, words
+from kerbside.operators import approx, arrivals, filters, readings, requests, rules, series, words
 from kerbside.plans import jobs
 from kerbside.plans.partitioning import spread
 from kerbside.sources.records import parse_records
@@ -200,6 +202,36 @@ def outlier_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.outlier_rule_summary(record_readings(spark, data_dir), table(spark, data_dir, "outlier_rules"))
 
 
+def outlier_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outliers of a node and rule that follow each other within 24 hours, as one incident."""
+    return rules.outlier_episodes(record_readings(spark, data_dir), table(spark, data_dir, "outlier_rules"))
+
+
+def gas_readings_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gas concentrations with the temperature that correcting them needs."""
+    return series.with_latest(line_readings(spark, data_dir), "concentration", "temperature")
+
+
+def daily_peak_8h_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's highest eight-hour mean, to compare with air-quality limits."""
+    return series.daily_peak_means(record_readings(spark, data_dir), 8)
+
+
+def gap_filled_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken daily series of every node and parameter, for charts and forecasts."""
+    return series.filled_daily_series(record_readings(spark, data_dir), dt.date(2024, 1, 1), dt.date(2024, 4, 1))
+
+
+def node_offsets_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each node's daily means lie from its neighbours', to find sensors to calibrate."""
+    return series.neighbour_offsets(record_readings(spark, data_dir))
+
+
+def parameter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which quantities rise and fall together over the hours."""
+    return series.rank_correlations(record_readings(spark, data_dir))
+
+
 def outlier_counts_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.outlier_counts_by_node(outlier_report_by_rules(spark, data_dir))
 
@@ -330,6 +362,11 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return words.top_words(word_counts(spark, data_dir), k)
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each file apart from the rest of the corpus."""
+    return words.file_keywords(corpus(spark, data_dir))
+
+
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.vocabulary_size(corpus(spark, data_dir))
 
