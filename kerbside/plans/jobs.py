@@ -11,6 +11,7 @@ folder, skips unusable lines without failing, and writes text to a new output fo
     python -m kerbside.plans.jobs outlier-report IN PARAMETER LOW HIGH OUT
     python -m kerbside.plans.jobs word-count IN OUT
     python -m kerbside.plans.jobs ingest-readings LINES_TABLE READINGS_OUT QUARANTINE_OUT
+    python -m kerbside.plans.jobs land-text-files IN READINGS_OUT QUARANTINE_OUT
     python -m kerbside.plans.jobs landing-health LINES_TABLE OUT
     python -m kerbside.plans.jobs compact-rows KEYED_TABLE KEY [KEY ...]
     python -m kerbside.plans.jobs compact-appended TABLE
@@ -134,6 +135,31 @@ def ingest_readings(spark: SparkSession, lines: DataFrame, readings_path: str, q
     return version
 
 
+def land_text_files(spark: SparkSession, input_path: str, readings_path: str, quarantine_path: str) -> int:
+    """Land every text file under a folder like :func:`ingest_readings`, with ``file`` and ``line_no`` in place of ``line_id``.
+
+    ``file`` is the name without its folder. Lines are numbered from 1 within their file, however many tasks read
+    it; blank and unusable lines count too.
+    """
+    from kerbside.plans.checkpoints import remove_scratch, scratch_path
+    from kerbside.sources.folders import next_version, version_path
+    from kerbside.sources.text import ORIGIN, block_offsets, numbered, read_placed_lines
+
+    version = next_version(spark, readings_path, quarantine_path)
+    staged, blocks = scratch_path(spark, "text-outcomes"), scratch_path(spark, "text-blocks")
+    readings.landing_outcomes(spread(read_placed_lines(spark, input_path)), keep=(*ORIGIN, "row")).write.parquet(staged)
+    try:
+        outcomes = spark.read.parquet(staged)
+        block_offsets(outcomes).write.parquet(blocks)
+        kept, rejected = readings.outcome_tables(numbered(outcomes, spark.read.parquet(blocks)), keep=("file", "line_no"))
+        kept.write.parquet(version_path(readings_path, version))
+        rejected.write.parquet(version_path(quarantine_path, version))
+    finally:
+        remove_scratch(spark, staged)
+        remove_scratch(spark, blocks)
+    return version
+
+
 def read_ingested(spark: SparkSession, readings_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """The readings and quarantine tables of the newest complete :func:`ingest_readings` run."""
     from kerbside.sources.folders import read_latest
@@ -194,9 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("outlier-report")
     for a in ("input", "parameter", "low", "high", "output"):
         s.add_argument(a)
-    s = sub.add_parser("ingest-readings")
-    for a in ("input", "readings", "quarantine"):
-        s.add_argument(a)
+    for name in ("ingest-readings", "land-text-files"):
+        s = sub.add_parser(name)
+        for a in ("input", "readings", "quarantine"):
+            s.add_argument(a)
     s = sub.add_parser("landing-health")
     for a in ("input", "output"):
         s.add_argument(a)
@@ -223,6 +250,8 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         run_outlier_report(spark, args.input, args.parameter, args.low, args.high, args.output)
     elif args.job == "ingest-readings":
         ingest_readings(spark, spark.read.parquet(args.input), args.readings, args.quarantine)
+    elif args.job == "land-text-files":
+        land_text_files(spark, args.input, args.readings, args.quarantine)
     elif args.job == "landing-health":
         landing_health(spark, spark.read.parquet(args.input), args.output)
     elif args.job == "compact-rows":

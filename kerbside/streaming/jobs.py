@@ -27,7 +27,7 @@ from kerbside.functions.dates import utc_day
 from kerbside.functions.numbers import usable_value
 from kerbside.operators import aggregates as agg
 from kerbside.operators import filters, readings, words
-from kerbside.sources import folders
+from kerbside.sources import folders, text
 from kerbside.streaming import day_state
 
 
@@ -50,6 +50,14 @@ def table_stream(spark: SparkSession, folder: str, schema: StructType, file_glob
     return stream.repartition(spread_to) if spread_to else stream
 
 
+def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the lines of text files landing in ``folder``, with their origin; files must land complete."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return text.with_origin(reader.text(folder))
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     folders.write_batch_once(df, path, batch_id)
 
@@ -201,6 +209,25 @@ def ingest_readings(lines: DataFrame, readings_table: str, quarantine_table: str
     return _start(lines, checkpoint, "append", write, available_now=available_now)
 
 
+def land_text_files(lines: DataFrame, readings_table: str, quarantine_table: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Land the files of a :func:`text_stream` as readings and rejects with ``file`` and ``line_no``.
+
+    A file arrives whole in one micro-batch, so its lines are numbered there, whatever arrives with it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.withColumn("row", F.monotonically_increasing_id())
+        outcomes = readings.landing_outcomes(placed, keep=(*text.ORIGIN, "row")).persist()
+        try:
+            kept, rejected = readings.outcome_tables(text.numbered(outcomes, text.block_offsets(outcomes)), keep=("file", "line_no"))
+            _write_batch(kept, readings_table, batch_id)
+            _write_batch(rejected, quarantine_table, batch_id)
+        finally:
+            outcomes.unpersist()
+
+    return _start(lines, checkpoint, "append", write, available_now=available_now)
+
+
 def outlier_alerts(lines: DataFrame, path: str, checkpoint: str, parameter: str, low: float, high: float,
                    available_now: bool = True) -> StreamingQuery:
     """One alert per arriving out-of-range reading of ``parameter``, through the exactly-once file sink."""
@@ -280,9 +307,17 @@ def daily_parameter_summary(lines: DataFrame, path: str, checkpoint: str, latene
     return _start(summary, checkpoint, "append", path=path, available_now=available_now)
 
 
-def daily_rows(spark: SparkSession, path: str) -> DataFrame:
-    """``(parameter, day, n, min_value, max_value, avg_value)`` from :func:`daily_parameter_summary` output."""
-    partials = spark.read.parquet(path)
+def daily_rows(spark: SparkSession, path: str, ended: str | None = None) -> DataFrame:
+    """``(parameter, day, n, min_value, max_value, avg_value)`` from :func:`daily_parameter_summary` output.
+
+    Only closed days are listed. When the input has come to its end, no later arrival will close the last ones;
+    ``ended``, the checkpoint folder of the finished query, then adds the days still open in its
+    state. Nothing is written, so the stream can still be resumed later as if it had only stopped.
+    """
+    partials = spark.read.schema(DAILY_PARTIAL_SCHEMA).parquet(path)
+    if ended:
+        open_days = spark.read.format("statestore").load(ended).select("key.*", "value.groupState.*")
+        partials = partials.union(open_days.select("parameter", "day", "salt", "n", "lo", "hi", "total"))
     return partials.groupBy("parameter", "day").agg(
         F.sum("n").alias("n"),
         F.min("min_value").alias("min_value"),

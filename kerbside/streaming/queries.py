@@ -86,6 +86,7 @@ def streaming_outlier_alerts(spark: SparkSession, data_dir: str, parameter: str
 
 
 def streaming_daily_parameter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summaries; the end of the table closes the days that are still open."""
     out = scratch_path(spark, "stream-daily")
     _run(jobs.daily_parameter_summary(_stream(spark, data_dir, SENSOR_LINES), f"{out}/summary", f"{out}/checkpoint"))
-    return jobs.daily_rows(spark, f"{out}/summary")
+    return jobs.daily_rows(spark, f"{out}/summary", ended=f"{out}/checkpoint")

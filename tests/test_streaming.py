@@ -293,3 +293,21 @@ def test_parameter_counts_with_compaction_between_runs(spark, scratch_dir, lande
     got = jobs.current_rows(spark, table, ["parameter"]).select("parameter", "n").collect()
     expected = agg.parameter_counts(readings.typed_readings(batch_lines(spark, src), keep=())).collect()
     assert same_bag(got, expected), first_difference(got, expected)
+
+
+def test_end_of_input_closes_the_open_days(spark, scratch_dir, data_root):
+    import datetime as dt
+
+    schema, jan1 = pq.read_schema(f"{data_root}/sf0.001/sensor_lines.parquet"), 1704067200000
+    # Made-up landings: one reading on each of five days, landing as it is taken.
+    days = [_landing(schema, [(i, dt.datetime(2024, 1, 1 + i, 12, tzinfo=dt.timezone.utc), "p", jan1 + i * 86_400_000 + 43_200_000, float(i))])
+            for i in range(5)]
+    src, ckpt, out = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", f"{scratch_dir}/daily"
+    for part in (days[:3], days[3:]):
+        land(src, part)
+        jobs.daily_parameter_summary(stream(spark, src, batch_lines(spark, src).schema), out, ckpt, salts=2).awaitTermination()
+        closed = jobs.daily_rows(spark, out).count()
+        assert closed < 4  # stopping closes nothing
+    rows = sorted((r.day.day, r.n, r.avg_value) for r in jobs.daily_rows(spark, out, ended=ckpt).collect())
+    assert rows == [(i + 1, 1, float(i)) for i in range(5)]
+    assert jobs.daily_rows(spark, out).count() == closed
