@@ -12,6 +12,7 @@ folder, skips unusable lines without failing, and writes text to a new output fo
     python -m kerbside.plans.jobs word-count IN OUT
     python -m kerbside.plans.jobs ingest-readings LINES_TABLE READINGS_OUT QUARANTINE_OUT
     python -m kerbside.plans.jobs land-text-files IN READINGS_OUT QUARANTINE_OUT
+    python -m kerbside.plans.jobs clean-readings LINES_TABLE OUT
     python -m kerbside.plans.jobs landing-health LINES_TABLE OUT
     python -m kerbside.plans.jobs compact-rows KEYED_TABLE KEY [KEY ...]
     python -m kerbside.plans.jobs compact-appended TABLE
@@ -160,6 +161,29 @@ def land_text_files(spark: SparkSession, input_path: str, readings_path: str, qu
     return version
 
 
+def clean_readings(spark: SparkSession, lines: DataFrame, output_path: str) -> int:
+    """Write the cleaned readings of ``(line_id, received_at, line)`` as a new version of one table; returns its number.
+
+    See :mod:`kerbside.operators.cleaning` for the rules, and :func:`kerbside.sources.folders.read_latest` to read the table.
+    The readings are typed once, into a scratch table that also gives the distinct parameter texts.
+    """
+    from kerbside.operators import cleaning
+    from kerbside.plans.checkpoints import remove_scratch, scratch_path
+    from kerbside.sources.folders import next_version, version_path
+
+    version = next_version(spark, output_path)
+    staged, names = scratch_path(spark, "first-arrivals"), scratch_path(spark, "spellings")
+    cleaning.first_arrivals(lines).write.parquet(staged)
+    try:
+        rows = spark.read.parquet(staged)
+        cleaning.spellings(rows).write.parquet(names)
+        cleaning.with_plain_parameters(rows, spark.read.parquet(names)).write.parquet(version_path(output_path, version))
+    finally:
+        remove_scratch(spark, staged)
+        remove_scratch(spark, names)
+    return version
+
+
 def read_ingested(spark: SparkSession, readings_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """The readings and quarantine tables of the newest complete :func:`ingest_readings` run."""
     from kerbside.sources.folders import read_latest
@@ -208,7 +232,7 @@ def landing_health(spark: SparkSession, lines: DataFrame, output_path: str) -> N
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="kerbside-jobs")
     sub = p.add_subparsers(dest="job", required=True)
-    for name in ("parameter-count", "parameter-count-tuple", "word-count"):
+    for name in ("parameter-count", "parameter-count-tuple", "word-count", "clean-readings"):
         s = sub.add_parser(name)
         s.add_argument("input")
         s.add_argument("output")
@@ -250,6 +274,8 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         run_outlier_report(spark, args.input, args.parameter, args.low, args.high, args.output)
     elif args.job == "ingest-readings":
         ingest_readings(spark, spark.read.parquet(args.input), args.readings, args.quarantine)
+    elif args.job == "clean-readings":
+        clean_readings(spark, spark.read.parquet(args.input), args.output)
     elif args.job == "land-text-files":
         land_text_files(spark, args.input, args.readings, args.quarantine)
     elif args.job == "landing-health":

@@ -305,6 +305,16 @@ def ingest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept
 
 
+def clean_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the cleaning job into a fresh folder under the checkpoint folder and reads its table back."""
+    from kerbside.plans.checkpoints import scratch_path
+    from kerbside.sources.folders import read_latest
+
+    out = scratch_path(spark, "clean")
+    jobs.clean_readings(spark, landed_rows(spark, data_dir), out)
+    return read_latest(spark, out)[0]
+
+
 def parameter_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.parameter_count_rows(landed_lines(spark, data_dir))
 

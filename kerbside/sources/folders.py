@@ -9,7 +9,7 @@ Jobs never delete an output path they were given. Instead:
   own folder ``<table>/batch_id=<b>/attempt=<id>``, and skips the write when an earlier
   attempt of the same batch completed. Readers take one completed attempt per batch.
 * A keyed table of micro-batches can be compacted into ``<table>/snapshot=<b>``: its current
-  rows up to batch ``b``. Readers then take the newest complete snapshot and only the
+  rows up to batch ``b``, one folder per attempt. Readers then take the newest complete snapshot and only the
   batches after it; the older batch folders stay, unread and unlisted.
 * A table of appended rows is compacted the same way, but each snapshot holds only the rows
   since the one before, so readers take all of them.
@@ -135,15 +135,18 @@ def read_batches(spark: SparkSession, table: str, after: int | None = None, upto
 
 
 def snapshots(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """The complete ``table/snapshot=<b>`` folders with the last batch id each covers, oldest first."""
-    folders = complete_folders(spark, f"{table.rstrip('/')}/snapshot=*")
-    return [(int(f.rsplit("snapshot=", 1)[1]), f) for f in folders]
+    """One complete attempt at each ``table/snapshot=<b>`` with the last batch id it covers, oldest first."""
+    chosen: dict[int, str] = {}
+    for folder in complete_folders(spark, f"{table.rstrip('/')}/snapshot=*/attempt=*"):
+        chosen.setdefault(int(folder.rsplit("snapshot=", 1)[1].split("/")[0]), folder)
+    return sorted(chosen.items())
 
 
 def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    """The newest complete ``table/snapshot=<b>`` folder and the batch id it covers, if any."""
+    """The newest complete ``table/snapshot=<b>`` attempt and the batch id it covers, if any."""
     return max(snapshots(spark, table), default=None)
 
 
 def snapshot_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/snapshot={batch_id:0{_VERSION_DIGITS}d}"
+    """A new folder for one attempt at a snapshot, so a stopped attempt never stands in the way of the next."""
+    return f"{table.rstrip('/')}/snapshot={batch_id:0{_VERSION_DIGITS}d}/attempt={uuid.uuid4().hex}"

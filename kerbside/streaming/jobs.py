@@ -28,7 +28,7 @@ from kerbside.functions.numbers import usable_value
 from kerbside.operators import aggregates as agg
 from kerbside.operators import filters, readings, words
 from kerbside.sources import folders, text
-from kerbside.streaming import day_state
+from kerbside.streaming import day_state, silence
 
 
 # --- sources and sinks ----------------------------------------------------------------
@@ -192,9 +192,8 @@ def range_aggregate(lines: DataFrame, table: str, checkpoint: str, parameter: st
     return _start(stats, checkpoint, "update", upsert_by_batch(table), available_now=available_now)
 
 
-def ingest_readings(lines: DataFrame, readings_table: str, quarantine_table: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Land arriving lines as typed readings and quarantined rejects, each line exactly once."""
+def ingest_batches(readings_table: str, quarantine_table: str):
+    """A ``foreachBatch`` writer appending each micro-batch's typed readings and rejects to their tables."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Parsed once per micro-batch; a lost block is recomputed from the replayable batch.
@@ -206,7 +205,13 @@ def ingest_readings(lines: DataFrame, readings_table: str, quarantine_table: str
         finally:
             outcomes.unpersist()
 
-    return _start(lines, checkpoint, "append", write, available_now=available_now)
+    return write
+
+
+def ingest_readings(lines: DataFrame, readings_table: str, quarantine_table: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Land arriving lines as typed readings and quarantined rejects, each line exactly once."""
+    return _start(lines, checkpoint, "append", ingest_batches(readings_table, quarantine_table), available_now=available_now)
 
 
 def land_text_files(lines: DataFrame, readings_table: str, quarantine_table: str, checkpoint: str,
@@ -241,6 +246,28 @@ def outlier_alerts(lines: DataFrame, path: str, checkpoint: str, parameter: str,
     return _start(alerts, checkpoint, "append", path=path, available_now=available_now)
 
 
+def silent_node_alerts(lines: DataFrame, table: str, checkpoint: str, hours: int = 24, available_now: bool = True,
+                       slack_ms: int = 1) -> StreamingQuery:
+    """An alert per node that has not been heard for more than ``hours`` hours, closed when it is heard again.
+
+    Read the alerts with ``current_rows(spark, table, ["node_id", "last_heard"])``; ``resumed_at`` is null while the node is
+    silent. A node is heard when a line with its id lands, whatever else the line holds, and every landed
+    line moves time on. Lines must land in order of arrival, give or take ``slack_ms``. Alerts
+    of nodes that stay silent are due to the millisecond.
+
+    Two lines less than ``hours`` apart never make an alert, so each task first reduces a node's
+    lines to the first and last of every such span. A busy node then sends few rows to its state.
+    """
+    arrivals = lines.select("received_at", "line").withWatermark("received_at", f"{slack_ms} milliseconds")
+    heard = readings.typed_readings(arrivals, keep=("received_at",)).where(F.col("node_id").isNotNull()).select(
+        "received_at", "node_id", F.unix_micros("received_at").alias("heard"))
+    # The schema names the watermark's column, so it holds for the reduced rows too.
+    silences = heard.mapInPandas(silence.span_ends(hours), heard.schema).groupBy("node_id").applyInPandasWithState(
+        silence.alerts(hours, slack_ms), "node_id string, last long, resumed long", "last long", "update", GroupStateTimeout.EventTimeTimeout)
+    alerts = silences.select("node_id", F.timestamp_micros("last").alias("last_heard"), F.timestamp_micros("resumed").alias("resumed_at"))
+    return _start(alerts, checkpoint, "update", upsert_by_batch(table), available_now=available_now)
+
+
 # One partial row per (parameter, day, salt); :func:`daily_rows` merges the salts.
 DAILY_PARTIAL_SCHEMA = StructType([
     StructField("parameter", StringType()),
@@ -261,8 +288,9 @@ _MS_PER_DAY = 86_400_000
 # Default salting of the daily summary: one salt per this many cores of the cluster.
 CORES_PER_SALT = 8
 
-# The state function runs in Python workers, which may not have this package installed.
+# The state functions run in Python workers, which may not have this package installed.
 cloudpickle.register_pickle_by_value(day_state)
+cloudpickle.register_pickle_by_value(silence)
 
 
 def daily_parameter_summary(lines: DataFrame, path: str, checkpoint: str, lateness_days: int = 1,

@@ -85,6 +85,13 @@ def streaming_outlier_alerts(spark: SparkSession, data_dir: str, parameter: str
     return spark.read.parquet(f"{out}/alerts")
 
 
+def streaming_silent_node_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of a node of more than a day, with its end if it has one."""
+    out = scratch_path(spark, "stream-silence")
+    _run(jobs.silent_node_alerts(_stream(spark, data_dir, SENSOR_LINES), f"{out}/alerts", f"{out}/checkpoint"))
+    return jobs.current_rows(spark, f"{out}/alerts", ["node_id", "last_heard"])
+
+
 def streaming_daily_parameter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summaries; the end of the table closes the days that are still open."""
     out = scratch_path(spark, "stream-daily")
