@@ -165,7 +165,7 @@ def test_compact_rows_command(spark, scratch_dir):
     folders.write_batch_once(spark.createDataFrame([("a", 1)], "k string, n long"), table, 0)
     folders.write_batch_once(spark.createDataFrame([("a", 4)], "k string, n long"), table, 1)
     assert jobs.main(["compact-rows", table, "k"], spark) == 0
-    assert os.path.exists(f"{table}/snapshot=0000000001/_SUCCESS")
+    assert [batch for batch, _ in folders.snapshots(spark, table)] == [1]
     assert [tuple(r) for r in stream_jobs.current_rows(spark, table, ["k"]).collect()] == [("a", 4)]
 
 

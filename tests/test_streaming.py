@@ -311,3 +311,19 @@ def test_end_of_input_closes_the_open_days(spark, scratch_dir, data_root):
     rows = sorted((r.day.day, r.n, r.avg_value) for r in jobs.daily_rows(spark, out, ended=ckpt).collect())
     assert rows == [(i + 1, 1, float(i)) for i in range(5)]
     assert jobs.daily_rows(spark, out).count() == closed
+
+
+def test_a_stopped_compaction_can_be_run_again(spark, scratch_dir):
+    from kerbside.sources import folders
+
+    table = f"{scratch_dir}/appended"
+    for batch_id in range(3):
+        folders.write_batch_once(spark.createDataFrame([(batch_id,)], "n long"), table, batch_id)
+    # Made-up remains of an attempt that was stopped before it finished.
+    stopped = folders.snapshot_path(table, 2)
+    os.makedirs(stopped)
+    pq.write_table(pq.read_table(glob.glob(f"{table}/batch_id=0/attempt=*/*.parquet")[0]), f"{stopped}/part-0.parquet")
+    assert sorted(r.n for r in jobs.appended_rows(spark, table).collect()) == [0, 1, 2]
+    assert jobs.compact_appended(spark, table) == 2
+    rows = jobs.appended_rows(spark, table)
+    assert sorted(r.n for r in rows.collect()) == [0, 1, 2] and all("snapshot=" in f for f in rows.inputFiles())
