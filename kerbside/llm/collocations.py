@@ -8,7 +8,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ BETWEEN = PIECE_ENDS | byte_set(b" \t")
 BLOCK = 1_000_000
 #: Occurrences in a row of their tables.
 ROW = 128
+OCCURRENCES = "part long, items array<long>"
 #: Parts in which a language's phrases are ranked before their best meet.
 PARTS = 64
 
@@ -59,12 +60,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rows(items: np.ndarray) -> pa.RecordBatch:
-    """Occurrences as rows of about :data:`ROW`, cut only after a 0, without rows that hold nothing else."""
+    """Occurrences as rows of about :data:`ROW`, cut only after a 0, without rows that hold nothing else.
+
+    ``part`` numbers the task that writes them.
+    """
     zeros = np.flatnonzero(items == 0)
     at = np.unique(np.concatenate([[0], zeros[np.diff(zeros // ROW, prepend=0) > 0] + 1, [len(items)]]))
     rows = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(items.view(np.int64)))
     some = np.concatenate([[0], np.cumsum(items != 0)])[at]
-    return pa.RecordBatch.from_arrays([rows.filter(pa.array(some[1:] > some[:-1]))], ["items"])
+    rows = rows.filter(pa.array(some[1:] > some[:-1]))
+    return pa.RecordBatch.from_pydict({"part": np.full(len(rows), TaskContext.get().partitionId()), "items": rows})
 
 
 def _occurrences(frequent: Broadcast):
@@ -89,40 +94,43 @@ def _joined(items: np.ndarray) -> np.ndarray:
     return out
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The occurrences of many texts end to end, after a 0."""
-    held, size = [np.zeros(1, U64)], 0
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The occurrences of many rows of one part end to end, after a 0."""
+    part, held, size = 0, [np.zeros(1, U64)], 0
     for batch in batches:
-        held.append(batch["items"].flatten().to_numpy().view(U64))
-        size += len(held[-1])
-        if size >= BLOCK:
-            yield np.concatenate(held)
-            held, size = held[:1], 0
-    yield np.concatenate(held)
+        parts = batch["part"].to_numpy()
+        cuts = np.flatnonzero(parts[1:] != parts[:-1]) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
+            if size and (size >= BLOCK or parts[a] != part):
+                yield part, np.concatenate(held)
+                held, size = held[:1], 0
+            if a < b:
+                part = int(parts[a])
+                held.append(batch["items"].slice(a, b - a).flatten().to_numpy().view(U64))
+                size += len(held[-1])
+    yield part, np.concatenate(held)
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases one word longer than the occurrences given, with how often a block of texts has them."""
-    for items in _blocks(batches):
+    for part, items in _blocks(batches):
         phrases, n = np.unique(_joined(items), return_counts=True)
         some = phrases != 0
-        yield pa.RecordBatch.from_pydict({"phrase": phrases[some].view(np.int64), "a": n[some]})
+        yield pa.RecordBatch.from_pydict({"phrase": phrases[some].view(np.int64), "a": n[some], "part": np.full(int(some.sum()), part)})
 
 
-def _parts(frequent: Broadcast):
+def _parts(frequent: Broadcast, told: Broadcast):
     """What the frequent phrases consist of: the phrases without their last and without their first word.
 
-    A task tells each phrase once.
+    ``told`` marks each phrase in one part that holds it. Only that part tells it, so the rows are
+    hardly more than the phrases.
     """
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told = np.zeros(1, U64)
-        for items in _blocks(batches):
+        for part, items in _blocks(batches):
             phrases = _joined(items)
-            phrases[~marked(frequent.value, phrases)] = 0
+            phrases[~(marked(frequent.value, phrases) & marked(told.value, phrases ^ U64(part)))] = 0
             phrases, at = np.unique(phrases, return_index=True)
-            new = told[np.minimum(np.searchsorted(told, phrases), len(told) - 1)] != phrases
-            phrases, at = phrases[new], at[new]
-            told = np.union1d(told, phrases)
+            phrases, at = phrases[phrases != 0], at[phrases != 0]
             yield pa.RecordBatch.from_pydict({
                 "phrase": phrases.view(np.int64), "head": items[at].view(np.int64), "tail": items[at + 1].view(np.int64)})
 
@@ -196,18 +204,18 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, top:
     level = words.where(F.col("a") >= least).select(
         "phrase", "a", "lang", "text", F.col("text").alias("last"), F.array("a").alias("firsts"), F.array("a").alias("lasts"))
     bits = _bits(level)
-    occurrences = stored(rows.mapInArrow(_occurrences(bits), "items array<long>"), "occurrences-1")
+    occurrences = stored(rows.mapInArrow(_occurrences(bits), OCCURRENCES), "occurrences-1")
     levels = []
     for k in range(2, longest + 1):
-        found = stored(occurrences.mapInArrow(_count_phrases, "phrase long, a long").groupBy("phrase").agg(F.sum("a").alias("a")).where(
-            F.col("a") >= least), f"frequent-{k}")
-        bits = _bits(found)
-        parts = occurrences.mapInArrow(_parts(bits), "phrase long, head long, tail long").groupBy("phrase").agg(
+        found = stored(occurrences.mapInArrow(_count_phrases, "phrase long, a long, part long").groupBy("phrase").agg(
+            F.sum("a").alias("a"), F.min("part").alias("part")).where(F.col("a") >= least), f"frequent-{k}")
+        bits, told = _bits(found), _bits(found.select(F.col("phrase").bitwiseXOR(F.col("part")).alias("phrase")))
+        parts = occurrences.mapInArrow(_parts(bits, told), "phrase long, head long, tail long").groupBy("phrase").agg(
             F.first("head").alias("head"), F.first("tail").alias("tail"))
-        level = stored(_described(found.join(parts, "phrase"), level), f"phrases-{k}")
+        level = stored(_described(found.drop("part").join(parts, "phrase"), level), f"phrases-{k}")
         levels.append(level)
         if k < longest:
-            occurrences = stored(occurrences.mapInArrow(_extend(bits), "items array<long>"), f"occurrences-{k}")
+            occurrences = stored(occurrences.mapInArrow(_extend(bits), OCCURRENCES), f"occurrences-{k}")
 
     # Whatever contains a phrase and is as frequent has a part one word longer than it that is, too.
     longer = reduce(DataFrame.union, [x.select(c, "a") for x in levels for c in ("head", "tail")])
