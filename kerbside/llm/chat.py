@@ -99,7 +99,10 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def parse(tokenizer: Tokenizer, ids: np.ndarray, mask: np.ndarray) -> tuple[list[tuple[str, str]], list[str], int]:
-    """The turns of an encoded conversation, the texts under its mask, and its length rendered."""
+    """The turns of an encoded conversation, the texts under its mask, and its length rendered.
+
+    The mask also covers the mark that ends each assistant turn. Marks are not text, so they are left out.
+    """
     marks = {tokenizer.token_to_id(m): m for m in MARKS}
     cuts = np.flatnonzero(np.isin(ids, list(marks)))
     runs = np.split(ids, cuts)
