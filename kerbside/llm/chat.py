@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from kerbside.llm.packing import SpacedWordIds
+from kerbside.llm.words import Words, byte_set, text_bytes
 
 #: A user's turn stands between the first two marks and the assistant's ends with the third;
 #: any other turn is its role between the next two, its text, and the last.
@@ -19,6 +21,7 @@ USER, USER_END, ASSISTANT_END, ROLE, ROLE_END, OTHER_END = MARKS = ("[INST]", "[
 CONTROL = (*MARKS, "<s>", "<|endoftext|>")
 _ESCAPE = re.compile("|".join(rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for c in CONTROL))
 _UNESCAPE = re.compile("|".join(rf"{re.escape(c[0])}\\(?=\\*{re.escape(c[1:])})" for c in CONTROL))
+_MARK, _MARK_STARTS = re.compile("|".join(map(re.escape, MARKS)).encode()), byte_set("".join(m[0] for m in MARKS).encode())
 
 
 def escape(text: str) -> str:
@@ -34,37 +37,77 @@ def unescape(text: str) -> str:
     return _UNESCAPE.sub(lambda m: m[0][0], text)
 
 
-def render(turns: list[tuple[str, str]]) -> tuple[str, np.ndarray]:
-    """The conversation of ``(role, text)`` turns as one text, and the spans of the assistant's."""
+def render(turns: list[tuple[str, str]]) -> tuple[bytes, list[tuple[int, int]]]:
+    """The conversation of ``(role, text)`` turns as one UTF-8 text, and the spans of the assistant's."""
     parts, spans, at = [], [], 0
     for role, text in turns:
         text = escape(text)
         if role == "user":
-            part = (USER, text, USER_END)
+            part = USER + text + USER_END
         elif role == "assistant":
-            part = ("", text, ASSISTANT_END)
-            spans.append((at, at + len(text) + len(ASSISTANT_END)))
+            part = text + ASSISTANT_END
         else:
-            part = (ROLE + escape(role) + ROLE_END, text, OTHER_END)
-        parts.extend(part)
-        at += sum(map(len, part))
-    return "".join(parts), np.array(spans, np.int64).reshape(-1, 2)
+            part = ROLE + escape(role) + ROLE_END + text + OTHER_END
+        parts.append(part.encode())
+        if role == "assistant":
+            spans.append((at, at + len(parts[-1])))
+        at += len(parts[-1])
+    return b"".join(parts), spans
+
+
+class ChatIds(SpacedWordIds):
+    """Token ids of rendered conversations, and the bytes that every id stands for.
+
+    The tokenizer's file has to be byte-level. The template's marks are tokens of their own.
+    """
+
+    remembered = 500_000
+
+    def __init__(self, path: str):
+        super().__init__(path, 0)
+        self.tokenizer.add_special_tokens(list(MARKS))
+        self.marks = {self.tokenizer.token_to_id(m): m for m in MARKS}
+        added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        # Vocabularies write each byte as one character: itself if it can be seen, or else the next from 256 on.
+        seen = [b for b in range(256) if chr(b).isprintable() and b != 0x20]
+        letters = {chr(b): b for b in seen} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*seen}))}
+        parts = [b""] * (max(self.tokenizer.get_vocab().values()) + 1)
+        for name, i in self.tokenizer.get_vocab().items():
+            parts[i] = added[i] if i in added else bytes(letters[c] for c in name)
+        self.bytes, self.lengths = pa.array(parts, pa.large_binary()), np.array([len(p) for p in parts])
+
+    def split(self, texts: pa.Array) -> Words:
+        """The words of the texts, cut around the marks as well."""
+        words, (data, at) = super().split(texts), text_bytes(texts)
+        whole, cuts = data.tobytes(), []
+        for start in np.flatnonzero(_MARK_STARTS[data]).tolist():
+            if mark := _MARK.match(whole, start):
+                cuts += mark.span()
+        starts = np.union1d(words.starts, np.array([c for c in cuts if c < len(data)], np.int64))
+        return Words(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, at))
 
 
 @cache
-def _tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.add_special_tokens(list(MARKS))
-    return tokenizer
+def _chat_ids(path: str) -> ChatIds:
+    return ChatIds(path)
 
 
-def _masked(offsets: list[tuple[int, int]], spans: np.ndarray) -> np.ndarray:
-    """1 for the tokens that start within a span, found by binary search in the sorted offsets."""
-    starts = np.fromiter((a for a, _ in offsets), np.int64, len(offsets))
-    mask = np.zeros(len(offsets) + 1, np.int8)
-    np.add.at(mask, np.searchsorted(starts, spans[:, 0]), 1)
-    np.add.at(mask, np.searchsorted(starts, spans[:, 1]), -1)
-    return np.cumsum(mask[:-1], dtype=np.int8)
+def encode_chats(coder: ChatIds, chats: list[list[tuple[str, str]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all conversations, where each one's begin (one more at the end), and the loss mask.
+
+    Tokens and spans are both in order, so a binary search finds each span's first and last token.
+    """
+    made = [render(turns) for turns in chats]
+    ids, counts = coder.encode(pa.array([text for text, _ in made], pa.binary()).cast(pa.string()))
+    ids = np.delete(ids, np.cumsum(counts) - 1)  # conversations need no further end
+    at = np.concatenate([[0], np.cumsum(counts - 1)])
+    ends = np.cumsum(coder.lengths[ids])
+    before = np.cumsum([0, *(len(text) for text, _ in made)])
+    spans = np.array([(b + start, b + end) for b, (_, own) in zip(before.tolist(), made) for start, end in own], np.int64).reshape(-1, 2)
+    change = np.zeros(len(ids) + 1, np.int8)
+    np.add.at(change, np.searchsorted(ends, spans[:, 0], "right"), 1)
+    np.add.at(change, np.searchsorted(ends, spans[:, 1], "right"), -1)
+    return ids, at, np.cumsum(change[:-1], dtype=np.int8)
 
 
 def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
@@ -85,49 +128,48 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for large in batches:
-            for at in range(0, len(large), 256):
-                batch = large.slice(at, 256)
-                made = [render([(t["role"], t["text"]) for t in ts]) for ts in batch["turns"].to_pylist()]
-                coded = _tokenizer(tokenizer).encode_batch([text for text, _ in made], add_special_tokens=False)
-                masks = [_masked(c.offsets, spans) for c, (_, spans) in zip(coded, made)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["conv_id"], pa.array([c.ids for c in coded], pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.int8()))],
-                    ["conv_id", "input_ids", "loss_mask"])
+            for first in range(0, len(large), 256):
+                batch = large.slice(first, 256)
+                chats = [[(t["role"], t["text"]) for t in ts] for ts in batch["turns"].to_pylist()]
+                ids, at, mask = encode_chats(_chat_ids(tokenizer), chats)
+                lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x)) for x in (ids, mask)]
+                yield pa.RecordBatch.from_arrays([batch["conv_id"], *lists], ["conv_id", "input_ids", "loss_mask"])
 
     kind = turns.schema["conv_id"].dataType.simpleString()
     return whole.mapInArrow(encode, f"conv_id {kind}, input_ids array<int>, loss_mask array<tinyint>")
 
 
-def parse(tokenizer: Tokenizer, ids: np.ndarray, mask: np.ndarray) -> tuple[list[tuple[str, str]], list[str], int]:
+def parse(coder: ChatIds, ids: pa.Array, mask: np.ndarray) -> tuple[list[tuple[str, str]], list[str], int]:
     """The turns of an encoded conversation, the texts under its mask, and its length rendered.
 
     The mask also covers the mark that ends each assistant turn. Marks are not text, so they are left out.
     """
-    marks = {tokenizer.token_to_id(m): m for m in MARKS}
-    cuts = np.flatnonzero(np.isin(ids, list(marks)))
-    runs = np.split(ids, cuts)
-    under = np.split(ids[mask == 1], np.flatnonzero(np.isin(ids[mask == 1], list(marks))))
-    decode = lambda pieces: tokenizer.decode_batch([[i for i in p.tolist() if i not in marks] for p in pieces], skip_special_tokens=False)
-    texts, named = decode(runs), ["", *(marks[int(ids[c])] for c in cuts)]
-    turns, role = [], ""
-    for mark, before in zip(named[1:], texts):
+    data, numbers = b"".join(coder.bytes.take(ids).to_pylist()), ids.to_numpy()
+    at = np.concatenate([[0], np.cumsum(coder.lengths[numbers])])
+    is_mark = np.isin(numbers, list(coder.marks))
+    turns, role, chars, begin = [], "", 0, 0
+    for cut in np.flatnonzero(is_mark).tolist():
+        mark, text = coder.marks[int(numbers[cut])], data[at[begin]: at[cut]].decode()
+        chars, begin = chars + len(text) + len(mark), cut + 1
         if mark == ROLE_END:
-            role = unescape(before)
+            role = unescape(text)
         elif mark in (USER_END, ASSISTANT_END, OTHER_END):
-            turns.append(({USER_END: "user", ASSISTANT_END: "assistant"}.get(mark, role), unescape(before)))
-    return turns, [unescape(t) for t in decode(under)], sum(map(len, texts)) + sum(map(len, named))
+            turns.append(({USER_END: "user", ASSISTANT_END: "assistant"}.get(mark, role), unescape(text)))
+    # Runs of masked tokens between marks.
+    said = np.diff(np.concatenate([[0], (mask == 1) & ~is_mark, [0]]).astype(np.int8))
+    runs = zip(np.flatnonzero(said == 1), np.flatnonzero(said == -1))
+    return turns, [unescape(data[at[a]: at[b]].decode()) for a, b in runs], chars
 
 
 def read_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
     """What :func:`format_conversations` wrote, as text again: ``(conv_id, turns, loss_texts, formatted_chars)``.
 
-    ``loss_texts`` holds the decoded texts under the mask, split at the template's marks.
+    ``loss_texts`` holds the decoded texts under the mask, split at the template's marks; empty ones are left out.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in batches:
-            read = [parse(_tokenizer(tokenizer), np.array(i.as_py(), np.int64), np.array(m.as_py(), np.int8))
-                    for i, m in zip(batch["input_ids"], batch["loss_mask"])]
+            read = [parse(_chat_ids(tokenizer), i.values, m.values.to_numpy()) for i, m in zip(batch["input_ids"], batch["loss_mask"])]
             yield pa.RecordBatch.from_arrays(
                 [batch["conv_id"], pa.array([[{"role": r, "text": t} for r, t in x[0]] for x in read], kind),
                  pa.array([x[1] for x in read], pa.list_(pa.string())), pa.array([x[2] for x in read], pa.int64())],

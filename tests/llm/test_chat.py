@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from kerbside.llm.chat import CONTROL, conversation_digests, escape, format_conversations, unescape
+from kerbside.llm.chat import CONTROL, MARKS, ChatIds, conversation_digests, encode_chats, escape, format_conversations, parse, render, unescape
 from kerbside.llm.queries import tokenizer_file
 
 FILE = tokenizer_file("byte_bpe_50k.json")
+CODER = ChatIds(FILE)
 
 
 @settings(deadline=None)
@@ -46,3 +49,19 @@ def test_mask_covers_only_the_assistant(spark):
     df = spark.createDataFrame([(1, 0, "user", "a b c"), (1, 1, "assistant", "d")], "conv_id long, turn long, role string, text string")
     row = format_conversations(df, FILE).first()
     assert row.loss_mask == [0] * (len(row.input_ids) - 2) + [1, 1]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.tuples(
+    st.sampled_from(["user", "assistant", "system", "[ROLE]"]),
+    st.lists(st.sampled_from([*CONTROL, " ", "  ", "\n", " ", "don't", "word", "é🙂", ".", "12"]), max_size=6).map("".join)), max_size=4), max_size=3))
+def test_ids_are_those_of_whole_conversations_encoded_plainly(chats):
+    plain = Tokenizer.from_file(FILE)
+    plain.add_special_tokens(list(MARKS))
+    ids, at, mask = encode_chats(CODER, chats)
+    for k, chat in enumerate(chats):
+        own = ids[at[k]: at[k + 1]]
+        assert own.tolist() == plain.encode(render(chat)[0].decode(), add_special_tokens=False).ids
+        turns, said, _ = parse(CODER, pa.array(own), mask[at[k]: at[k + 1]])
+        assert turns == chat
+        assert said == [text for role, text in chat if role == "assistant" and text]
