@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kerbside.llm.packing import SpacedWordIds
 from kerbside.llm.words import Words, byte_set, text_bytes
@@ -55,26 +56,33 @@ def render(turns: list[tuple[str, str]]) -> tuple[bytes, list[tuple[int, int]]]:
     return b"".join(parts), spans
 
 
-class ChatIds(SpacedWordIds):
-    """Token ids of rendered conversations, and the bytes that every id stands for.
+class TokenBytes:
+    """The bytes that every id of a byte-level tokenizer stands for, and the ids of the template's marks."""
 
-    The tokenizer's file has to be byte-level. The template's marks are tokens of their own.
-    """
+    def __init__(self, tokenizer: Tokenizer):
+        added = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
+        # Vocabularies write each byte as one character: itself if it can be seen, or else the next from 256 on.
+        seen = [b for b in range(256) if chr(b).isprintable() and b != 0x20]
+        letters = {chr(b): b for b in seen} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*seen}))}
+        vocabulary = tokenizer.get_vocab()
+        parts = [b""] * (max(vocabulary.values()) + 1)
+        for name, i in vocabulary.items():
+            parts[i] = added[i] if i in added else bytes(letters[c] for c in name)
+        self.bytes, self.lengths = pa.array(parts, pa.large_binary()), np.array([len(p) for p in parts])
+        self.marks = {tokenizer.token_to_id(m): m for m in MARKS}
+        self.is_mark = np.zeros(len(parts), bool)
+        self.is_mark[list(self.marks)] = True
+
+
+class ChatIds(SpacedWordIds):
+    """Token ids of rendered conversations. The template's marks are tokens of their own."""
 
     remembered = 500_000
 
     def __init__(self, path: str):
         super().__init__(path, 0)
         self.tokenizer.add_special_tokens(list(MARKS))
-        self.marks = {self.tokenizer.token_to_id(m): m for m in MARKS}
-        added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        # Vocabularies write each byte as one character: itself if it can be seen, or else the next from 256 on.
-        seen = [b for b in range(256) if chr(b).isprintable() and b != 0x20]
-        letters = {chr(b): b for b in seen} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*seen}))}
-        parts = [b""] * (max(self.tokenizer.get_vocab().values()) + 1)
-        for name, i in self.tokenizer.get_vocab().items():
-            parts[i] = added[i] if i in added else bytes(letters[c] for c in name)
-        self.bytes, self.lengths = pa.array(parts, pa.large_binary()), np.array([len(p) for p in parts])
+        self.lengths = TokenBytes(self.tokenizer).lengths
 
     def split(self, texts: pa.Array) -> Words:
         """The words of the texts, cut around the marks as well."""
@@ -92,6 +100,14 @@ def _chat_ids(path: str) -> ChatIds:
     return ChatIds(path)
 
 
+@cache
+def _token_bytes(path: str) -> TokenBytes:
+    """Reading needs no tokenizer, so none stays in memory."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.add_special_tokens(list(MARKS))
+    return TokenBytes(tokenizer)
+
+
 def encode_chats(coder: ChatIds, chats: list[list[tuple[str, str]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of all conversations, where each one's begin (one more at the end), and the loss mask.
 
@@ -139,26 +155,32 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     return whole.mapInArrow(encode, f"conv_id {kind}, input_ids array<int>, loss_mask array<tinyint>")
 
 
-def parse(coder: ChatIds, ids: pa.Array, mask: np.ndarray) -> tuple[list[tuple[str, str]], list[str], int]:
-    """The turns of an encoded conversation, the texts under its mask, and its length rendered.
+def parse(known: TokenBytes, ids: np.ndarray, at: np.ndarray, mask: np.ndarray) -> Iterator[tuple[list[dict], list[str], int]]:
+    """For each encoded conversation its turns, the texts under its mask, and its length rendered.
 
-    The mask also covers the mark that ends each assistant turn. Marks are not text, so they are left out.
+    ``at`` holds where each conversation's ids begin, and where the last one's end. The mask also
+    covers the mark that ends each assistant turn. Marks are not text, so they are left out.
     """
-    data, numbers = b"".join(coder.bytes.take(ids).to_pylist()), ids.to_numpy()
-    at = np.concatenate([[0], np.cumsum(coder.lengths[numbers])])
-    is_mark = np.isin(numbers, list(coder.marks))
-    turns, role, chars, begin = [], "", 0, 0
-    for cut in np.flatnonzero(is_mark).tolist():
-        mark, text = coder.marks[int(numbers[cut])], data[at[begin]: at[cut]].decode()
-        chars, begin = chars + len(text) + len(mark), cut + 1
-        if mark == ROLE_END:
-            role = unescape(text)
-        elif mark in (USER_END, ASSISTANT_END, OTHER_END):
-            turns.append(({USER_END: "user", ASSISTANT_END: "assistant"}.get(mark, role), unescape(text)))
-    # Runs of masked tokens between marks.
-    said = np.diff(np.concatenate([[0], (mask == 1) & ~is_mark, [0]]).astype(np.int8))
-    runs = zip(np.flatnonzero(said == 1), np.flatnonzero(said == -1))
-    return turns, [unescape(data[at[a]: at[b]].decode()) for a, b in runs], chars
+    found = known.bytes.take(pa.array(ids))
+    data, place = memoryview(found.buffers()[2] or b""), np.concatenate([[0], np.cumsum(known.lengths[ids])])
+    text = lambda a, b: str(data[place[a]: place[b]], "utf-8")
+    is_mark = known.is_mark[ids]
+    cuts = np.flatnonzero(is_mark)
+    # Runs of masked tokens between marks; none crosses from one conversation into the next.
+    said = np.concatenate([[False], (mask == 1) & ~is_mark, [False]])
+    starts, ends = np.flatnonzero(said[1:] & ~said[:-1]), np.flatnonzero(said[:-1] & ~said[1:])
+    cut_at, run_at = np.searchsorted(cuts, at), np.searchsorted(starts, at)
+    for k, begin in enumerate(at[:-1].tolist()):
+        turns, role, chars = [], "", 0
+        for cut in cuts[cut_at[k]: cut_at[k + 1]].tolist():
+            mark, before = known.marks[int(ids[cut])], text(begin, cut)
+            chars, begin = chars + len(before) + len(mark), cut + 1
+            if mark == ROLE_END:
+                role = unescape(before)
+            elif mark in (USER_END, ASSISTANT_END, OTHER_END):
+                turns.append({"role": {USER_END: "user", ASSISTANT_END: "assistant"}.get(mark, role), "text": unescape(before)})
+        runs = slice(run_at[k], run_at[k + 1])
+        yield turns, [unescape(text(a, b)) for a, b in zip(starts[runs], ends[runs])], chars
 
 
 def read_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
@@ -169,9 +191,10 @@ def read_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in batches:
-            read = [parse(_chat_ids(tokenizer), i.values, m.values.to_numpy()) for i, m in zip(batch["input_ids"], batch["loss_mask"])]
+            ids, at = batch["input_ids"].flatten().to_numpy(), batch["input_ids"].offsets.to_numpy()
+            read = list(parse(_token_bytes(tokenizer), ids, at - at[0], batch["loss_mask"].flatten().to_numpy()))
             yield pa.RecordBatch.from_arrays(
-                [batch["conv_id"], pa.array([[{"role": r, "text": t} for r, t in x[0]] for x in read], kind),
+                [batch["conv_id"], pa.array([x[0] for x in read], kind),
                  pa.array([x[1] for x in read], pa.list_(pa.string())), pa.array([x[2] for x in read], pa.int64())],
                 ["conv_id", "turns", "loss_texts", "formatted_chars"])
 

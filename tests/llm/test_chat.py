@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import hashlib
 
-import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kerbside.llm.chat import CONTROL, MARKS, ChatIds, conversation_digests, encode_chats, escape, format_conversations, parse, render, unescape
+from kerbside.llm.chat import CONTROL, MARKS, ChatIds, TokenBytes, conversation_digests, encode_chats, escape, format_conversations, parse, render, unescape
 from kerbside.llm.queries import tokenizer_file
 
 FILE = tokenizer_file("byte_bpe_50k.json")
-CODER = ChatIds(FILE)
+CODER, PLAIN = ChatIds(FILE), Tokenizer.from_file(FILE)
+PLAIN.add_special_tokens(list(MARKS))
+KNOWN = TokenBytes(PLAIN)
 
 
 @settings(deadline=None)
@@ -56,12 +57,8 @@ def test_mask_covers_only_the_assistant(spark):
     st.sampled_from(["user", "assistant", "system", "[ROLE]"]),
     st.lists(st.sampled_from([*CONTROL, " ", "  ", "\n", " ", "don't", "word", "é🙂", ".", "12"]), max_size=6).map("".join)), max_size=4), max_size=3))
 def test_ids_are_those_of_whole_conversations_encoded_plainly(chats):
-    plain = Tokenizer.from_file(FILE)
-    plain.add_special_tokens(list(MARKS))
     ids, at, mask = encode_chats(CODER, chats)
-    for k, chat in enumerate(chats):
-        own = ids[at[k]: at[k + 1]]
-        assert own.tolist() == plain.encode(render(chat)[0].decode(), add_special_tokens=False).ids
-        turns, said, _ = parse(CODER, pa.array(own), mask[at[k]: at[k + 1]])
-        assert turns == chat
+    for k, (chat, (turns, said, _)) in enumerate(zip(chats, parse(KNOWN, ids, at, mask), strict=True)):
+        assert ids[at[k]: at[k + 1]].tolist() == PLAIN.encode(render(chat)[0].decode(), add_special_tokens=False).ids
+        assert [(t["role"], t["text"]) for t in turns] == chat
         assert said == [text for role, text in chat if role == "assistant" and text]
