@@ -6,6 +6,7 @@ import heapq
 import math
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ class Lattice:
         total = math.log(sum(1 / k for k in range(1, len(plain) + 1)))
         # Ids rise with the merge rank; some models give runs of spaces a rank of their own.
         scores = np.array([-math.log(k + 1) - total for k in range(len(plain))]) if ranks else scores
+        # Whole multiples of a small power of two add up without rounding, so equally good ways have equal scores.
+        scores = np.round(scores * (1 << 20)) / (1 << 20)
         self.ids = dict(zip(names, zip(plain, scores.tolist())))
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in size if model.is_byte(i)}
         self.unknown, self.worst, self.most = model.unk_id(), float(scores.min()) - 10, max(map(len, names))
@@ -74,18 +77,26 @@ class Lattice:
         The forward pass finds the best score up to every position. The search then runs
         backward from the end. Adding that score to what it has gone through gives the exact
         value of the best way to finish, so complete segmentations leave the queue in order.
+        Each way in the queue leads to a segmentation of its own, so the queue needs no more
+        ways than segmentations are still wanted. Of equally good ways the shortest rest goes first.
         """
         reach = [0.0]
         for end in range(1, len(text) + 1):
             reach.append(max(reach[start] + score for start, _, score in self.arcs(text, end)))
-        queue, found = [(-reach[-1], (), len(text), 0.0)], []
+        number = count()
+        queue, found = [(-reach[-1], len(text), next(number), 0.0, None)], []
         while queue and len(found) < n:
-            _, ids, at, score = heapq.heappop(queue)
+            _, at, _, score, way = heapq.heappop(queue)
             if not at:
-                found.append((score, ids))
+                ids: list[int] = []
+                while way:
+                    ids.extend(way[0])
+                    way = way[1]
+                found.append((score, tuple(ids)))
                 continue
             for start, piece, more in self.arcs(text, at):
-                heapq.heappush(queue, (-(reach[start] + more + score), piece + ids, start, score + more))
+                heapq.heappush(queue, (-(reach[start] + more + score), start, next(number), score + more, (piece, way)))
+            queue = heapq.nsmallest(n - len(found), queue)
         return found
 
     def two_best(self, texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:

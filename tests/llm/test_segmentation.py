@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
@@ -59,3 +61,12 @@ def test_a_text_that_does_not_come_back_is_seen():
     assert lattice.decode_all(best.slice(1)).to_pylist() == [b"", " é🙂".encode()]
     wrong = pa.array([[*best[0].as_py()[:-1]], [lattice.unknown]], pa.list_(pa.int32()))
     assert lattice.decode_all(wrong).to_pylist() == [b" the", "\ufffd".encode()]
+
+
+def test_very_long_texts_without_spaces():
+    texts = ["".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz0123456789", k=100_000)), "ab" * 50_000]
+    best, others = SEGMENTER.segment(pa.array(texts), 4)
+    for text, ids, more in zip(texts, best.to_pylist(), others):
+        made = [ids, *(apply_changes(ids, m["changes"]) for m in more)]
+        assert len({tuple(m) for m in made}) == 4
+        assert all(SEGMENTER.lattice.decode(m) == text for m in made)
