@@ -25,9 +25,14 @@ HELD_OUT = {
                 "The add-on is offered under the Mozilla Public Licence 1.1", "license: MPL-2.0"),
     "Proprietary": ("This software is proprietary and confidential.", "Unauthorized copying of this file, via any medium, is strictly prohibited.",
                     "(C) Lantern Ltd. All Rights Reserved Worldwide", "May not be copied or distributed without the prior written permission of Lantern Ltd."),
+    "Eclipse": ("SPDX-License-Identifier: EPL-2.0 OR EPL-1.0", "The plug-in is provided under the Eclipse Public License, see epl-2.0.html"),
+    "Boost": ("// SPDX-License-Identifier: BSL-1.0", "The headers are subject to the Boost Software License, version 1."),
+    "ISC": ("license: ISC", "Lantern is available under the ISC licence."),
+    "Unlicense": ("license = \"Unlicense\"", "This code is in the public domain, see the Unlicense file."),
+    "zlib": ("SPDX-License-Identifier: Zlib", "The decoder comes with a zlib license."),
     None: ("The Apache web server was restarted twice.", "The town issued a liquor license to the new bar.", "Public opinion on voting rights has changed.",
            "She took the file without permission.", "A FreeBSD machine runs in the cellar.", "He studied under MIT professors for years.",
-           "Firefox is made by Mozilla.", "SPDX-License-Identifier: Zlib", "The copyright office opens at nine.", "The judge revoked his licence to practise medicine."),
+           "Firefox is made by Mozilla.", "SPDX-License-Identifier: NCSA", "The copyright office opens at nine.", "The judge revoked his licence to practise medicine."),
 }
 OTHER = ("The public library was open.", "A license to kill", "rights and wrongs", "word " * 3000 + "public", "")
 
@@ -95,7 +100,33 @@ def test_recall_on_notices_kept_out_of_training(spark):
     got = {r.text: [x.family for x in r.licences] for r in scan_licences(df).collect()}
     right = {f: sum(got[t] == ([f] if f else []) for t in ts) for f, ts in HELD_OUT.items()}
     assert right.pop(None) >= 9, right
-    assert min(right.values()) >= 3 and sum(right.values()) >= 25, right
+    large = [n for f, n in right.items() if len(HELD_OUT[f]) == 4]
+    assert min(large) >= 3 and sum(large) >= 25, right
+    assert sum(right.values()) - sum(large) >= 9, right
+
+
+def test_each_licence_of_a_choice_is_found(spark):
+    texts = {
+        "MIT OR Apache-2.0": ["Apache", "MIT"],
+        "// SPDX-License-Identifier: (MIT OR BSD-3-Clause) AND Zlib": ["BSD", "MIT", "zlib"],
+        "Licensed under either of the Apache License, Version 2.0 or the MIT license at your option.": ["Apache", "MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL"],
+        "Released under the MIT License and tested on BSD systems.": ["MIT"],
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: sorted(x.family for x in r.licences) for r in scan_licences(df).collect()} == texts
+
+
+def test_only_a_familys_own_words_confirm_it(spark):
+    texts = {
+        "This program is made available under the terms of the Eclipse Public License v2.0": "Eclipse",
+        "Distributed under the Boost Software License, Version 1.0.": "Boost",
+        "Licensed under the Artistic License 2.0.": None,
+        "Licensed under the Lantern Public License 2.0.": None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: [x.family for x in r.licences if x.confirmed] for r in scan_licences(df).collect()}
+    assert got == {t: [f] if f else [] for t, f in texts.items()}
 
 
 def test_no_python_runs_on_executors(spark):
