@@ -25,6 +25,8 @@ STARS = 2
 EASE = 6
 #: Documents of one cluster that are multiplied at once, and columns of each partial product.
 TILE = 256
+#: Documents dealt to a tile on average, so that hardly any gets more than it holds.
+FILL = 192
 COLUMNS = 4096
 
 
@@ -112,14 +114,14 @@ def _verify(n: int, percent: int):
 
 
 def _pack(n: int):
-    """Rows sorted by cluster as tiles of one cluster each, with the sets of a tile end to end."""
+    """Rows sorted by cluster and deal as tiles of one deal each, with the sets of a tile end to end."""
     schema = pa.schema([(k, pa.int64()) for k in ("cluster", "low", "high")] + [
         ("nodes", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64()))])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cluster = batch["cluster"].to_numpy()
-            cuts = np.flatnonzero(cluster[1:] != cluster[:-1]) + 1
+            cluster, deal = batch["cluster"].to_numpy(), batch["deal"].to_numpy()
+            cuts = np.flatnonzero((cluster[1:] != cluster[:-1]) | (deal[1:] != deal[:-1])) + 1
             parts = (batch.slice(i, min(TILE, b - i)) for a, b in zip([0, *cuts], [*cuts, len(batch)]) for i in range(a, b, TILE))
             for part in pieces(parts):
                 (keys, at), component = _sets(part["text"], n), part["component"].to_numpy()
@@ -162,12 +164,12 @@ def _multiply(percent: int):
 
 
 def _within(members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links that connect whatever is linked within a cluster, for ``members(cluster, component, node, text)``.
+    """Links that connect whatever is linked within a cluster, for ``members(cluster, deal, component, node, text)``.
 
     Two tiles whose documents are all in one component already are left out.
     """
-    order = ("cluster", "component", "node")
-    tiles = stored(members.select(*order, "text").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    order = ("cluster", "deal", "component", "node")
+    tiles = stored(members.select(*order, "text").repartition("cluster", "deal").sortWithinPartitions(*order).mapInArrow(
         _pack(n), "cluster long, low long, high long, nodes array<long>, sizes array<int>, keys array<long>")
         .withColumn("tile", F.monotonically_increasing_id()), "ngram-tiles")
     side = lambda s, *names: [F.col(c).alias(f"{c}_{s}") for c in names]
@@ -246,14 +248,19 @@ def ngram_groups(documents: DataFrame, n: int = 5, percent: int = 80, doc_id: st
 
 
 def _unsettled(clusters: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(cluster, component, node)`` of the clusters in which more links may be found.
+    """``(cluster, deal, component, node)`` of the clusters in which more links may be found.
 
     A cluster of two is one pair, which has been compared, and one whose documents are all in
-    one component can't gain by more links.
+    one component can't gain by more links. A deal is what goes into one tile: a part of a large
+    component, or several small ones. So the number of tiles depends on that of the documents only.
     """
     members = clusters.join(groups, "node", "left").select("cluster", F.coalesce("component", "node").alias("component"), "node")
-    open_ = members.groupBy("cluster").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(open_.where("n > 2 and low <> high").select("cluster"), "cluster")
+    parts = members.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    open_ = parts.groupBy("cluster").agg(
+        F.sum("n").alias("all"), F.count("*").alias("parts"), F.sum(F.when(F.col("n") < TILE, F.col("n"))).alias("small"))
+    deal = F.expr(f"if(n is null, pmod(xxhash64(component), ceil(small / {FILL})), xxhash64(component, pmod(xxhash64(node), ceil(n / {FILL}))))")
+    return members.join(open_.where("all > 2 and parts > 1").select("cluster", "small"), "cluster").join(
+        parts.where(f"n >= {TILE}"), ["cluster", "component"], "left").select("cluster", deal.alias("deal"), "component", "node")
 
 
 def _apart(matrix: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def marks(hashes: DataFrame, size: int = MARKS) -> np.ndarray:
     place = F.pmod(F.col(hashes.columns[0]), F.lit(size)) + 1
     parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     out = np.zeros((size >> 15, 4096), np.uint8)
-    for part, bits in parts.toLocalIterator():
+    for part, bits in parts.collect():
         out[part - 1] = np.frombuffer(bits, np.uint8)
     return out.ravel()
 
